@@ -67,9 +67,14 @@ def reload_occupancy_into(spark: SparkSession, report: DataFrame, path: str, max
     keyed.reload(latest_occupancy(good), path, PARTITION_KEY, CLUSTERING, version=OCCUPANCY_VERSION)
 
 
+def occupancy_target_path(spark: SparkSession, data_dir: str) -> str:
+    """Folder of the keyed occupancy target loaded from ``data_dir``'s report."""
+    return table_dir(spark, "occupancy_target", fs.fingerprint(spark, *sources(data_dir, "section_occupancy")))
+
+
 def reload_section_occupancy(spark: SparkSession, data_dir: str, max_rows: int = 0) -> DataFrame:
     """Reload the keyed occupancy target from the whole report (``max_rows=0``) and read it back."""
-    path = table_dir(spark, "occupancy_target")
+    path = occupancy_target_path(spark, data_dir)
     reload_occupancy_into(spark, _report_with_ids(spark, data_dir), path, max_rows)
     return keyed.read(spark, path, OCCUPANCY_COLUMNS)
 
@@ -78,7 +83,7 @@ def read_occupancy_target(spark: SparkSession, data_dir: str, fmt: str = "parque
     """Full scan of the keyed occupancy target (loaded first when absent)."""
     from logloom.sources.store import read_store
 
-    path = table_dir(spark, "occupancy_target")
+    path = occupancy_target_path(spark, data_dir)
     if not fs.exists(spark, f"{path}/_SUCCESS"):
         reload_section_occupancy(spark, data_dir)
     return read_store(spark, fmt, path, **options).select(*OCCUPANCY_COLUMNS)
@@ -170,3 +175,35 @@ def load_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
             "cable_sections_target": sec,
         }
     )
+
+
+# Reference SQL (DuckDB dialect) stating what the jobs above return, over the
+# source tables registered as views under their own names.
+
+_KEY_SQL = ", ".join(OCCUPANCY_KEY)
+_LATEST_ORDER = ", ".join(["maj_ts DESC"] + [f"{c} DESC NULLS LAST" for c in inv.OCCUPANCY_PAYLOAD])
+_OCC_SELECT = ", ".join(f"CAST({c} AS VARCHAR) AS {c}" if c in ("niv_occ", "voie") else c for c in OCCUPANCY_COLUMNS)
+
+RELOAD_SECTION_OCCUPANCY_SQL = f"""
+WITH c AS (SELECT {_OCC_SELECT}, maj_ts FROM section_occupancy
+           WHERE {' AND '.join(f'{k} IS NOT NULL' for k in OCCUPANCY_KEY)})
+SELECT {', '.join(OCCUPANCY_COLUMNS)} FROM c
+QUALIFY row_number() OVER (PARTITION BY {_KEY_SQL} ORDER BY {_LATEST_ORDER}) = 1"""
+
+_BLANKS = r"'^[\x00-\x20]+|[\x00-\x20]+$'"
+_SECTION_OTHERS = [c for c in SECTION_COLUMNS if c not in SECTION_KEY]
+
+RELOAD_CABLE_SECTIONS_SQL = f"""
+WITH d AS (SELECT DISTINCT {', '.join(SECTION_COLUMNS)} FROM cable_elements),
+t AS (SELECT {', '.join(f"regexp_replace({c}, {_BLANKS}, '', 'g') AS {c}" for c in SECTION_COLUMNS)} FROM d)
+SELECT * FROM t WHERE cable IS NOT NULL AND troncon IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY cable, troncon
+                           ORDER BY {', '.join(f'{c} DESC NULLS LAST' for c in _SECTION_OTHERS)}) = 1"""
+
+EXTRACT_CABLE_ELEMENTS_SQL = f"SELECT DISTINCT {', '.join(ELEMENT_COLUMNS)} FROM cable_elements"
+
+LOAD_ROW_COUNTS_SQL = f"""
+SELECT 'section_occupancy' AS table_name, count(*) AS row_count FROM section_occupancy
+UNION ALL SELECT 'occupancy_target', count(*) FROM ({RELOAD_SECTION_OCCUPANCY_SQL})
+UNION ALL SELECT 'cable_elements', count(*) FROM cable_elements
+UNION ALL SELECT 'cable_sections_target', count(*) FROM ({RELOAD_CABLE_SECTIONS_SQL})"""

@@ -190,3 +190,106 @@ def cumulative_traffic_split(spark: SparkSession, data_dir: str, marker: str = T
 def word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Occurrences of each space-separated token over all lines."""
     return traffic.word_counts(read_table(spark, data_dir, "log_lines").select("line"))
+
+
+# Reference SQL (DuckDB dialect) stating what the jobs above return, over the
+# source tables registered as views under their own names.  The grammar is
+# spelled with Java's meanings of "non-space" and "any character".
+
+_NS = r"[^ \t\n\x0B\f\r]"
+_ANY = r"[^\n\r\x{85}\x{2028}\x{2029}]"
+LOG_PATTERN_SQL = (
+    rf"(\d{{1,3}}\.\d{{1,3}}\.\d{{1,3}}\.\d{{1,3}})? ({_NS}+) ({_NS}+) \[({_ANY}+?)\] "
+    rf'"({_ANY}*?)" (\d{{3}}) ({_NS}+) "({_ANY}*?)" "({_ANY}*?)"'
+)
+
+_MATCHED = f"""m AS (
+  SELECT line_id, file_name, line_no, line,
+         coalesce(regexp_matches(line, '{LOG_PATTERN_SQL}'), false) AS matched,
+         regexp_extract(line, '{LOG_PATTERN_SQL}',
+           ['client_ip', 'domain', 'remote_user', 'log_time', 'request', 'status', 'bytes', 'referer', 'user_agent']) AS g
+  FROM log_lines),
+t AS (SELECT *, CASE WHEN matched THEN try_strptime(g.log_time, '%d/%b/%Y:%H:%M:%S %z') END AS log_ts FROM m)"""
+
+_PARSED = f"""WITH {_MATCHED},
+parsed AS (
+  SELECT line_id, nullif(g.client_ip, '') AS client_ip, g.domain AS domain, g.remote_user AS remote_user,
+         log_ts, g.request AS request, CAST(g.status AS INTEGER) AS status,
+         CASE WHEN regexp_full_match(g.bytes, '[+-]?[0-9]+') THEN TRY_CAST(g.bytes AS BIGINT) END AS bytes_sent,
+         g.referer AS referer, g.user_agent AS user_agent
+  FROM t WHERE matched AND log_ts IS NOT NULL)"""
+
+PARSE_ACCESS_LINES_SQL = f"{_PARSED}\nSELECT * FROM parsed"
+
+SPLIT_MALFORMED_LINES_SQL = f"""WITH {_MATCHED}
+SELECT line_id, file_name, line_no, line, CASE WHEN matched THEN 'bad_time' ELSE 'unparsed' END AS reason
+FROM t WHERE NOT matched OR log_ts IS NULL"""
+
+SPLIT_REQUEST_FIELDS_SQL = f"""{_PARSED}
+SELECT line_id,
+       CASE WHEN len(p) = 3 THEN p[1] END AS method,
+       CASE WHEN len(p) = 3 THEN p[2] END AS uri,
+       CASE WHEN len(p) = 3 THEN p[3] END AS protocol
+FROM (SELECT line_id, string_split(rtrim(request, ' '), ' ') AS p FROM parsed)"""
+
+_MONTHLY = f"""{_PARSED},
+u1 AS (SELECT *, CASE WHEN starts_with(request, 'GET') THEN CASE WHEN length(request) >= 4 THEN substr(request, 5) END
+                      WHEN starts_with(request, 'POST') THEN CASE WHEN length(request) >= 5 THEN substr(request, 6) END
+                      ELSE request END AS s1 FROM parsed),
+u2 AS (SELECT *, CASE WHEN strpos(s1, '?') > 1 THEN substr(s1, 1, strpos(s1, '?') - 1) ELSE s1 END AS s2 FROM u1),
+u3 AS (SELECT *, CASE WHEN strpos(s2, ';') > 1 THEN substr(s2, 1, strpos(s2, ';') - 1) ELSE s2 END AS s3 FROM u2),
+monthly AS (
+  SELECT line_id, client_ip, replace(domain, 'snapwise', 'demo') AS domain, remote_user,
+         strftime(log_ts AT TIME ZONE 'UTC', '%Y-%m') AS period,
+         CASE WHEN ends_with(s3, '1.1') THEN CASE WHEN length(s3) >= 9 THEN substr(s3, 1, length(s3) - 9) END ELSE s3 END AS url,
+         status, bytes_sent, '-' AS referer, '-' AS user_agent
+  FROM u3 WHERE strftime(log_ts AT TIME ZONE 'UTC', '%Y-%m') <> '2015-12')"""
+
+PREPARE_MONTHLY_LOGS_SQL = f"{_MONTHLY}\nSELECT * FROM monthly"
+
+VISITORS_END_TO_END_SQL = f"""{_MONTHLY}
+SELECT domain, period, count(DISTINCT client_ip) AS total FROM monthly
+GROUP BY domain, period ORDER BY domain, period"""
+
+_DAILY = f"""{_PARSED},
+daily AS (
+  SELECT line_id, client_ip, domain, remote_user, strftime(log_ts AT TIME ZONE 'UTC', '%Y-%m-%d') AS period,
+         request, status, bytes_sent, referer, user_agent
+  FROM parsed WHERE client_ip IS NOT NULL)"""
+
+PREPARE_DAILY_LOGS_SQL = f"{_DAILY}\nSELECT * FROM daily"
+
+UNIQUE_VISITORS_BY_DAY_SQL = f"""{_DAILY}
+SELECT domain, period, count(DISTINCT client_ip) AS total FROM daily
+GROUP BY domain, period ORDER BY domain, period"""
+
+_FILE_DATE = r"CAST(try_strptime(regexp_extract(file_name, '(\d{2}-\d{2}-\d{4})\.log$', 1), '%d-%m-%Y') AS DATE)"
+
+DATE_LINES_FROM_FILE_NAMES_SQL = f"SELECT line_id, file_name, {_FILE_DATE} AS log_date FROM log_lines"
+
+SCRUB_TELEMETRY_LINES_SQL = """
+SELECT line_id, file_name, replace(line, 'snapwise', 'demo') AS line FROM log_lines
+WHERE NOT contains(line, 'stats.snapwise.example')"""
+
+FILTER_LINES_CONTAINING_SQL = """
+SELECT line_id, file_name, line FROM log_lines WHERE contains(line, '/download/')"""
+
+TRAFFIC_SPLIT_SQL = """
+SELECT stats, www, CASE WHEN www = 0 THEN NULL ELSE stats / www END AS ratio
+FROM (SELECT CAST(count_if(contains(line, 'stats.snapwise.example')) AS BIGINT) AS stats,
+             CAST(count_if(NOT contains(line, 'stats.snapwise.example')) AS BIGINT) AS www FROM log_lines)"""
+
+CUMULATIVE_TRAFFIC_SPLIT_SQL = f"""
+WITH m AS (
+  SELECT strftime({_FILE_DATE}, '%Y-%m') AS month,
+         CAST(count_if(contains(line, 'stats.snapwise.example')) AS BIGINT) AS s,
+         CAST(count_if(NOT contains(line, 'stats.snapwise.example')) AS BIGINT) AS w
+  FROM log_lines WHERE {_FILE_DATE} IS NOT NULL GROUP BY month),
+r AS (SELECT month, CAST(sum(s) OVER (ORDER BY month) AS BIGINT) AS stats,
+             CAST(sum(w) OVER (ORDER BY month) AS BIGINT) AS www FROM m)
+SELECT month, stats, www, CASE WHEN www = 0 THEN NULL ELSE stats / www END AS ratio FROM r ORDER BY month"""
+
+WORD_COUNTS_SQL = """
+SELECT word, count(*) AS count
+FROM (SELECT unnest(string_split(rtrim(line, ' '), ' ')) AS word FROM log_lines)
+GROUP BY word"""

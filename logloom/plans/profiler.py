@@ -88,3 +88,45 @@ def collection_index_size(
 ) -> DataFrame:
     """Index gigabytes of one collection."""
     return prof.collection_index_size(read_table(spark, data_dir, "collection_sizes"), database, collection)
+
+
+# Reference SQL (DuckDB dialect) stating what the jobs above return, over the
+# source tables registered as views under their own names.
+
+_OPS = """WITH ops AS (
+  SELECT * FROM profile_ops QUALIFY row_number() OVER (PARTITION BY op_id ORDER BY op_id) = 1),
+timed AS (
+  SELECT *, (lock_stats.time_acquiring_micros.r + lock_stats.time_acquiring_micros.w) / 1000.0 AS wait_ms
+  FROM ops),
+netted AS (SELECT *, millis - wait_ms AS net_ms,
+                  CASE WHEN millis = 0 THEN NULL ELSE wait_ms * 100.0 / millis END AS share FROM timed)"""
+
+OPERATIONS_BY_TYPE_SQL = "SELECT op, count(DISTINCT op_id) AS operations FROM profile_ops GROUP BY op"
+LATENCIES_SLOWEST_FIRST_SQL = f"{_OPS}\nSELECT millis FROM ops ORDER BY millis DESC"
+LATENCIES_FASTEST_FIRST_SQL = f"{_OPS}\nSELECT millis FROM ops ORDER BY millis"
+AVERAGE_LATENCY_SQL = f"{_OPS}\nSELECT avg(millis) AS avg_millis FROM ops"
+SLOWEST_OPERATIONS_SQL = f"""{_OPS}
+SELECT op, ns, ts, millis, nreturned, nscanned, query, lock_stats FROM ops ORDER BY millis DESC"""
+LOCK_WAIT_REPORT_SQL = f"""{_OPS}
+SELECT millis AS execution_ms, wait_ms AS lock_wait_ms FROM netted ORDER BY execution_ms DESC"""
+COUNT_SLOW_OPERATIONS_SQL = f"""{_OPS}
+SELECT CAST(count_if(net_ms >= 100) AS BIGINT) AS slow_operations FROM netted"""
+SLOW_OPERATIONS_SQL = f"""{_OPS}
+SELECT op_id, millis AS total_ms, net_ms FROM netted WHERE net_ms >= 100 ORDER BY net_ms DESC, op_id"""
+SLOW_QUERIES_SQL = f"""{_OPS}
+SELECT op_id, millis AS total_ms, net_ms FROM netted WHERE op = 'query' AND net_ms >= 100
+ORDER BY net_ms DESC, op_id"""
+AVERAGE_LOCK_SHARE_SQL = f"{_OPS}\nSELECT avg(share) AS avg_share FROM netted"
+SCAN_EFFICIENCY_SQL = f"{_OPS}\nSELECT query, nreturned, nscanned FROM ops WHERE op = 'query'"
+OPERATIONS_PER_DAY_SQL = """
+SELECT strftime(ts AT TIME ZONE 'UTC', '%d/%m/%Y') AS day, count(DISTINCT op_id) AS operations
+FROM profile_ops GROUP BY day"""
+STORAGE_REPORT_SQL = """
+WITH s AS (SELECT DISTINCT ON (database, collection) * FROM collection_sizes)
+SELECT CASE grouping(database, collection) WHEN 0 THEN 'collection' WHEN 1 THEN 'database' ELSE 'total' END AS level,
+       database, collection,
+       sum(data_bytes) / 1073741824.0 AS data_gb, sum(index_bytes) / 1073741824.0 AS index_gb
+FROM s GROUP BY ROLLUP (database, collection)"""
+COLLECTION_INDEX_SIZE_SQL = """
+SELECT max(index_bytes) / 1073741824.0 AS index_gb FROM collection_sizes
+WHERE database = 'tenant_000000' AND collection = 'orders'"""

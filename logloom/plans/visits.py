@@ -241,3 +241,112 @@ def bulk_load_visits_sql(
     rows = repair_visit_rows(spark, data_dir).select(*REPAIRED_NAMES)
     jdbc.bulk_load(rows, url, table, batch_size=batch_size, mode="overwrite")
     return jdbc.read_table(spark, url, table).select(*REPAIRED_NAMES)
+
+
+# Reference SQL (DuckDB dialect) stating what the jobs above return, over the
+# source tables registered as views under their own names.
+
+_BLANKS = r"'^[\x00-\x20]+|[\x00-\x20]+$'"
+
+
+def _strip_sql(expr: str) -> str:
+    return f"nullif(regexp_replace({expr}, {_BLANKS}, '', 'g'), '')"
+
+
+def _int_sql(expr: str, typ: str) -> str:
+    return f"CASE WHEN regexp_full_match({expr}, '[+-]?[0-9]+') THEN TRY_CAST({expr} AS {typ}) END"
+
+
+LOAD_VISIT_TABLE_SQL = f"""
+SELECT file_name, row_no,
+       CASE WHEN f1 <> 'null' THEN f1 END AS client_ip, f2 AS domain, f3 AS remote_user,
+       f4 AS period, f5 AS url, {_int_sql('f6', 'INTEGER')} AS status,
+       {_int_sql('f7', 'BIGINT')} AS bytes_sent, f8 AS referer, f9 AS user_agent
+FROM (
+  SELECT file_name, row_no, {', '.join(f"{_strip_sql(f'p[{i}]')} AS f{i}" for i in range(1, 10))}
+  FROM (SELECT file_name, row_no, string_split("row", ';') AS p FROM visit_rows
+        WHERE "row" <> '' AND "row" <> '{VISIT_HEADER}')
+)
+"""
+
+_VISITS = f"WITH visits AS ({LOAD_VISIT_TABLE_SQL})"
+
+UNIQUE_VISITORS_BY_MONTH_SQL = f"""{_VISITS}
+SELECT period, count(DISTINCT client_ip) AS total FROM visits
+WHERE domain = 'www.demo.example' AND period IS NOT NULL
+GROUP BY period ORDER BY period LIMIT 10"""
+
+UNIQUE_VISITORS_ALL_SITES_SQL = f"""{_VISITS}
+SELECT period, count(DISTINCT client_ip) AS total FROM visits
+WHERE period IS NOT NULL GROUP BY period ORDER BY period"""
+
+RANK_PERIODS_BY_VISITORS_SQL = f"""{_VISITS}
+SELECT period, count(DISTINCT client_ip) AS total FROM visits
+WHERE domain = 'www.demo.example' AND period IS NOT NULL
+GROUP BY period ORDER BY total DESC, period"""
+
+VISITOR_PERIOD_PAIRS_SQL = f"""{_VISITS}
+SELECT DISTINCT period, client_ip FROM visits
+WHERE domain = 'www.demo.example' AND period IS NOT NULL AND client_ip IS NOT NULL"""
+
+HITS_PER_PERIOD_SQL = f"""{_VISITS}
+SELECT period, count(*) AS hits FROM visits
+WHERE domain = 'www.demo.example' AND period IS NOT NULL GROUP BY period ORDER BY period DESC"""
+
+HITS_PER_CLIENT_SQL = f"""{_VISITS}
+SELECT client_ip, count(*) AS hits FROM visits
+WHERE domain = 'www.demo.example' AND client_ip IS NOT NULL GROUP BY client_ip ORDER BY hits DESC, client_ip"""
+
+_PAGES = f"""{_VISITS}, pages AS (
+  SELECT split_part(url, '?', 1) AS page FROM visits WHERE domain = 'www.demo.example')"""
+
+HITS_PER_PAGE_SQL = f"""{_PAGES}
+SELECT page, count(*) AS hits FROM pages WHERE page IS NOT NULL GROUP BY page"""
+
+TOP_PAGES_SQL = f"""{_PAGES}
+SELECT page, count(*) AS hits FROM pages WHERE page IS NOT NULL GROUP BY page
+ORDER BY hits DESC, page LIMIT 10"""
+
+LOOKUP_VISITS_SQL = f"""{_VISITS}
+SELECT * FROM visits WHERE domain = 'www.demo.example' AND period = '2015-11'
+AND client_ip = '172.20.14.9' AND status = 200 AND bytes_sent = 0"""
+
+VISITS_FOR_DOMAIN_SQL = f"""{_VISITS}
+SELECT * FROM visits WHERE domain = 'www.demo.test'"""
+
+PREVIEW_ROWS_SQL = f"""{_VISITS}
+SELECT * FROM visits ORDER BY file_name, row_no LIMIT 5"""
+
+HITS_PER_CLIENT_BY_MARKER_SQL = """
+SELECT split_part("row", ';', 1) AS client, count(*) AS hits FROM visit_rows
+WHERE contains("row", 'www.demo.test') GROUP BY client ORDER BY hits DESC, client"""
+
+UNIQUE_VISITORS_POSITIONAL_SQL = f"""
+SELECT p[4] AS period, count(DISTINCT p[1]) AS total
+FROM (SELECT string_split("row", ';') AS p FROM visit_rows WHERE "row" <> '{VISIT_HEADER}')
+WHERE len(p) >= 4 GROUP BY period ORDER BY period"""
+
+OVERLONG_VISIT_ROWS_SQL = """
+SELECT file_name, row_no, CAST(len(string_split("row", ';')) AS INTEGER) AS n_fields FROM visit_rows
+WHERE len(string_split("row", ';')) > 9"""
+
+REPAIR_VISIT_ROWS_SQL = """
+SELECT file_name, row_no, p[1] AS client_ip, p[2] AS domain, p[3] AS remote_user, p[4] AS period,
+       p[5] AS request, p[6] AS status, p[7] AS bytes_sent, p[8] AS referer, p[9] AS user_agent
+FROM (
+  SELECT file_name, row_no, string_split(
+           CASE WHEN strpos("row", '(') > 1 THEN substr("row", 1, strpos("row", '(') - 1) ELSE "row" END,
+           ';') AS p
+  FROM visit_rows WHERE row_no <> 1)
+WHERE len(p) <= 9"""
+
+BULK_LOAD_VISITS_SQL_SQL = f"""
+SELECT client_ip, domain, remote_user, period, request, status, bytes_sent, referer, user_agent
+FROM ({REPAIR_VISIT_ROWS_SQL})"""
+
+LOAD_VISIT_PARTITION_SQL = f"""{_VISITS}
+SELECT file_name, row_no, client_ip, 'www.demo.fr' AS domain, remote_user, period, url, status,
+       bytes_sent, referer, user_agent
+FROM visits WHERE file_name = 'visits/w00a/data-2016-01.csv'
+UNION ALL
+SELECT * FROM visits WHERE domain = 'www.demo.fr'"""
