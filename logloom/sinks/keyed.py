@@ -32,12 +32,11 @@ MAX_PRUNE_VALUES = 10_000
 
 
 def _write_layout(df: DataFrame, path: str, partition_key: str, clustering: Sequence[str], mode: str, dynamic: bool = False) -> None:
-    spark = df.sparkSession
-    parts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
     keys = [partition_key, *clustering]
     # Range partitioning over the whole key spreads a hot partition-key value
-    # across several tasks while each file stays ordered by the key.
-    laid = df.repartitionByRange(parts, *keys).sortWithinPartitions(*keys)
+    # across several tasks while each file stays ordered by the key; without
+    # a fixed count, adaptive execution sizes the ranges from the data.
+    laid = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
     w = laid.write.mode(mode).partitionBy(partition_key)
     if dynamic:
         w = w.option("partitionOverwriteMode", "dynamic")
