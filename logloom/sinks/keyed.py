@@ -1,22 +1,28 @@
 """A keyed target stored as files: one row per primary key.
 
-The layout follows a wide-column table: rows are partitioned by the partition
-key (one folder per value) and ordered by the clustering keys, as text,
-inside each file.  A hidden version column (``_version``) remembers the change
-time of each row so later loads can decide which row wins.
+The layout follows a wide-column table.  Rows are grouped by the partition
+key: every value's rows live in one hash bucket (a folder ``key_bucket=<b>``)
+and, inside each file, rows are ordered by the partition key and then the
+clustering keys, compared as text.  The number of buckets is fixed when the
+target is created and grows with its size, so the folder count never
+follows the number of distinct keys (no small-file explosion), while a
+merge still rewrites only the buckets it touches.
+
+A hidden version column (``_version``) remembers the change time of each row
+so later loads can decide which row wins.
 
 * :func:`reload` replaces the whole target, but only after the new rows are
   fully written to a stage.
-* :func:`upsert` merges a batch: only the partition-key folders the batch
-  touches are read and rewritten (dynamic partition overwrite), so a small
-  batch does not rewrite a large table.
+* :func:`upsert` merges a batch into the buckets it touches (dynamic
+  partition overwrite).
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logloom import fs
@@ -25,49 +31,79 @@ from logloom.session import scratch_dir
 
 VERSION = "_version"
 PRIORITY = "_priority"
+BUCKET = "key_bucket"
+MIN_BUCKETS = 16
+TARGET_BUCKET_BYTES = 128 << 20
+
+
+def _bucket_of(partition_key: str, buckets: int) -> Column:
+    return F.pmod(F.xxhash64(F.col(partition_key)), F.lit(buckets)).cast("int")
+
+
+def _layout_marker(path: str) -> str:
+    return f"{path}/_layout"
+
 
-# How many partition-key values a batch may touch before the target is
-# filtered by a semi-join instead of a literal IN-list (which prunes folders).
-MAX_PRUNE_VALUES = 10_000
+def bucket_count(spark: SparkSession, path: str) -> int | None:
+    """Number of buckets of an existing target (None when there is none)."""
+    text = fs.read_marker(spark, _layout_marker(path))
+    return int(text.split("=")[1]) if text else None
 
 
-def _write_layout(df: DataFrame, path: str, partition_key: str, clustering: Sequence[str], mode: str, dynamic: bool = False) -> None:
+def _write_layout(
+    df: DataFrame, path: str, partition_key: str, clustering: Sequence[str], buckets: int, mode: str, dynamic: bool = False
+) -> None:
     keys = [partition_key, *clustering]
-    # Range partitioning over the whole key spreads a hot partition-key value
-    # across several tasks while each file stays ordered by the key; without
-    # a fixed count, adaptive execution sizes the ranges from the data.
-    laid = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
-    w = laid.write.mode(mode).partitionBy(partition_key)
+    # Range partitioning over (bucket, whole key) keeps each bucket's rows in
+    # few files, ordered by the key, and still spreads a hot partition-key
+    # value over several tasks; adaptive execution sizes the ranges.
+    laid = (
+        df.withColumn(BUCKET, _bucket_of(partition_key, buckets))
+        .repartitionByRange(BUCKET, *keys)
+        .sortWithinPartitions(BUCKET, *keys)
+    )
+    w = laid.write.mode(mode).partitionBy(BUCKET)
     if dynamic:
         w = w.option("partitionOverwriteMode", "dynamic")
     w.parquet(path)
 
 
 def read(spark: SparkSession, path: str, columns: Sequence[str] | None = None) -> DataFrame:
-    """Full scan of the target (without the hidden version column)."""
+    """Full scan of the target (without the hidden bucket and version columns)."""
     df = spark.read.parquet(path)
-    cols = list(columns) if columns else [c for c in df.columns if c != VERSION]
+    cols = list(columns) if columns else [c for c in df.columns if c not in (VERSION, BUCKET)]
     return df.select(*cols)
 
 
+def _stage(rows: DataFrame, name: str) -> tuple[str, int]:
+    spark = rows.sparkSession
+    stage = scratch_dir(spark, name)
+    rows.write.mode("overwrite").parquet(stage)
+    size = sum(n for _, n, _ in fs.list_files(spark, stage))
+    return stage, size
+
+
 def reload(
     df: DataFrame,
     path: str,
     partition_key: str,
     clustering: Sequence[str],
     version: str | None = None,
+    buckets: int | None = None,
 ) -> None:
     """Replace the target with ``df`` (already one row per key).
 
     The rows are first written to a stage; only then is the target
     overwritten from the stage, so a failure while computing the rows leaves
-    the old target readable.
+    the old target readable.  ``buckets`` defaults to one per 128 MB of
+    staged data, at least 16.
     """
     spark = df.sparkSession
     rows = df.withColumnRenamed(version, VERSION) if version else df.withColumn(VERSION, F.lit(None).cast("timestamp"))
-    stage = scratch_dir(spark, "keyed-reload")
-    rows.write.mode("overwrite").parquet(stage)
-    _write_layout(spark.read.parquet(stage), path, partition_key, clustering, "overwrite")
+    stage, size = _stage(rows, "keyed-reload")
+    n = buckets or max(MIN_BUCKETS, math.ceil(size / TARGET_BUCKET_BYTES))
+    _write_layout(spark.read.parquet(stage), path, partition_key, clustering, n, "overwrite")
+    fs.write_marker(spark, _layout_marker(path), f"buckets={n}")
     fs.delete(spark, stage)
 
 
@@ -85,26 +121,28 @@ def upsert(
     by its other columns) is taken.  With ``batch_wins`` the batch row
     replaces the target row of the same key; otherwise the later version
     wins, which makes loading batches in any order give the same table.
-    Re-applying a batch changes nothing.
+    Re-applying a batch changes nothing.  Only the buckets holding the
+    batch's partition keys are read and rewritten; their number is bounded
+    by the target's bucket count.
     """
     spark = batch.sparkSession
     key = [partition_key, *clustering]
+    n = bucket_count(spark, path)
+    if n is None:
+        reload(latest_per_key(batch, key, [version]), path, partition_key, clustering, version)
+        return
     incoming = batch.withColumnRenamed(version, VERSION).withColumn(PRIORITY, F.lit(1 if batch_wins else 0))
-    if not fs.exists(spark, f"{path}/_SUCCESS") and not fs.list_files(spark, path):
-        merged = latest_per_key(incoming.drop(PRIORITY), key, [VERSION])
-        _write_layout(merged, path, partition_key, clustering, "overwrite")
+    touched = [r[0] for r in incoming.select(_bucket_of(partition_key, n)).distinct().collect()]
+    if not touched:
         return
-    target = spark.read.parquet(path)
-    touched = incoming.select(partition_key).distinct()
-    n_touched = touched.count()
-    if n_touched <= MAX_PRUNE_VALUES:
-        values = [r[0] for r in touched.collect()]
-        current = target.where(F.col(partition_key).isin(values))
-    else:
-        current = target.join(touched, partition_key, "left_semi")
-    current = current.withColumn(PRIORITY, F.lit(0)).select(*incoming.columns)
+    current = (
+        spark.read.parquet(path)
+        .where(F.col(BUCKET).isin(touched))
+        .drop(BUCKET)
+        .withColumn(PRIORITY, F.lit(0))
+        .select(*incoming.columns)
+    )
     merged = latest_per_key(incoming.unionByName(current), key, [PRIORITY, VERSION]).drop(PRIORITY)
-    stage = scratch_dir(spark, "keyed-upsert")
-    merged.write.mode("overwrite").parquet(stage)
-    _write_layout(spark.read.parquet(stage), path, partition_key, clustering, "overwrite", dynamic=True)
+    stage, _ = _stage(merged, "keyed-upsert")
+    _write_layout(spark.read.parquet(stage), path, partition_key, clustering, n, "overwrite", dynamic=True)
     fs.delete(spark, stage)
