@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from logloom import fs
 from logloom.operators import prepare as prep
 from logloom.operators import traffic
-from logloom.plans.common import materialized, sources
+from logloom.plans.common import sources
 from logloom.schemas import VISIT_FIELDS, VISIT_HEADER, VISIT_SCHEMA
 from logloom.session import table_dir
 from logloom.sinks import files, tables
@@ -27,18 +27,23 @@ def _read_visits(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(VISIT_SCHEMA).parquet(path).select(*VISIT_COLUMNS)
 
 
+def visit_table_path(spark: SparkSession, data_dir: str, rebuild: bool = False) -> str:
+    """Folder of the typed visit table built from ``data_dir`` (built when missing)."""
+    path = table_dir(spark, "visits", fs.fingerprint(spark, *sources(data_dir, "visit_rows")))
+    if rebuild or not fs.exists(spark, f"{path}/_SUCCESS"):
+        typed = parse_visit_rows(read_table(spark, data_dir, "visit_rows"))
+        files.write_partitioned(typed, path, ["domain"])
+    return path
+
+
 def load_visit_table(spark: SparkSession, data_dir: str, rebuild: bool = False) -> DataFrame:
     """Typed visit table (explicit schema), stored as Parquet partitioned by site.
 
     Header and empty rows are skipped; fields are split without quoting,
     stripped, and typed (see :func:`logloom.sources.delimited.parse_visit_rows`).
+    The table is built once per version of the exports and then reused.
     """
-
-    def build(path: str) -> None:
-        typed = parse_visit_rows(read_table(spark, data_dir, "visit_rows"))
-        files.write_partitioned(typed, path, ["domain"])
-
-    return materialized(spark, "visits", sources(data_dir, "visit_rows"), build, lambda p: _read_visits(spark, p), rebuild)
+    return _read_visits(spark, visit_table_path(spark, data_dir, rebuild))
 
 
 def unique_visitors_by_month(spark: SparkSession, data_dir: str, domain: str = "www.demo.example", limit: int = 10) -> DataFrame:
@@ -195,11 +200,10 @@ def refresh_visit_table(spark: SparkSession, data_dir: str, name: str = "visit_t
     After another process writes files or partition folders under the table's
     location, this makes them visible to queries.
     """
-    path = table_dir(spark, "visits_catalog")
-    visits = load_visit_table(spark, data_dir)
-    if not fs.exists(spark, f"{path}/_SUCCESS"):
-        files.write_partitioned(visits, path, ["domain"])
+    path = visit_table_path(spark, data_dir)
     ddl = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in VISIT_SCHEMA.fields)
+    if spark.catalog.tableExists(name) and tables.location(spark, name).rstrip("/") != path.rstrip("/"):
+        spark.sql(f"DROP TABLE {name}")
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({ddl}) USING parquet PARTITIONED BY (domain) LOCATION '{path}'")
     tables.refresh_table(spark, name, partitioned=True)
     return spark.table(name).select(*VISIT_COLUMNS)
