@@ -11,6 +11,9 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+# How delimited files written here spell NULL (distinct from the empty string).
+NULL_TOKEN = "\\N"
+
 # Avro ships inside Spark but is not registered under a short name here.
 AVRO_FORMAT = "org.apache.spark.sql.avro.AvroFileFormat"
 
@@ -19,8 +22,8 @@ def delimited_options(sep: str = ";", header: bool = False) -> dict[str, str]:
     """CSV options that round-trip values exactly.
 
     Fields holding the separator, quotes or line breaks are quoted and quotes
-    doubled; white space is kept; NULL is an empty field and the empty string
-    a quoted empty field, so the two stay apart when read back.
+    doubled; white space is kept; NULL is written as ``\\N`` and the empty
+    string as a quoted empty field, so the two stay apart when read back.
     """
     return {
         "sep": sep,
@@ -29,7 +32,7 @@ def delimited_options(sep: str = ";", header: bool = False) -> dict[str, str]:
         "escape": '"',
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",
-        "nullValue": "",
+        "nullValue": NULL_TOKEN,
         "emptyValue": '""',
     }
 

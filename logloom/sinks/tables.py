@@ -122,3 +122,22 @@ def run_sql(spark: SparkSession, text: str | None = None, path: str | None = Non
     for s in statements:
         result = spark.sql(s)
     return result
+
+
+def create_table(spark: SparkSession, name: str, schema: str, fmt: str = "csv", path: str | None = None, options: dict[str, str] | None = None) -> None:
+    """Declare a table with an explicit schema (``"a STRING, b INT"``) over files."""
+    opts = dict(options or {})
+    using = f"USING {fmt}"
+    if opts:
+        using += " OPTIONS (" + ", ".join(f"'{k}' '{v}'" for k, v in opts.items()) + ")"
+    loc = f" LOCATION '{path}'" if path else ""
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({schema}) {using}{loc}")
+
+
+def load_table(spark: SparkSession, name: str, rows: DataFrame, overwrite: bool = False) -> None:
+    """Load rows into a declared table (columns matched by name)."""
+    rows.select(*spark.table(name).columns).write.insertInto(name, overwrite=overwrite)
+
+
+def drop_table(spark: SparkSession, name: str) -> None:
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
