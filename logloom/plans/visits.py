@@ -13,7 +13,7 @@ from logloom import fs
 from logloom.operators import prepare as prep
 from logloom.operators import traffic
 from logloom.plans.common import sources
-from logloom.schemas import VISIT_FIELDS, VISIT_HEADER, VISIT_SCHEMA
+from logloom.schemas import VISIT_HEADER, VISIT_SCHEMA
 from logloom.session import table_dir
 from logloom.sinks import files, tables
 from logloom.sources.delimited import parse_visit_rows, positional_fields

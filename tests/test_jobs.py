@@ -99,3 +99,14 @@ def test_prepared_text_is_really_compressed(spark, sf001):
     visits.copy_visits_avro(spark, sf001)
     meta = spark.read.format("binaryFile").load(table_dir(spark, "visits_avro")).select(F.col("content")).first()[0]
     assert b"avro.codec" in bytes(meta) and b"snappy" in bytes(meta)
+
+
+def test_light_copy_append_continues_ids(spark, sf001):
+    from logloom.sinks import jdbc
+
+    url = "jdbc:derby:memory:append_test;create=true"
+    first = light.copy_light_log_sql(spark, sf001, url=url, table="light_append")
+    n = first.count()
+    both = light.copy_light_log_sql(spark, sf001, url=url, table="light_append", mode="append")
+    assert sorted(r["id"] for r in both.collect()) == list(range(1, 2 * n + 1))
+    assert jdbc.read_table(spark, url, "light_append").count() == 2 * n
