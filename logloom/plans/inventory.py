@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from logloom import fs
 from logloom.operators import inventory as inv
 from logloom.schemas import ELEMENT_COLUMNS, OCCUPANCY_COLUMNS, OCCUPANCY_KEY, OCCUPANCY_VERSION, SECTION_COLUMNS, SECTION_KEY
-from logloom.session import table_dir
+from logloom.session import ensure_checkpoint_dir, table_dir
 from logloom.sinks import keyed
 from logloom.sources.tables import read_table
 from logloom.plans.common import sources
@@ -39,6 +39,7 @@ def _capped(df: DataFrame, cap: int | None) -> DataFrame:
     every row through one task, so count first (on a checkpointed copy)."""
     if cap is None:
         return df
+    ensure_checkpoint_dir(df.sparkSession)
     saved = df.checkpoint(eager=True)
     return saved.limit(cap) if saved.count() > cap else saved
 

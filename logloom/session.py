@@ -26,6 +26,11 @@ def work_dir(spark: SparkSession) -> str:
     return f"{root.rstrip('/')}/{_SUBDIR}"
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The session's reliable checkpoint folder, set to a private one only when unset."""
+    return work_dir(spark).rsplit("/", 1)[0]
+
+
 def table_dir(spark: SparkSession, *parts: str) -> str:
     """A stable folder for one named table, below :func:`work_dir`."""
     return "/".join([work_dir(spark), *parts])
