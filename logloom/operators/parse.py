@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logloom.functions.time import parse_log_time
@@ -17,14 +17,39 @@ LOG_PATTERN = (
 _GROUPS = ["client_ip", "domain", "remote_user", "log_time", "request", "status", "bytes", "referer", "user_agent"]
 
 
+# One-pass form: the whole line as (shortest) anything, the grammar, then the
+# rest.  ``(?s:...)`` lets only the prefix and suffix cross line terminators,
+# so the grammar keeps its own rules and the earliest match still wins.
+_WHOLE_LINE = r"^(?s:.*?)" + LOG_PATTERN + r"(?s:.*)$"
+_SEP = "\u0000"
+_GROUPS_JOINED = _SEP.join(f"${i}" for i in range(1, len(_GROUPS) + 1))
+
+
+def log_groups(line: Column) -> Column:
+    """The grammar's nine groups as an array of text, NULL when the line does not match.
+
+    A single ``regexp_replace`` rewrites a matching line to its groups joined
+    by NUL, which a split reads back: one regular-expression pass per line
+    instead of one per group.  A line that itself holds a NUL character takes
+    the group-by-group path, so every line gets exactly the same answer.
+    """
+    fast = F.split(F.regexp_replace(line, _WHOLE_LINE, _GROUPS_JOINED), _SEP, -1)
+    slow = F.array(*[F.regexp_extract(line, LOG_PATTERN, i + 1) for i in range(len(_GROUPS))])
+    return (
+        F.when(F.instr(line, _SEP) > 0, F.when(line.rlike(LOG_PATTERN), slow))
+        .otherwise(F.when(F.size(fast) == len(_GROUPS), fast))
+    )
+
+
 def with_log_fields(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Add the grammar's nine groups (as text), ``matched`` and ``log_ts``."""
-    line = F.col(line_col)
-    groups = {g: F.regexp_extract(line, LOG_PATTERN, i + 1) for i, g in enumerate(_GROUPS)}
+    parts = log_groups(F.col(line_col))
     return (
-        lines.withColumn("matched", F.coalesce(line.rlike(LOG_PATTERN), F.lit(False)))
-        .withColumns({f"_{g}": F.when(F.col("matched"), c) for g, c in groups.items()})
+        lines.withColumn("_parts", parts)
+        .withColumn("matched", F.col("_parts").isNotNull())
+        .withColumns({f"_{g}": F.col("_parts")[i] for i, g in enumerate(_GROUPS)})
         .withColumn("log_ts", parse_log_time(F.col("_log_time")))
+        .drop("_parts")
     )
 
 

@@ -132,3 +132,28 @@ def test_top_pages_break_ties_by_page(spark):
     )
     got = [(r["page"], r["hits"]) for r in traffic.top_pages(visits, "d", k=2).collect()]
     assert got == [("/a", 2), ("/b", 2)]
+
+
+def test_one_pass_grammar_equals_group_by_group(spark):
+    # Invented lines, some holding NUL, CR or U+2028 characters.
+    lines = [
+        GOOD,
+        HOST_FIRST,
+        "x\x00" + GOOD,
+        GOOD.replace("Probe", "Pro\x00be"),
+        "lead\r" + GOOD + "\rtrail",
+        GOOD.replace('"GET', '"G ET'),
+        'a b c [d] "e" 200 - "f" "g" "h" 1.2.3.4 x y [z] "q" 999 1 "r" "s"',
+        "",
+    ]
+    df = spark.createDataFrame(list(enumerate(lines)), "line_id bigint, line string")
+    fast = {r["line_id"]: tuple(r)[1:] for r in parse.with_log_fields(df).select(
+        "line_id", "matched", *[f"_{g}" for g in parse._GROUPS]).collect()}
+    line = F.col("line")
+    slow_df = df.select(
+        "line_id",
+        F.coalesce(line.rlike(parse.LOG_PATTERN), F.lit(False)).alias("matched"),
+        *[F.when(line.rlike(parse.LOG_PATTERN), F.regexp_extract(line, parse.LOG_PATTERN, i + 1)) for i in range(9)],
+    )
+    slow = {r["line_id"]: tuple(r)[1:] for r in slow_df.collect()}
+    assert fast == slow
