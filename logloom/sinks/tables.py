@@ -85,16 +85,15 @@ def update_where(spark: SparkSession, name: str, condition: Column, assignments:
 def compact_table(spark: SparkSession, name: str, target_file_bytes: int = 256 << 20) -> None:
     """Rewrite a table's many small files as few files holding the same rows.
 
-    The number of writing tasks follows the table's size, and rows are spread
-    over them by a hash of the whole row, so a bucket holding most of the data
-    is still written by many tasks.  Each task writes at most one file per
-    bucket.
+    The number of writing tasks follows the table's size, and rows are dealt
+    round-robin over them, so a bucket (or a group of identical rows) holding
+    most of the data is still written by many tasks.  Each task writes at
+    most one file per bucket.
     """
     t = spark.table(name)
     size = sum(n for _, n, _ in fs.list_files(spark, location(spark, name)))
     tasks = max(1, math.ceil(size / target_file_bytes))
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in t.columns]), F.lit(tasks)) if tasks > 1 else None
-    _staged_overwrite(spark, name, t, salt, tasks)
+    _staged_overwrite(spark, name, t, None, tasks)
 
 
 def refresh_table(spark: SparkSession, name: str, partitioned: bool = False) -> None:

@@ -102,3 +102,11 @@ def test_update_and_compact_bucketed_table(spark):
     got = spark.table(name)
     assert got.count() == 60 and got.where("domain = 'x'").count() == 0 and got.where("domain = 'w'").count() == 20
     assert tables.bucket_spec(spark, name) == (2, ["domain"])
+
+
+def test_dense_ids_over_many_identical_rows(spark):
+    df = spark.createDataFrame([("same", "row")] * 3000 + [("a", "x")], "k string, v string").repartition(6)
+    out = ids.with_dense_ids(df, [F.col("k"), F.col("v")])
+    got = out.orderBy("row_id").collect()
+    assert [r["row_id"] for r in got] == list(range(1, 3002))
+    assert (got[0]["k"], got[-1]["k"]) == ("a", "same")
