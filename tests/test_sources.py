@@ -78,3 +78,19 @@ def test_declared_table_load_and_drop(spark):
     assert spark.table("people_test").count() == 1
     tables.drop_table(spark, "people_test")
     assert not spark.catalog.tableExists("people_test")
+
+
+def test_one_file_per_value_splits_only_large_values(spark):
+    from pyspark.sql import functions as F
+
+    from logloom import fs
+
+    root = tempfile.mkdtemp(prefix="run-")
+    df = spark.range(1000).withColumn("day", F.when(F.col("id") < 900, "hot").otherwise(F.concat(F.lit("d"), (F.col("id") % 5).cast("string"))))
+    files.write_file_per_value(df.repartition(8), f"{root}/out", "day", rows_per_file=300)
+    per_day = {}
+    for f, _, _ in fs.list_files(spark, f"{root}/out", ".parquet"):
+        day = f.split("day=")[1].split("/")[0]
+        per_day[day] = per_day.get(day, 0) + 1
+    assert 2 <= per_day["hot"] <= 3 and all(per_day[f"d{i}"] == 1 for i in range(5))
+    assert spark.read.parquet(f"{root}/out").count() == 1000
