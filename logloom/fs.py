@@ -60,7 +60,11 @@ def fingerprint(spark: SparkSession, *paths: str) -> str:
     Derived tables are stored under this digest so they are rebuilt when their
     inputs change and reused otherwise.
     """
-    h = hashlib.sha1()
+    from logloom import __version__
+
+    # The library version is part of the digest, so a new release never
+    # reuses tables derived by an older one.
+    h = hashlib.sha1(__version__.encode())
     for path in paths:
         h.update(path.encode())
         for f, n, t in sorted(list_files(spark, path)):

@@ -9,6 +9,8 @@ next to each target.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,13 +61,40 @@ def _quarantine(rejected: DataFrame, name: str) -> None:
     rejected.write.mode("overwrite").parquet(table_dir(rejected.sparkSession, "rejected", name))
 
 
+def _null_key(columns: list[str]):
+    cond = F.lit(False)
+    for c in columns:
+        cond = cond | F.col(c).isNull()
+    return cond
+
+
+def write_load_report(spark: SparkSession, path: str, source: DataFrame, key: list[str]) -> dict:
+    """Count source rows, rows rejected for a NULL key and target rows; keep them beside the target.
+
+    The report is a small JSON file (``_load_report.json``) that readers of
+    the target ignore; it lets a load be checked like the source and target
+    counts of the original loader.
+    """
+    src = source.agg(F.count(F.lit(1)).alias("n"), F.count_if(_null_key(key)).alias("r")).first()
+    report = {"source_rows": int(src["n"]), "rejected_rows": int(src["r"]), "target_rows": keyed.read(spark, path).count()}
+    fs.write_marker(spark, f"{path}/_load_report.json", json.dumps(report))
+    return report
+
+
+def load_report(spark: SparkSession, path: str) -> dict | None:
+    """The counts recorded by the last load into the target at ``path``."""
+    text = fs.read_marker(spark, f"{path}/_load_report.json")
+    return json.loads(text) if text else None
+
+
 def reload_occupancy_into(spark: SparkSession, report: DataFrame, path: str, max_rows: int = 0, seed: int = BATCH_SEED) -> None:
-    """Replace the keyed target at ``path`` with the report (or a sample of it)."""
+    """Replace the keyed target at ``path`` with the report (or a sample of it), then count both sides."""
     if max_rows:
         report = inv.sample_rows(report, max_rows, report.count(), seed, [F.col("_file"), F.col("_row")])
     good, rejected = conformed_occupancy(report)
     _quarantine(rejected, "section_occupancy")
     keyed.reload(latest_occupancy(good), path, PARTITION_KEY, CLUSTERING, version=OCCUPANCY_VERSION)
+    write_load_report(spark, path, report, OCCUPANCY_KEY)
 
 
 def occupancy_target_path(spark: SparkSession, data_dir: str) -> str:
@@ -155,6 +184,7 @@ def reload_cable_sections(spark: SparkSession, data_dir: str, cap: int = EXTRACT
     _quarantine(rejected, "cable_sections")
     path = table_dir(spark, "cable_sections_target")
     keyed.reload(sections, path, SECTION_KEY[0], SECTION_KEY[1:])
+    write_load_report(spark, path, elements, SECTION_KEY)
     return keyed.read(spark, path, SECTION_COLUMNS)
 
 

@@ -110,3 +110,11 @@ def test_light_copy_append_continues_ids(spark, sf001):
     both = light.copy_light_log_sql(spark, sf001, url=url, table="light_append", mode="append")
     assert sorted(r["id"] for r in both.collect()) == list(range(1, 2 * n + 1))
     assert jdbc.read_table(spark, url, "light_append").count() == 2 * n
+
+
+def test_reload_records_source_and_target_counts(spark, sf001):
+    target = inventory.reload_section_occupancy(spark, sf001).count()
+    report = inventory.load_report(spark, inventory.occupancy_target_path(spark, sf001))
+    src = spark.read.parquet(f"{sf001}/section_occupancy.parquet")
+    assert report == {"source_rows": src.count(), "rejected_rows": report["rejected_rows"], "target_rows": target}
+    assert report["rejected_rows"] == src.where("paire IS NULL OR niv_occ IS NULL OR voie IS NULL OR lien IS NULL").count()
