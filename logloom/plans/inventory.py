@@ -147,7 +147,12 @@ def assign_load_batches(spark: SparkSession, data_dir: str, n: int = 10_000, see
 
 
 def batched_occupancy_load(
-    spark: SparkSession, data_dir: str, n: int = 10_000, seed: int = BATCH_SEED, max_batches: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    n: int = 10_000,
+    seed: int = BATCH_SEED,
+    max_batches: int | None = None,
+    run: str = "",
 ) -> DataFrame:
     """Load the report into the keyed target batch after batch, resumably.
 
@@ -155,10 +160,11 @@ def batched_occupancy_load(
     a rerun (after a stop, or with ``max_batches`` reached) skips recorded
     batches and continues with the first unloaded one.  The later change
     time wins across batches, so the result equals a full reload whatever the
-    batch size.
+    batch size.  A load is identified by its input, ``n``, ``seed`` and
+    ``run``; use a new ``run`` label to start over instead of resuming.
     """
     batches = assign_load_batches(spark, data_dir, n, seed)
-    run = f"{fs.fingerprint(spark, *sources(data_dir, 'section_occupancy'))}-n{n}-s{seed}"
+    run = f"{fs.fingerprint(spark, *sources(data_dir, 'section_occupancy'))}-n{n}-s{seed}{'-' + run if run else ''}"
     path = table_dir(spark, "occupancy_batched", run, "target")
     progress = table_dir(spark, "occupancy_batched", run, "loaded")
     total = batches.agg(F.max("batch")).first()[0]

@@ -17,18 +17,26 @@ _SUBDIR = "logloom"
 
 
 def work_dir(spark: SparkSession) -> str:
-    """Root folder for tables written by jobs of this session."""
+    """Root folder for tables written by jobs.
+
+    It lives under the folder the cluster names in ``spark.checkpoint.dir``
+    (not the per-application subfolder Spark creates there), so snapshots and
+    progress records survive from one run to the next.
+    """
     sc = spark.sparkContext
-    root = sc.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
         root = sc.getCheckpointDir()
+    elif not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
     return f"{root.rstrip('/')}/{_SUBDIR}"
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """The session's reliable checkpoint folder, set to a private one only when unset."""
-    return work_dir(spark).rsplit("/", 1)[0]
+    work_dir(spark)
+    return spark.sparkContext.getCheckpointDir()
 
 
 def table_dir(spark: SparkSession, *parts: str) -> str:

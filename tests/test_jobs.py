@@ -51,12 +51,15 @@ def test_light_copy_ids_and_masked_view(spark, odd):
 
 
 def test_batched_load_resumes_and_matches_reload(spark, sf001):
+    import uuid
+
+    run = uuid.uuid4().hex[:8]
     full = rows_of_spark(inventory.reload_section_occupancy(spark, sf001))
-    partial = inventory.batched_occupancy_load(spark, sf001, n=300, seed=5, max_batches=2)
+    partial = inventory.batched_occupancy_load(spark, sf001, n=300, seed=5, max_batches=2, run=run)
     assert partial.count() < len(full)
-    resumed = rows_of_spark(inventory.batched_occupancy_load(spark, sf001, n=300, seed=5))
+    resumed = rows_of_spark(inventory.batched_occupancy_load(spark, sf001, n=300, seed=5, run=run))
     assert compare(resumed, full) is None
-    assert compare(rows_of_spark(inventory.batched_occupancy_load(spark, sf001, n=300, seed=5)), full) is None
+    assert compare(rows_of_spark(inventory.batched_occupancy_load(spark, sf001, n=300, seed=5, run=run)), full) is None
 
 
 def test_sample_of_the_report(spark, sf001):
