@@ -18,7 +18,7 @@ from logloom import fs
 from logloom.functions.text import strip_blanks
 from logloom.operators import inventory as inv
 from logloom.schemas import ELEMENT_COLUMNS, OCCUPANCY_COLUMNS, OCCUPANCY_KEY, OCCUPANCY_VERSION, SECTION_COLUMNS, SECTION_KEY
-from logloom.session import ensure_checkpoint_dir, table_dir
+from logloom.session import ensure_checkpoint_dir, scratch_dir, table_dir
 from logloom.sinks import keyed
 from logloom.sources.tables import read_table
 from logloom.plans.common import sources
@@ -69,15 +69,14 @@ def _null_key(columns: list[str]):
     return cond
 
 
-def write_load_report(spark: SparkSession, path: str, source: DataFrame, key: list[str]) -> dict:
-    """Count source rows, rows rejected for a NULL key and target rows; keep them beside the target.
+def write_load_report(spark: SparkSession, path: str, source_rows: int, rejected_rows: int) -> dict:
+    """Record source, rejected and target row counts beside the target.
 
     The report is a small JSON file (``_load_report.json``) that readers of
     the target ignore; it lets a load be checked like the source and target
     counts of the original loader.
     """
-    src = source.agg(F.count(F.lit(1)).alias("n"), F.count_if(_null_key(key)).alias("r")).first()
-    report = {"source_rows": int(src["n"]), "rejected_rows": int(src["r"]), "target_rows": keyed.read(spark, path).count()}
+    report = {"source_rows": source_rows, "rejected_rows": rejected_rows, "target_rows": keyed.read(spark, path).count()}
     fs.write_marker(spark, f"{path}/_load_report.json", json.dumps(report))
     return report
 
@@ -89,13 +88,26 @@ def load_report(spark: SparkSession, path: str) -> dict | None:
 
 
 def reload_occupancy_into(spark: SparkSession, report: DataFrame, path: str, max_rows: int = 0, seed: int = BATCH_SEED) -> None:
-    """Replace the keyed target at ``path`` with the report (or a sample of it), then count both sides."""
+    """Replace the keyed target at ``path`` with the report (or a sample of it), then count both sides.
+
+    The report is conformed once into a stage, split by whether the key is
+    complete; the quarantine, the counts and the keyed load all read that
+    stage, so the source is scanned once.
+    """
     if max_rows:
         report = inv.sample_rows(report, max_rows, report.count(), seed, [F.col("_file"), F.col("_row")])
-    good, rejected = conformed_occupancy(report)
+    conformed = inv.conform_occupancy(report).select(*OCCUPANCY_COLUMNS, OCCUPANCY_VERSION)
+    stage = scratch_dir(spark, "occupancy-conformed")
+    outcome = F.when(_null_key(OCCUPANCY_KEY), "null_key").otherwise("good")
+    conformed.withColumn("_outcome", outcome).write.mode("overwrite").partitionBy("_outcome").parquet(stage)
+    staged = spark.read.parquet(stage)
+    rejected = staged.where(F.col("_outcome") == "null_key").drop("_outcome")
     _quarantine(rejected, "section_occupancy")
-    keyed.reload(latest_occupancy(good), path, PARTITION_KEY, CLUSTERING, version=OCCUPANCY_VERSION)
-    write_load_report(spark, path, report, OCCUPANCY_KEY)
+    good = staged.where(F.col("_outcome") == "good").drop("_outcome")
+    size = sum(n for _, n, _ in fs.list_files(spark, stage))
+    keyed.reload(latest_occupancy(good), path, PARTITION_KEY, CLUSTERING, version=OCCUPANCY_VERSION, staged_bytes=size)
+    write_load_report(spark, path, staged.count(), rejected.count())
+    fs.delete(spark, stage)
 
 
 def occupancy_target_path(spark: SparkSession, data_dir: str) -> str:
@@ -191,7 +203,7 @@ def reload_cable_sections(spark: SparkSession, data_dir: str, cap: int = EXTRACT
     _quarantine(rejected, "cable_sections")
     path = table_dir(spark, "cable_sections_target")
     keyed.reload(sections, path, SECTION_KEY[0], SECTION_KEY[1:])
-    write_load_report(spark, path, elements, SECTION_KEY)
+    write_load_report(spark, path, elements.count(), rejected.count())
     return keyed.read(spark, path, SECTION_COLUMNS)
 
 

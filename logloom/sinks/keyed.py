@@ -83,6 +83,11 @@ def _stage(rows: DataFrame, name: str) -> tuple[str, int]:
     return stage, size
 
 
+def buckets_for(size_bytes: int) -> int:
+    """Bucket count for a target of about ``size_bytes``: one per 128 MB, at least 16."""
+    return max(MIN_BUCKETS, math.ceil(size_bytes / TARGET_BUCKET_BYTES))
+
+
 def reload(
     df: DataFrame,
     path: str,
@@ -90,21 +95,28 @@ def reload(
     clustering: Sequence[str],
     version: str | None = None,
     buckets: int | None = None,
+    staged_bytes: int | None = None,
 ) -> None:
     """Replace the target with ``df`` (already one row per key).
 
     The rows are first written to a stage; only then is the target
     overwritten from the stage, so a failure while computing the rows leaves
-    the old target readable.  ``buckets`` defaults to one per 128 MB of
-    staged data, at least 16.
+    the old target readable.  When ``df`` is itself computed from a completed
+    stage, pass that stage's size as ``staged_bytes``: the rows then go to
+    the target directly, with the same guarantee and one write less.
+    ``buckets`` defaults to :func:`buckets_for` the staged size.
     """
     spark = df.sparkSession
     rows = df.withColumnRenamed(version, VERSION) if version else df.withColumn(VERSION, F.lit(None).cast("timestamp"))
-    stage, size = _stage(rows, "keyed-reload")
-    n = buckets or max(MIN_BUCKETS, math.ceil(size / TARGET_BUCKET_BYTES))
-    _write_layout(spark.read.parquet(stage), path, partition_key, clustering, n, "overwrite")
+    stage = None
+    if staged_bytes is None:
+        stage, staged_bytes = _stage(rows, "keyed-reload")
+        rows = spark.read.parquet(stage)
+    n = buckets or buckets_for(staged_bytes)
+    _write_layout(rows, path, partition_key, clustering, n, "overwrite")
     fs.write_marker(spark, _layout_marker(path), f"buckets={n}")
-    fs.delete(spark, stage)
+    if stage:
+        fs.delete(spark, stage)
 
 
 def upsert(
