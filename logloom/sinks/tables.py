@@ -50,14 +50,14 @@ def append_rows(df: DataFrame, name: str) -> None:
     df.select(*df.sparkSession.table(name).columns).write.insertInto(name)
 
 
-def _staged_overwrite(spark: SparkSession, name: str, new_rows: DataFrame, shuffle: Column | None, tasks: int | None) -> None:
+def _staged_overwrite(spark: SparkSession, name: str, new_rows: DataFrame, tasks: int | None) -> None:
     spec = bucket_spec(spark, name)
     fmt = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Provider'").collect()[0][1]
     stage = f"{name}__stage_{uuid.uuid4().hex[:8]}"
     stage_path = table_dir(spark, "_staging", stage)
     w = new_rows
     if tasks is not None:
-        w = w.repartition(tasks, *([shuffle] if shuffle is not None else []))
+        w = w.repartition(tasks)
     writer = w.write.mode("overwrite").format(fmt).option("path", stage_path)
     if spec:
         writer = writer.bucketBy(spec[0], *spec[1])
@@ -79,7 +79,7 @@ def update_where(spark: SparkSession, name: str, condition: Column, assignments:
         F.when(condition, assignments[c]).otherwise(F.col(c)).alias(c) if c in assignments else F.col(c)
         for c in t.columns
     ]
-    _staged_overwrite(spark, name, t.select(*cols), None, None)
+    _staged_overwrite(spark, name, t.select(*cols), None)
 
 
 def compact_table(spark: SparkSession, name: str, target_file_bytes: int = 256 << 20) -> None:
@@ -93,7 +93,7 @@ def compact_table(spark: SparkSession, name: str, target_file_bytes: int = 256 <
     t = spark.table(name)
     size = sum(n for _, n, _ in fs.list_files(spark, location(spark, name)))
     tasks = max(1, math.ceil(size / target_file_bytes))
-    _staged_overwrite(spark, name, t, None, tasks)
+    _staged_overwrite(spark, name, t, tasks)
 
 
 def refresh_table(spark: SparkSession, name: str, partitioned: bool = False) -> None:
