@@ -121,3 +121,15 @@ def test_reload_records_source_and_target_counts(spark, sf001):
     src = spark.read.parquet(f"{sf001}/section_occupancy.parquet")
     assert report == {"source_rows": src.count(), "rejected_rows": report["rejected_rows"], "target_rows": target}
     assert report["rejected_rows"] == src.where("paire IS NULL OR niv_occ IS NULL OR voie IS NULL OR lien IS NULL").count()
+
+
+def test_no_job_evaluates_python(spark):
+    import os
+
+    from tests.conftest import data_root
+    from tests.test_oracles import CASES
+
+    data = os.path.join(data_root(), "sf0.001")
+    for name, (job, _, _) in CASES.items():
+        plan = job(spark, data)._jdf.queryExecution().executedPlan().toString()
+        assert "EvalPython" not in plan and "PythonUDF" not in plan, name
