@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType, LongType, StringType, StructField, StructType
 
-from logloom.functions.time import date_from_file_name
+from logloom.functions.time import date_from_file_name, period
 from logloom.operators import parse, prepare, traffic
 from logloom.plans.common import materialized, sources
 from logloom.schemas import PARSED_SCHEMA, PREPARED_SCHEMA
@@ -138,6 +138,20 @@ def unique_visitors_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.unique_visitors(daily, by=["domain"])
 
 
+def unique_visitors_by_month_name(
+    spark: SparkSession, data_dir: str, domain: str = "www.snapwise.example", ascending: bool = True
+) -> DataFrame:
+    """Distinct clients per month of one site straight from raw logs, months named (``April 2016``).
+
+    Periods are UTC months labelled with the English month name and year;
+    the report is ordered by visitors, quietest first (``ascending=False``
+    for busiest first), ties by label.
+    """
+    parsed = parse_access_lines(spark, data_dir)
+    labelled = parsed.select("domain", "client_ip", period(F.col("log_ts"), "month_name").alias("period"))
+    return traffic.unique_visitors(labelled, domain=domain, order="quietest" if ascending else "busiest")
+
+
 def date_lines_from_file_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Date each line by the day in its file name; lines are stored partitioned by that day."""
     dated = with_file_date(read_table(spark, data_dir, "log_lines"))
@@ -297,3 +311,8 @@ WORD_COUNTS_SQL = """
 SELECT word, count(*) AS count
 FROM (SELECT unnest(string_split(rtrim(line, ' '), ' ')) AS word FROM log_lines)
 GROUP BY word"""
+
+UNIQUE_VISITORS_BY_MONTH_NAME_SQL = f"""{_PARSED}
+SELECT strftime(log_ts AT TIME ZONE 'UTC', '%B %Y') AS period, count(DISTINCT client_ip) AS total
+FROM parsed WHERE domain = 'www.snapwise.example'
+GROUP BY period ORDER BY total, period"""
