@@ -27,7 +27,7 @@ EXTRACT_CAP = 15_000_000
 PARTITION_KEY = OCCUPANCY_KEY[0]
 CLUSTERING = OCCUPANCY_KEY[1:]
 BATCH_SEED = 42
-UPSERT_SPLIT = "2016-01-01 00:00:00"
+UPSERT_SPLIT = "2016-01-01 00:00:00"  # UTC
 
 
 def _report_with_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,7 +135,8 @@ def read_occupancy_target(spark: SparkSession, data_dir: str, fmt: str = "parque
 def upsert_section_occupancy(spark: SparkSession, data_dir: str, split: str = UPSERT_SPLIT) -> DataFrame:
     """Merge the rows changed from ``split`` on into a target loaded with the earlier rows."""
     report = _report_with_ids(spark, data_dir)
-    before = F.col(OCCUPANCY_VERSION) < F.to_timestamp(F.lit(split))
+    # The split is a UTC instant whatever the session time zone.
+    before = F.col(OCCUPANCY_VERSION) < F.to_timestamp(F.lit(f"{split} +0000"), "yyyy-MM-dd HH:mm:ss Z")
     path = table_dir(spark, "occupancy_upsert")
     reload_occupancy_into(spark, report.where(before), path)
     good, _ = conformed_occupancy(report.where(~before))

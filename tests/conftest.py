@@ -23,7 +23,8 @@ def spark():
         .appName("logloom-tests")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.sql.session.timeZone", "UTC")
+        # Results must not depend on the session zone; LOGLOOM_TEST_TZ checks that.
+        .config("spark.sql.session.timeZone", os.environ.get("LOGLOOM_TEST_TZ", "UTC"))
         .getOrCreate()
     )
     s.sparkContext.setLogLevel("ERROR")
