@@ -22,7 +22,10 @@ def spark():
         SparkSession.builder.master("local[4]")
         .appName("logloom-tests")
         .config("spark.ui.enabled", "false")
-        .config("spark.sql.shuffle.partitions", "8")
+        # Results must not depend on partitioning; LOGLOOM_TEST_PARTITIONS and
+        # LOGLOOM_TEST_AQE vary it.
+        .config("spark.sql.shuffle.partitions", os.environ.get("LOGLOOM_TEST_PARTITIONS", "8"))
+        .config("spark.sql.adaptive.enabled", os.environ.get("LOGLOOM_TEST_AQE", "true"))
         # Results must not depend on the session zone; LOGLOOM_TEST_TZ checks that.
         .config("spark.sql.session.timeZone", os.environ.get("LOGLOOM_TEST_TZ", "UTC"))
         .getOrCreate()
