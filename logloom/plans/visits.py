@@ -219,9 +219,9 @@ def run_sql_views(spark: SparkSession, data_dir: str, domain: str = "www.demo.ex
     visits = load_visit_table(spark, data_dir)
     if sql is None and sql_path is None:
         sql = (
-            f"CREATE OR REPLACE TEMP VIEW site_visits AS SELECT * FROM visits WHERE domain = '{domain}';"
+            f"CREATE OR REPLACE TEMP VIEW site_visits AS SELECT * FROM visits WHERE domain = '{domain}';\n"
             "CREATE OR REPLACE TEMP VIEW site_pairs AS SELECT DISTINCT period, client_ip FROM site_visits "
-            "WHERE period IS NOT NULL;"
+            "WHERE period IS NOT NULL;\n"
             "SELECT period, count(client_ip) AS total FROM site_pairs GROUP BY period ORDER BY period LIMIT 10"
         )
     return tables.run_sql(spark, sql, sql_path, views={"visits": visits})

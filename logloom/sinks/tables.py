@@ -10,6 +10,7 @@ is kept so no row is lost.
 from __future__ import annotations
 
 import math
+import re
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -107,14 +108,15 @@ def run_sql(spark: SparkSession, text: str | None = None, path: str | None = Non
     """Run user SQL (text, or a UTF-8 file) over catalog tables and temp views.
 
     ``views`` registers DataFrames as temporary views first; later views may
-    query earlier ones.  A file may hold several statements separated by
-    ``;``; the result of the last one is returned.
+    query earlier ones.  The text may hold several statements, each ended by
+    a ``;`` at the end of a line (so a ``;`` inside a quoted value is kept);
+    the result of the last one is returned.
     """
     for vname, vdf in (views or {}).items():
         vdf.createOrReplaceTempView(vname)
     if path is not None:
         text = "\n".join(r.value for r in spark.read.text(path, wholetext=True).collect())
-    statements = [s.strip() for s in (text or "").split(";") if s.strip()]
+    statements = [s.strip() for s in re.split(r";[ \t]*(?:\r?\n|$)", text or "") if s.strip()]
     if not statements:
         raise ValueError("no SQL statement given")
     result = None

@@ -94,3 +94,15 @@ def test_one_file_per_value_splits_only_large_values(spark):
         per_day[day] = per_day.get(day, 0) + 1
     assert 2 <= per_day["hot"] <= 3 and all(per_day[f"d{i}"] == 1 for i in range(5))
     assert spark.read.parquet(f"{root}/out").count() == 1000
+
+
+def test_sql_file_with_chained_views_and_quoted_semicolons(spark):
+    root = tempfile.mkdtemp(prefix="run-")
+    _write(
+        f"{root}/q.sql",
+        "CREATE OR REPLACE TEMP VIEW v1 AS SELECT 'a;b' AS s, 1 AS n;\n"
+        "CREATE OR REPLACE TEMP VIEW v2 AS SELECT s, n + 1 AS n FROM v1;\n"
+        "SELECT * FROM v2\n",
+    )
+    got = tables.run_sql(spark, path=f"{root}/q.sql").collect()
+    assert [tuple(r) for r in got] == [("a;b", 2)]
