@@ -106,3 +106,14 @@ def test_sql_file_with_chained_views_and_quoted_semicolons(spark):
     )
     got = tables.run_sql(spark, path=f"{root}/q.sql").collect()
     assert [tuple(r) for r in got] == [("a;b", 2)]
+
+
+def test_command_line_runs_a_job(spark, capsys):
+    import os
+
+    from logloom.__main__ import main
+    from tests.conftest import data_root
+
+    out = tempfile.mkdtemp(prefix="run-") + "/result"
+    main(["top_pages", os.path.join(data_root(), "sf0.001"), "--output", out, "--param", "k=3"])
+    assert spark.read.parquet(out).count() == 3
