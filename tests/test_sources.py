@@ -54,11 +54,13 @@ def test_visit_rows_typed_with_header_and_padding(spark):
 def test_delimited_round_trip_keeps_nulls_empties_and_separators(spark):
     root = tempfile.mkdtemp(prefix="run-")
     df = spark.createDataFrame(
-        [("f", 1, None, "", " x ", "2016", 'say "hi"; bye', 200, None, "-", "a;b")], VISIT_SCHEMA
+        [("f", 1, None, "", " x ", "2016", 'say "hi"; bye', 200, None, "-", "a;b"),
+         ("g", 2, "line\nbreak", "cr\rhere", "\\N?", "", "", None, 5, "\t", "")],
+        VISIT_SCHEMA
     )
     files.write_delimited(df, f"{root}/t", codec="gzip")
     back = files.read_delimited_exact(spark, f"{root}/t", VISIT_SCHEMA)
-    assert back.collect() == df.collect()
+    assert sorted(back.collect()) == sorted(df.collect())
 
 
 def test_unquoted_reader_and_light_csv(spark):
