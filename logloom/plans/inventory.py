@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import json
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from logloom import fs
@@ -69,14 +69,15 @@ def _null_key(columns: list[str]):
     return cond
 
 
-def write_load_report(spark: SparkSession, path: str, source_rows: int, rejected_rows: int) -> dict:
+def write_load_report(spark: SparkSession, path: str, source_rows: int, rejected_rows: int, target_rows: int) -> dict:
     """Record source, rejected and target row counts beside the target.
 
     The report is a small JSON file (``_load_report.json``) that readers of
     the target ignore; it lets a load be checked like the source and target
-    counts of the original loader.
+    counts of the original loader.  The counts are observed while the load
+    writes, so they cost no extra pass.
     """
-    report = {"source_rows": source_rows, "rejected_rows": rejected_rows, "target_rows": keyed.read(spark, path).count()}
+    report = {"source_rows": int(source_rows), "rejected_rows": int(rejected_rows), "target_rows": int(target_rows)}
     fs.write_marker(spark, f"{path}/_load_report.json", json.dumps(report))
     return report
 
@@ -98,15 +99,22 @@ def reload_occupancy_into(spark: SparkSession, report: DataFrame, path: str, max
         report = inv.sample_rows(report, max_rows, report.count(), seed, [F.col("_file"), F.col("_row")])
     conformed = inv.conform_occupancy(report).select(*OCCUPANCY_COLUMNS, OCCUPANCY_VERSION)
     stage = scratch_dir(spark, "occupancy-conformed")
-    outcome = F.when(_null_key(OCCUPANCY_KEY), "null_key").otherwise("good")
-    conformed.withColumn("_outcome", outcome).write.mode("overwrite").partitionBy("_outcome").parquet(stage)
+    null_key = _null_key(OCCUPANCY_KEY)
+    counted = Observation("occupancy-source")
+    (
+        conformed.observe(counted, F.count(F.lit(1)).alias("source"), F.count_if(null_key).alias("rejected"))
+        .withColumn("_outcome", F.when(null_key, "null_key").otherwise("good"))
+        .write.mode("overwrite")
+        .partitionBy("_outcome")
+        .parquet(stage)
+    )
     staged = spark.read.parquet(stage)
     rejected = staged.where(F.col("_outcome") == "null_key").drop("_outcome")
     _quarantine(rejected, "section_occupancy")
     good = staged.where(F.col("_outcome") == "good").drop("_outcome")
     size = sum(n for _, n, _ in fs.list_files(spark, stage))
-    keyed.reload(latest_occupancy(good), path, PARTITION_KEY, CLUSTERING, version=OCCUPANCY_VERSION, staged_bytes=size)
-    write_load_report(spark, path, staged.count(), rejected.count())
+    target_rows = keyed.reload(latest_occupancy(good), path, PARTITION_KEY, CLUSTERING, version=OCCUPANCY_VERSION, staged_bytes=size)
+    write_load_report(spark, path, counted.get["source"], counted.get["rejected"], target_rows)
     fs.delete(spark, stage)
 
 
@@ -201,10 +209,12 @@ def reload_cable_sections(spark: SparkSession, data_dir: str, cap: int = EXTRACT
     elements = read_table(spark, data_dir, "cable_elements")
     distinct = _capped(elements.select(*SECTION_COLUMNS).distinct(), cap)
     sections, rejected = inv.conform_cable_sections(distinct)
-    _quarantine(rejected, "cable_sections")
+    quarantined = Observation("cable-sections-rejected")
+    _quarantine(rejected.observe(quarantined, F.count(F.lit(1)).alias("rows")), "cable_sections")
     path = table_dir(spark, "cable_sections_target")
-    keyed.reload(sections, path, SECTION_KEY[0], SECTION_KEY[1:])
-    write_load_report(spark, path, elements.count(), rejected.count())
+    target_rows = keyed.reload(sections, path, SECTION_KEY[0], SECTION_KEY[1:])
+    # The distinct is checkpointed, so its source is counted directly (from Parquet metadata).
+    write_load_report(spark, path, elements.count(), quarantined.get["rows"], target_rows)
     return keyed.read(spark, path, SECTION_COLUMNS)
 
 

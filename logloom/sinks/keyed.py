@@ -22,7 +22,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from logloom import fs
@@ -52,20 +52,26 @@ def bucket_count(spark: SparkSession, path: str) -> int | None:
 
 def _write_layout(
     df: DataFrame, path: str, partition_key: str, clustering: Sequence[str], buckets: int, mode: str, dynamic: bool = False
-) -> None:
+) -> int:
+    """Write rows in the keyed layout; returns the number of rows written."""
     keys = [partition_key, *clustering]
     # Range partitioning over (bucket, whole key) keeps each bucket's rows in
     # few files, ordered by the key, and still spreads a hot partition-key
-    # value over several tasks; adaptive execution sizes the ranges.
+    # value over several tasks; adaptive execution sizes the ranges.  The row
+    # count is observed above the exchange, so the range sampling job does
+    # not add to it.
+    written = Observation("keyed-layout")
     laid = (
         df.withColumn(BUCKET, _bucket_of(partition_key, buckets))
         .repartitionByRange(BUCKET, *keys)
         .sortWithinPartitions(BUCKET, *keys)
+        .observe(written, F.count(F.lit(1)).alias("rows"))
     )
     w = laid.write.mode(mode).partitionBy(BUCKET)
     if dynamic:
         w = w.option("partitionOverwriteMode", "dynamic")
     w.parquet(path)
+    return int(written.get["rows"])
 
 
 def read(spark: SparkSession, path: str, columns: Sequence[str] | None = None) -> DataFrame:
@@ -96,8 +102,8 @@ def reload(
     version: str | None = None,
     buckets: int | None = None,
     staged_bytes: int | None = None,
-) -> None:
-    """Replace the target with ``df`` (already one row per key).
+) -> int:
+    """Replace the target with ``df`` (already one row per key); returns its row count.
 
     The rows are first written to a stage; only then is the target
     overwritten from the stage, so a failure while computing the rows leaves
@@ -113,10 +119,11 @@ def reload(
         stage, staged_bytes = _stage(rows, "keyed-reload")
         rows = spark.read.parquet(stage)
     n = buckets or buckets_for(staged_bytes)
-    _write_layout(rows, path, partition_key, clustering, n, "overwrite")
+    target_rows = _write_layout(rows, path, partition_key, clustering, n, "overwrite")
     fs.write_marker(spark, _layout_marker(path), f"buckets={n}")
     if stage:
         fs.delete(spark, stage)
+    return target_rows
 
 
 def upsert(
