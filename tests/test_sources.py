@@ -119,3 +119,25 @@ def test_command_line_runs_a_job(spark, capsys):
     out = tempfile.mkdtemp(prefix="run-") + "/result"
     main(["top_pages", os.path.join(data_root(), "sf0.001"), "--output", out, "--param", "k=3"])
     assert spark.read.parquet(out).count() == 3
+
+
+def test_profiler_documents_and_store_reader(spark):
+    from logloom.operators import profiler as prof
+    from logloom.sinks import jdbc
+    from logloom.sources.store import read_profile, read_store
+
+    root = tempfile.mkdtemp(prefix="run-")
+    # Invented profiler documents: one without lock statistics, one exported twice.
+    _write(
+        f"{root}/p/ops.json",
+        '{"op_id": "a", "op": "query", "ns": "db.c", "ts": "2016-01-02T03:04:05Z", "millis": 120,'
+        ' "lock_stats": {"time_acquiring_micros": {"r": 1000, "w": 1000}}}\n'
+        '{"op_id": "b", "op": "insert", "ns": "db.c", "ts": "2016-01-02T23:59:59Z", "millis": 5}\n'
+        '{"op_id": "b", "op": "insert", "ns": "db.c", "ts": "2016-01-02T23:59:59Z", "millis": 5}\n',
+    )
+    ops = read_profile(spark, f"{root}/p")
+    assert prof.count_slow_operations(ops, 100).first()[0] == 1
+    assert [tuple(r) for r in prof.operations_per_day(ops).collect()] == [("02/01/2016", 2)]
+    url = "jdbc:derby:memory:store_test;create=true"
+    jdbc.bulk_load(spark.createDataFrame([("x", 1)], "k string, v int"), url, "kv")
+    assert [tuple(r) for r in read_store(spark, "jdbc", url=url, dbtable="kv", driver=jdbc.DERBY_DRIVER).collect()] == [("x", 1)]
