@@ -133,3 +133,19 @@ def test_no_job_evaluates_python(spark):
     for name, (job, _, _) in CASES.items():
         plan = job(spark, data)._jdf.queryExecution().executedPlan().toString()
         assert "EvalPython" not in plan and "PythonUDF" not in plan, name
+
+
+def test_daily_export_is_one_file_with_one_header_and_quoted_fields(spark, sf001):
+    from logloom import fs
+    from logloom.plans import logs
+    from logloom.session import table_dir
+
+    rows = logs.prepare_daily_logs(spark, sf001).count()
+    parts = [f for f, _, _ in fs.list_files(spark, table_dir(spark, "prepared_daily"), ".csv")]
+    assert len(parts) == 1
+    text = spark.read.text(parts[0], wholetext=True).first()[0]
+    lines = text.split("\n")
+    assert lines[0] == "line_id;client_ip;domain;remote_user;period;request;status;bytes_sent;referer;user_agent"
+    assert sum(1 for ln in lines if ln.startswith("line_id;")) == 1
+    assert any('"' in ln and ";" in ln.split('"')[1] for ln in lines[1:] if '"' in ln)
+    assert rows > 0
