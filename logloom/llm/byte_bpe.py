@@ -32,7 +32,7 @@ _MAYBE_SPACE = np.isin(np.arange(256), [*range(0x09, 0x0E), *range(0x1C, 0x21),
 
 
 #: Bytes of text encoded in one go; a longer single text is still taken whole.
-ENCODED_BYTES = 1 << 23
+ENCODED_BYTES = 1 << 22
 
 
 def byte_characters() -> list[str]:
@@ -124,8 +124,8 @@ class PieceEncoder:
     the library's model merges these.
     """
 
-    #: Pieces remembered at most, about 100 MB; then it starts anew.
-    REMEMBERED = 400_000
+    #: Pieces remembered at most, about 80 MB; then it starts anew.
+    REMEMBERED = 300_000
 
     def __init__(self, path: str):
         self._merge = load_tokenizer(path).model.tokenize

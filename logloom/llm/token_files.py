@@ -26,7 +26,7 @@ from logloom.session import scratch_dir, source_path
 
 END_ID = 0
 #: Tokens of a file after which the next document begins a new one.
-FILE_TOKENS = 1 << 23
+FILE_TOKENS = 1 << 21
 #: Bytes of each of the four ranks that a control byte describes.
 _WIDTHS = np.array([[(control >> 2 * k & 3) + 1 for k in range(4)] for control in range(256)], np.uint8)
 
@@ -34,11 +34,11 @@ _WIDTHS = np.array([[(control >> 2 * k & 3) + 1 for k in range(4)] for control i
 def pack(doc_ids: list[int], documents: list[np.ndarray]) -> bytes:
     """One file without its last byte."""
     ids = np.concatenate(documents)
-    known, ranks, counts = np.unique(ids, return_inverse=True, return_counts=True)
-    by_count = np.argsort(-counts, kind="stable")
-    place = np.empty(len(known), np.uint32)
-    place[by_count] = np.arange(len(known), dtype=np.uint32)
-    ranks = place[ranks]
+    counts = np.bincount(ids)
+    known = np.argsort(-counts, kind="stable")[: np.count_nonzero(counts)]
+    place = np.zeros(len(counts), np.uint32)
+    place[known] = np.arange(len(known), dtype=np.uint32)
+    ranks = place[ids]
     widths = 1 + sum((ranks >= 1 << 8 * k).astype(np.uint8) for k in (1, 2, 3))
     codes = np.zeros(-(-len(ranks) // 4) * 4, np.uint8)
     codes[: len(ranks)] = widths - 1
@@ -47,7 +47,7 @@ def pack(doc_ids: list[int], documents: list[np.ndarray]) -> bytes:
     data = spread[np.arange(4) < widths[:, None]]
     head = np.array([len(known), len(documents), len(ids)], "<i8")
     sizes = np.array([*zip(doc_ids, map(len, documents), strict=True)], "<i8")
-    return b"".join(a.tobytes() for a in (head, known[by_count].astype("<u4"), sizes, control.astype(np.uint8), data))
+    return b"".join(a.tobytes() for a in (head, known.astype("<u4"), sizes, control.astype(np.uint8), data))
 
 
 def unpack(content: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
