@@ -90,10 +90,17 @@ def window_hashes(words: np.ndarray, size: int) -> np.ndarray:
     count = len(words) - size + 1
     if count <= 0:
         return np.zeros(0, np.uint64)
-    total = np.full(count, size, np.uint64)
-    for k in range(size):
-        total = total * _MULTIPLIER + words[k : k + count]
-    return mix(total)
+    # Runs of 1, 2, 4, ... words are made from each other, and joined to `size`.
+    total, done = np.full(count, size, np.uint64), 0
+    runs, length, shift = words, 1, int(_MULTIPLIER)
+    while True:
+        if size & length:
+            total = total * np.uint64(shift) + runs[done : done + count]
+            done += length
+        if done == size:
+            return mix(total)
+        runs = runs[:-length] * np.uint64(shift) + runs[length:]
+        length, shift = 2 * length, shift * shift % 2**64
 
 
 def shingle_sets(texts: pa.Array, size: int = 5, codes: np.ndarray = SPACED) -> Iterator[np.ndarray]:
