@@ -22,13 +22,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logloom.llm import bitmap
 from logloom.llm.words import ALPHANUMERIC, hash_words, text_blocks, window_hashes
 from logloom.session import ensure_checkpoint_dir, source_path
 
 WINDOW_WORDS = 10
 SHINGLE_WORDS = 5
-#: Bits of the bitmap, 2 MB. More benchmark shingles let more places through, which the join then drops.
-FILTER_BITS = 1 << 24
 
 
 def benchmark_windows(items: DataFrame, window: int = WINDOW_WORDS, shingle: int = SHINGLE_WORDS) -> DataFrame:
@@ -51,17 +50,6 @@ def benchmark_windows(items: DataFrame, window: int = WINDOW_WORDS, shingle: int
     return items.select(F.col("item_id").cast("string"), "text").mapInArrow(cut, "item_id string, words array<long>, shingles array<long>")
 
 
-def _bitmap(shingles: DataFrame) -> np.ndarray:
-    """One bit for each residue of the shingles, built in Spark; its size doesn't depend on their number."""
-    # Spark's bitmap functions count from 1, in parts of 4096 bytes.
-    bit = F.pmod("shingle", F.lit(FILTER_BITS)) + 1
-    parts = shingles.groupBy(F.bitmap_bucket_number(bit).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
-    bits = np.zeros(FILTER_BITS // 8, np.uint8)
-    for part, content in parts.toPandas().itertuples(index=False):
-        bits[(part - 1) * 4096 : part * 4096] = np.frombuffer(content, np.uint8)
-    return bits
-
-
 def _places(docs: DataFrame, bits: np.ndarray, sizes: list[int], window: int) -> DataFrame:
     """(doc_id, n_words, places): where shingles that pass the bitmap begin, with the words around them."""
     shared = docs.sparkSession.sparkContext.broadcast(bits)
@@ -77,8 +65,7 @@ def _places(docs: DataFrame, bits: np.ndarray, sizes: list[int], window: int) ->
                 found: list[list[dict]] = [[] for _ in counts[-1]]
                 for size in sizes:
                     shingles = window_hashes(words, size)
-                    bit = shingles & np.uint64(FILTER_BITS - 1)
-                    at = np.flatnonzero(bits[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1)
+                    at = np.flatnonzero(bitmap.passes(bits, shingles))
                     owner = np.searchsorted(bounds, at, "right") - 1
                     inside = at + size <= bounds[owner + 1]
                     for a, d in zip(at[inside].tolist(), owner[inside].tolist(), strict=True):
@@ -110,7 +97,7 @@ def find_benchmark_passages(docs: DataFrame, items: DataFrame, window: int = WIN
     distinct = windows.select("words", "shingles").distinct()
     entries = distinct.select("words", F.posexplode("shingles").alias("offset", "shingle"))
     sizes = [row[0] for row in distinct.select(F.least(F.size("words"), F.lit(shingle))).distinct().collect()]
-    scanned = _places(docs, _bitmap(entries.select("shingle")), sizes, window).checkpoint()
+    scanned = _places(docs, bitmap.build(entries.select("shingle")), sizes, window).checkpoint()
     places = scanned.where(F.size("places") > 0).select("doc_id", "n_words", F.inline("places"))
 
     frequencies = places.groupBy("shingle").agg(F.count("*").alias("frequency"))

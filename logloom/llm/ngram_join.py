@@ -15,7 +15,8 @@ filters by prefixes under several global orders of the shingles:
 3.  Texts that meet are first compared with the most central text they meet
     (the one with the fewest shingles of its own). This ties large groups of
     copies together with one comparison per text. Then only candidates in
-    *different* groups are left, and all of these are verified.
+    *different* groups are left. Those that could be similar by what both
+    share with the same central text are all verified.
 
 Shingles and sets are known by 64-bit hashes.
 """
@@ -30,6 +31,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logloom.llm import bitmap
 from logloom.llm.components import connected_components
 from logloom.llm.words import mix, shingle_sets
 from logloom.session import ensure_checkpoint_dir, source_path
@@ -87,15 +89,16 @@ def own_shingles(docs: DataFrame, words: int, share: float = 1.0) -> DataFrame:
 
 
 def _prefixes(texts: DataFrame, order: int, words: int, percent: int) -> DataFrame:
-    """(token, node, n, shared, leading): the prefix of each text under one order, its own shingles left out.
+    """(token, node, n, shared, rest, leading): the prefix of each text under one order, its own shingles left out.
 
     `token` is the shingle's rank in the order, `shared` the number of
-    shingles that other texts have too.
+    shingles that other texts have too, and `rest` how many of these the
+    order has from this one on.
     """
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out: list[list] = [[], [], [], [], []]
+            out: list[list] = [[], [], [], [], [], []]
             widths = [np.zeros(1, np.int32)]
             for node, own, shingles in zip(batch["node"].to_pylist(), batch["own"], shingle_sets(batch["text"], words), strict=True):
                 own = np.asarray(own.values, np.int64).view(np.uint64) if own.is_valid else shingles[:0]
@@ -105,19 +108,33 @@ def _prefixes(texts: DataFrame, order: int, words: int, percent: int) -> DataFra
                 out[0].append(prefix)
                 for column, value in zip(out[1:4], (node, len(shingles), len(common)), strict=True):
                     column.append(np.full(len(prefix), value, np.int64))
-                out[4].append(np.tile(ranks[:LEADING], len(prefix)))
+                out[4].append(len(common) - np.arange(len(prefix)))
+                out[5].append(np.tile(ranks[:LEADING], len(prefix)))
                 widths.append(np.full(len(prefix), min(LEADING, len(ranks)), np.int32))
-            if out[4]:
+            if out[0]:
                 *columns, leading = (pa.array(np.concatenate(c)) for c in out)
                 leading = pa.ListArray.from_arrays(pa.array(np.cumsum(np.concatenate(widths), dtype=np.int32)), leading)
-                yield pa.RecordBatch.from_arrays([*columns, leading], ["token", "node", "n", "shared", "leading"])
+                yield pa.RecordBatch.from_arrays([*columns, leading], ["token", "node", "n", "shared", "rest", "leading"])
 
-    return texts.select("node", "own", "text").mapInArrow(listed, "token long, node long, n long, shared long, leading array<long>")
+    return texts.select("node", "own", "text").mapInArrow(listed, "token long, node long, n long, shared long, rest long, leading array<long>")
 
 
-def _may_link(percent: int):
-    """Whether a pair's sizes allow the similarity: 100 * overlap >= percent * union, overlap <= both shared counts."""
-    return (100 + percent) * F.least("x.shared", "y.shared") >= percent * (F.col("x.n") + F.col("y.n"))
+def _may_link(percent: int, overlap: str = "shared"):
+    """Whether a pair's sizes allow the similarity (100 * overlap >= percent * union) with no more overlap than in the column."""
+    return (100 + percent) * F.least(f"x.{overlap}", f"y.{overlap}") >= percent * (F.col("x.n") + F.col("y.n"))
+
+
+def _may_link_by_centre(percent: int):
+    """Whether a pair may link by what both share with the same third text; true where they have no such text.
+
+    What x and y share is in the third text too, or else in the shared rest of either.
+    """
+
+    def most(x: str, y: str):
+        return F.col(f"{x}.in_centre") + F.col(f"{y}.shared") - F.col(f"{y}.in_centre")
+
+    possible = (100 + percent) * F.least(most("x", "y"), most("y", "x")) >= percent * (F.col("x.n") + F.col("y.n"))
+    return F.coalesce(F.col("x.centre") != F.col("y.centre"), F.lit(True)) | possible
 
 
 def _first_meeting():
@@ -145,24 +162,50 @@ def _cross_pairs(entries: DataFrame, percent: int) -> DataFrame:
     met = entries.join(split, "token")
     # One side leaves out the central text's group, which may be very large.
     x, y = met.where("root <> main").alias("x"), met.alias("y")
+    # Where a pair first meets, all that it shares is still to come.
     once = (F.col("y.root") == F.col("y.main")) | (F.col("x.node") < F.col("y.node"))
-    on = (F.col("x.token") == F.col("y.token")) & (F.col("x.root") != F.col("y.root")) & once & _may_link(percent) & _first_meeting()
+    on = (F.col("x.token") == F.col("y.token")) & (F.col("x.root") != F.col("y.root")) & once & _may_link(percent, "rest") & _may_link_by_centre(percent) & _first_meeting()
     return _pairs(x.join(y, on))
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """The pairs whose sets really are similar enough."""
+def _measured(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """The pairs with the number of shingles they share, and whether that makes them similar enough."""
 
-    def checked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keep = []
+            overlaps, linked = [], []
             for s, t in zip(shingle_sets(batch["text_a"], words), shingle_sets(batch["text_b"], words), strict=True):
-                both = len(np.intersect1d(s, t, assume_unique=True))
-                keep.append(100 * both >= percent * (len(s) + len(t) - both))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+                overlaps.append(len(np.intersect1d(s, t, assume_unique=True)))
+                linked.append(100 * overlaps[-1] >= percent * (len(s) + len(t) - overlaps[-1]))
+            columns = [batch["a"], batch["b"], pa.array(overlaps, pa.int64()), pa.array(linked, pa.bool_())]
+            yield pa.RecordBatch.from_arrays(columns, ["a", "b", "overlap", "linked"])
 
     sides = (texts.select(F.col("node").alias(side), F.col("text").alias(f"text_{side}")) for side in "ab")
-    return reduce(lambda found, side: found.join(side, side.columns[0]), sides, pairs).select("a", "b", "text_a", "text_b").mapInArrow(checked, "a long, b long")
+    joined = reduce(lambda found, side: found.join(side, side.columns[0]), sides, pairs)
+    return joined.select("a", "b", "text_a", "text_b").mapInArrow(measured, "a long, b long, overlap long, linked boolean")
+
+
+def _nearest_centres(measured: DataFrame) -> DataFrame:
+    """For each text the one it was found to share most with: (node, centre, in_centre)."""
+    both = measured.select(F.col("a").alias("node"), F.col("b").alias("centre"), "overlap").unionByName(
+        measured.select(F.col("b").alias("node"), F.col("a").alias("centre"), "overlap")
+    )
+    nearest = both.groupBy("node").agg(F.max(F.struct("overlap", "centre")).alias("c"))
+    return nearest.select("node", "c.centre", F.col("c.overlap").alias("in_centre"))
+
+
+def _with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """doc_id and text of the rows with one of the ids; a filter of fixed size spares most others the shuffle."""
+    hashed = F.xxhash64("doc_id").alias("h")
+    bits = docs.sparkSession.sparkContext.broadcast(bitmap.build(ids.select(hashed)))
+
+    def filtered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            hashes = batch["h"].to_numpy(zero_copy_only=False).view(np.uint64)
+            yield batch.filter(pa.array(bitmap.passes(bits.value, hashes))).select(["doc_id", "text"])
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", "text", hashed).mapInArrow(filtered, f"doc_id {kind}, text string").join(ids, "doc_id", "left_semi")
 
 
 def similarity_links(docs: DataFrame, keyed: DataFrame, words: int = SHINGLE_WORDS, percent: int = SIMILARITY_PERCENT) -> DataFrame:
@@ -173,18 +216,19 @@ def similarity_links(docs: DataFrame, keyed: DataFrame, words: int = SHINGLE_WOR
 
     own = own_shingles(docs, words, FIRST_LOOK).groupBy("node").agg(F.count("*").alias("own"))
     sets = keyed.where("node IS NOT NULL").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n_shingles"))
-    first = sets.join(own, "node", "left").where(may_have_partner(F.coalesce("own", F.lit(0)))).select("doc_id")
-    texts = with_set_keys(docs.select("doc_id", "text").join(first, "doc_id", "left_semi"), words, "text").checkpoint()
+    first = sets.join(own, "node", "left").where(may_have_partner(F.coalesce("own", F.lit(0)))).select("doc_id").checkpoint()
+    texts = with_set_keys(_with_ids(docs, first), words, "text").checkpoint()
     own = own_shingles(texts, words).groupBy("node").agg(F.collect_list("shingle").alias("own"))
     texts = texts.join(own, "node", "left").where(may_have_partner(F.coalesce(F.size("own"), F.lit(0)))).checkpoint()
 
     entries = [_prefixes(texts, order, words, percent) for order in ORDERS]
     central = reduce(DataFrame.intersect, [_centre_pairs(e, percent) for e in entries])
-    links = _verified(central, texts, words, percent).checkpoint()
-    groups = connected_components(links)
-    grouped = [e.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node")) for e in entries]
+    measured = _measured(central, texts, words, percent).checkpoint()
+    links = measured.where("linked").select("a", "b")
+    groups, centres = connected_components(links), _nearest_centres(measured)
+    grouped = [e.join(groups, "node", "left").join(centres, "node", "left").withColumn("root", F.coalesce("root", "node")) for e in entries]
     crossing = reduce(DataFrame.intersect, [_cross_pairs(e, percent) for e in grouped])
-    return links.unionByName(_verified(crossing, texts, words, percent))
+    return links.unionByName(_measured(crossing, texts, words, percent).where("linked").select("a", "b"))
 
 
 def near_duplicate_classes(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = SIMILARITY_PERCENT) -> DataFrame:
