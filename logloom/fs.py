@@ -54,11 +54,19 @@ def list_files(spark: SparkSession, path: str, suffix: str = "") -> list[tuple[s
     return out
 
 
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """Size of everything below ``path``, in one call whatever the number of files; 0 when it is absent."""
+    fs, p = _fs_path(spark, path)
+    return int(fs.getContentSummary(p).getLength()) if fs.exists(p) else 0
+
+
 def fingerprint(spark: SparkSession, *paths: str) -> str:
-    """A short digest of the listed files' names, sizes and times.
+    """A short digest of each path's size, file count and time of change.
 
     Derived tables are stored under this digest so they are rebuilt when their
-    inputs change and reused otherwise.
+    inputs change and reused otherwise.  It takes two calls a path, not one a
+    file.  A file replaced in a nested folder by one of equal size goes
+    unnoticed; jobs take ``rebuild`` for that.
     """
     from logloom import __version__
 
@@ -66,9 +74,11 @@ def fingerprint(spark: SparkSession, *paths: str) -> str:
     # reuses tables derived by an older one.
     h = hashlib.sha1(__version__.encode())
     for path in paths:
-        h.update(path.encode())
-        for f, n, t in sorted(list_files(spark, path)):
-            h.update(f"{f}|{n}|{t}".encode())
+        fs, p = _fs_path(spark, path)
+        if fs.exists(p):
+            summary = fs.getContentSummary(p)
+            changed = fs.getFileStatus(p).getModificationTime()
+            h.update(f"{path}|{summary.getLength()}|{summary.getFileCount()}|{changed}".encode())
     return h.hexdigest()[:16]
 
 

@@ -36,9 +36,9 @@ def period(ts: Column, grain: str = "month", zone: str = "UTC") -> Column:
 
 
 def date_from_file_name(file_name: Column) -> Column:
-    """Day written as ``DD-MM-YYYY`` just before ``.log`` at the end of a path.
+    """Day written as ``DD-MM-YYYY`` just before ``.log`` or ``.log.gz`` at the end of a path.
 
     NULL when the last path segment does not end so or the date is invalid.
     """
-    text = F.regexp_extract(file_name, r"(\d{2}-\d{2}-\d{4})\.log$", 1)
+    text = F.regexp_extract(file_name, r"(\d{2}-\d{2}-\d{4})\.log(?:\.gz)?$", 1)
     return F.try_to_date(F.nullif(text, F.lit("")), "dd-MM-yyyy")

@@ -45,42 +45,33 @@ def latest_per_key(
 ) -> DataFrame:
     """One row per key: the greatest by ``order`` columns, then by the payload.
 
-    Ties on ``order`` go to the row whose other columns, compared as text in
-    column order with NULL lowest, are greatest -- so the choice never
-    depends on row order.  Runs as one hash aggregate of ``max(struct)``,
-    which combines map-side: copies of a hot key shrink before the shuffle.
+    Ties on ``order`` go to the row whose other columns, compared in column
+    order with NULL lowest, are greatest -- so the choice never depends on row
+    order.  ``max(struct)`` combines map-side: copies of a hot key shrink
+    before the shuffle.
     """
     payload = list(payload) if payload is not None else [c for c in df.columns if c not in key and c not in order]
-    ranked = F.struct(
-        *[F.col(c).alias(f"_o{i}") for i, c in enumerate(order)],
-        *[F.col(c).cast("string").alias(f"_p{i}") for i, c in enumerate(payload)],
-        *[F.col(c).alias(c) for c in [*order, *payload]],
-    )
-    best = df.groupBy(*key).agg(F.max(ranked).alias("_best"))
+    best = df.groupBy(*key).agg(F.max(F.struct(*order, *payload)).alias("_best"))
     return best.select(*key, *[F.col("_best")[c].alias(c) for c in [*order, *payload]]).select(*df.columns)
 
 
-def conform_cable_sections(elements: DataFrame, cap: int | None = None) -> tuple[DataFrame, DataFrame]:
+def conform_cable_sections(elements: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(sections, rejected): the keyed cable-section table from the element table.
 
-    Distinct combinations of the eight section columns are taken first
-    (capped after de-duplication when ``cap`` is given); each value is then
-    stripped of characters up to U+0020.  Rows with a NULL cable or section
+    Distinct combinations of the eight section columns are taken first; each
+    value is then stripped of characters up to U+0020.  Rows with a NULL cable or section
     are rejected; where trimming leaves several rows for a key, the greatest
     by its other columns is kept.
     """
     distinct = elements.select(*SECTION_COLUMNS).distinct()
-    if cap is not None:
-        distinct = distinct.limit(cap)
     trimmed = distinct.select(*[strip_blanks(F.col(c)).alias(c) for c in SECTION_COLUMNS])
     good, rejected = split_null_keys(trimmed, SECTION_KEY)
     return latest_per_key(good, SECTION_KEY), rejected
 
 
-def distinct_extract(df: DataFrame, columns: Sequence[str], cap: int | None = None) -> DataFrame:
-    """Distinct projection (NULLs equal), capped after de-duplication."""
-    out = df.select(*columns).distinct()
-    return out.limit(cap) if cap is not None else out
+def distinct_extract(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Distinct projection (NULLs equal)."""
+    return df.select(*columns).distinct()
 
 
 def uniform(seed: int, id_cols: Sequence[Column]) -> Column:

@@ -53,9 +53,10 @@ def with_log_fields(lines: DataFrame, line_col: str = "line") -> DataFrame:
     )
 
 
-def _parsed_columns():
+def _parsed_columns(lines: DataFrame):
+    """The typed fields, after the line's id where the input has one."""
     return [
-        F.col("line_id"),
+        *[F.col(c) for c in lines.columns if c == "line_id"],
         F.nullif(F.col("_client_ip"), F.lit("")).alias("client_ip"),
         F.col("_domain").alias("domain"),
         F.col("_remote_user").alias("remote_user"),
@@ -77,7 +78,7 @@ def parse_access_logs(lines: DataFrame, line_col: str = "line") -> DataFrame:
     NULL ``client_ip``.  ``bytes_sent`` is NULL when not an integer (``-``).
     """
     f = with_log_fields(lines, line_col)
-    return f.where(F.col("matched") & F.col("log_ts").isNotNull()).select(*_parsed_columns())
+    return f.where(F.col("matched") & F.col("log_ts").isNotNull()).select(*_parsed_columns(lines))
 
 
 def with_outcome(lines: DataFrame, line_col: str = "line") -> DataFrame:
@@ -92,7 +93,7 @@ def with_outcome(lines: DataFrame, line_col: str = "line") -> DataFrame:
     ok = F.col("matched") & F.col("log_ts").isNotNull()
     outcome = F.when(ok, "good").when(F.col("matched"), "bad_time").otherwise("unparsed")
     raw = [F.when(~ok, F.col(c)).alias(c) for c in lines.columns if c != "line_id"]
-    return f.select(*_parsed_columns(), *raw, outcome.alias("outcome"))
+    return f.select(*_parsed_columns(lines), *raw, outcome.alias("outcome"))
 
 
 def split_malformed(lines: DataFrame, line_col: str = "line") -> tuple[DataFrame, DataFrame]:
@@ -103,7 +104,7 @@ def split_malformed(lines: DataFrame, line_col: str = "line") -> tuple[DataFrame
     Together the two outputs cover every input line exactly once.
     """
     f = with_log_fields(lines, line_col)
-    good = f.where(F.col("matched") & F.col("log_ts").isNotNull()).select(*_parsed_columns())
+    good = f.where(F.col("matched") & F.col("log_ts").isNotNull()).select(*_parsed_columns(lines))
     keep = [c for c in lines.columns]
     rejected = f.where(~F.col("matched") | F.col("log_ts").isNull()).select(
         *keep,

@@ -67,11 +67,10 @@ def count_slow_operations(profile: DataFrame, min_ms: float = 100) -> DataFrame:
 
 def slow_operations(profile: DataFrame, min_ms: float = 100, op: str | None = None) -> DataFrame:
     """Id, total and net time of operations with net time >= ``min_ms``, slowest net first."""
-    ops = operations(profile)
-    if op is not None:
-        ops = ops.where(F.col("op") == F.lit(op))
+    # Copies of an operation are identical, so other types can go before they are compared.
+    wanted = profile if op is None else profile.where(F.col("op") == F.lit(op))
     return (
-        with_lock_times(ops)
+        with_lock_times(operations(wanted))
         .where(F.col("net_ms") >= F.lit(float(min_ms)))
         .select("op_id", F.col("millis").alias("total_ms"), "net_ms")
         .orderBy(F.desc("net_ms"), F.asc("op_id"))
@@ -85,7 +84,7 @@ def average_lock_share(profile: DataFrame) -> DataFrame:
 
 def scan_efficiency(profile: DataFrame) -> DataFrame:
     """Query text beside documents returned and examined, for query operations."""
-    return operations(profile).where(F.col("op") == "query").select("query", "nreturned", "nscanned")
+    return operations(profile.where(F.col("op") == "query")).select("query", "nreturned", "nscanned")
 
 
 def operations_per_day(profile: DataFrame, fmt: str = "dd/MM/yyyy") -> DataFrame:

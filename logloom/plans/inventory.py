@@ -18,12 +18,11 @@ from logloom import fs
 from logloom.functions.text import strip_blanks
 from logloom.operators import inventory as inv
 from logloom.schemas import ELEMENT_COLUMNS, OCCUPANCY_COLUMNS, OCCUPANCY_KEY, OCCUPANCY_VERSION, SECTION_COLUMNS, SECTION_KEY
-from logloom.session import ensure_checkpoint_dir, scratch_dir, table_dir
+from logloom.session import scratch_dir, table_dir
 from logloom.sinks import keyed
 from logloom.sources.tables import read_table
 from logloom.plans.common import sources
 
-EXTRACT_CAP = 15_000_000
 PARTITION_KEY = OCCUPANCY_KEY[0]
 CLUSTERING = OCCUPANCY_KEY[1:]
 BATCH_SEED = 42
@@ -37,16 +36,6 @@ def _report_with_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _capped(df: DataFrame, cap: int | None) -> DataFrame:
-    """Apply a row cap only when it bites: a bare global limit would funnel
-    every row through one task, so count first (on a checkpointed copy)."""
-    if cap is None:
-        return df
-    ensure_checkpoint_dir(df.sparkSession)
-    saved = df.checkpoint(eager=True)
-    return saved.limit(cap) if saved.count() > cap else saved
-
-
 def conformed_occupancy(report: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(rows to load, rows with a NULL key): 48 text columns plus the change time."""
     conformed = inv.conform_occupancy(report).select(*OCCUPANCY_COLUMNS, OCCUPANCY_VERSION)
@@ -112,7 +101,7 @@ def reload_occupancy_into(spark: SparkSession, report: DataFrame, path: str, max
     rejected = staged.where(F.col("_outcome") == "null_key").drop("_outcome")
     _quarantine(rejected, "section_occupancy")
     good = staged.where(F.col("_outcome") == "good").drop("_outcome")
-    size = sum(n for _, n, _ in fs.list_files(spark, stage))
+    size = fs.total_bytes(spark, stage)
     target_rows = keyed.reload(latest_occupancy(good), path, PARTITION_KEY, CLUSTERING, version=OCCUPANCY_VERSION, staged_bytes=size)
     write_load_report(spark, path, counted.get["source"], counted.get["rejected"], target_rows)
     fs.delete(spark, stage)
@@ -124,8 +113,11 @@ def occupancy_target_path(spark: SparkSession, data_dir: str) -> str:
 
 
 def reload_section_occupancy(spark: SparkSession, data_dir: str, max_rows: int = 0) -> DataFrame:
-    """Reload the keyed occupancy target from the whole report (``max_rows=0``) and read it back."""
-    path = occupancy_target_path(spark, data_dir)
+    """Reload the keyed occupancy target from the whole report (``max_rows=0``) and read it back.
+
+    A trial load of some ``max_rows`` rows has a target of its own.
+    """
+    path = occupancy_target_path(spark, data_dir) + (f"-trial-{max_rows}" if max_rows else "")
     reload_occupancy_into(spark, _report_with_ids(spark, data_dir), path, max_rows)
     return keyed.read(spark, path, OCCUPANCY_COLUMNS)
 
@@ -164,7 +156,7 @@ def assign_load_batches(spark: SparkSession, data_dir: str, n: int = 10_000, see
     report = _report_with_ids(spark, data_dir)
     batched = inv.assign_batches(report, n, report.count(), seed, [F.col("_file"), F.col("_row")])
     path = table_dir(spark, "occupancy_batches", f"n{n}-s{seed}")
-    batched.drop("_file", "_row").write.mode("overwrite").partitionBy("batch").parquet(path)
+    batched.drop("_file", "_row").repartition("batch").write.mode("overwrite").partitionBy("batch").parquet(path)
     return spark.read.parquet(path).select(*OCCUPANCY_COLUMNS, OCCUPANCY_VERSION, F.col("batch").cast("int"))
 
 
@@ -204,24 +196,22 @@ def batched_occupancy_load(
     return keyed.read(spark, path, OCCUPANCY_COLUMNS)
 
 
-def reload_cable_sections(spark: SparkSession, data_dir: str, cap: int = EXTRACT_CAP) -> DataFrame:
+def reload_cable_sections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reload the keyed cable-section table: distinct, trimmed after the distinct, one row per key."""
     elements = read_table(spark, data_dir, "cable_elements")
-    distinct = _capped(elements.select(*SECTION_COLUMNS).distinct(), cap)
-    sections, rejected = inv.conform_cable_sections(distinct)
+    sections, rejected = inv.conform_cable_sections(elements)
     quarantined = Observation("cable-sections-rejected")
     _quarantine(rejected.observe(quarantined, F.count(F.lit(1)).alias("rows")), "cable_sections")
     path = table_dir(spark, "cable_sections_target")
     target_rows = keyed.reload(sections, path, SECTION_KEY[0], SECTION_KEY[1:])
-    # The distinct is checkpointed, so its source is counted directly (from Parquet metadata).
+    # The source is counted from Parquet metadata.
     write_load_report(spark, path, elements.count(), quarantined.get["rows"], target_rows)
     return keyed.read(spark, path, SECTION_COLUMNS)
 
 
-def extract_cable_elements(spark: SparkSession, data_dir: str, cap: int = EXTRACT_CAP) -> DataFrame:
-    """Distinct extract of the thirteen element columns, capped after de-duplication."""
-    elements = read_table(spark, data_dir, "cable_elements")
-    return _capped(inv.distinct_extract(elements, ELEMENT_COLUMNS), cap)
+def extract_cable_elements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct extract of the thirteen element columns."""
+    return inv.distinct_extract(read_table(spark, data_dir, "cable_elements"), ELEMENT_COLUMNS)
 
 
 def load_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -272,26 +262,26 @@ UNION ALL SELECT 'cable_sections_target', count(*) FROM ({RELOAD_CABLE_SECTIONS_
 
 # Warehouse extracts and the occupancy report built from them -------------
 
-# Extract specs: name -> (source table, columns, row cap after de-duplication).
+# Extract specs: name -> (source table, columns).
 # The defaults cover the warehouse table present among the sources; further
 # warehouse tables (links, link identifiers, DSL reference, service
 # guarantees, occupation) are added with their own specs when available.
 DEFAULT_EXTRACTS = {
-    "cable_sections": ("cable_elements", SECTION_COLUMNS, EXTRACT_CAP),
-    "cable_elements": ("cable_elements", ELEMENT_COLUMNS, EXTRACT_CAP),
+    "cable_sections": ("cable_elements", SECTION_COLUMNS),
+    "cable_elements": ("cable_elements", ELEMENT_COLUMNS),
 }
 
 
 def link_extracts(spark: SparkSession, data_dir: str, specs: dict | None = None) -> DataFrame:
-    """Distinct extracts of warehouse tables, each capped after de-duplication.
+    """Distinct extracts of warehouse tables.
 
     Each extract is written as Parquet below the work folder; the result has
     one row per extract with its row count.
     """
     specs = specs or DEFAULT_EXTRACTS
     counts = {}
-    for name, (table, columns, cap) in specs.items():
-        rows = _capped(inv.distinct_extract(read_table(spark, data_dir, table), columns), cap)
+    for name, (table, columns) in specs.items():
+        rows = inv.distinct_extract(read_table(spark, data_dir, table), columns)
         path = table_dir(spark, "extracts", name, fs.fingerprint(spark, *sources(data_dir, table)))
         rows.write.mode("overwrite").parquet(path)
         counts[name] = spark.read.parquet(path)

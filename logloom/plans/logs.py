@@ -175,15 +175,11 @@ def scrub_telemetry_lines(
     marker: str = TELEMETRY_MARKER,
     aliases: Mapping[str, str] = DEFAULT_ALIASES,
 ) -> DataFrame:
-    """Drop telemetry lines, rename the brand token in the rest; one output file per source day.
-
-    A day too large for one task is split over several files (see
-    :func:`logloom.sinks.files.write_file_per_value`).
-    """
+    """Drop telemetry lines, rename the brand token in the rest; one output folder per source day."""
     lines = read_table(spark, data_dir, "log_lines").select("line_id", "file_name", "line")
     kept = prepare.scrub_lines(lines, marker, aliases).withColumn("day", date_from_file_name(F.col("file_name")))
     path = table_dir(spark, "scrubbed_lines")
-    files.write_file_per_value(kept, path, "day")
+    files.write_partitioned(kept, path, ["day"], spread=["line_id"])
     return spark.read.parquet(path).select("line_id", "file_name", "line")
 
 

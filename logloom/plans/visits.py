@@ -6,6 +6,8 @@ reports then read only the partitions they need.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -183,14 +185,21 @@ def load_visit_partition(
 ) -> DataFrame:
     """Append one export file into the named site partition of a partitioned visit table.
 
-    The table is a copy of the loaded visit table; the appended rows take the
-    partition value whatever their own site.  Returns that partition afterwards.
+    The table begins as a copy of the loaded visit table and then only grows;
+    a file that was already loaded into the partition is skipped.  The
+    appended rows take the partition value whatever their own site.  Returns
+    that partition afterwards.
     """
-    path = table_dir(spark, "visits_by_site")
+    folder = table_dir(spark, "visits_by_site", fs.fingerprint(spark, *sources(data_dir, "visit_rows")))
+    path = f"{folder}/table"
     visits = load_visit_table(spark, data_dir)
-    files.write_partitioned(visits, path, ["domain"])
-    one_file = visits.where(F.col("file_name") == F.lit(file_name)).drop("domain")
-    files.append_partition(one_file, path, "domain", partition)
+    if not fs.exists(spark, f"{path}/_SUCCESS"):
+        files.write_partitioned(visits, path, ["domain"])
+    loaded = f"{folder}/loaded/{hashlib.sha1(f'{partition}|{file_name}'.encode()).hexdigest()}"
+    if not fs.exists(spark, loaded):
+        one_file = visits.where(F.col("file_name") == F.lit(file_name)).drop("domain")
+        files.append_partition(one_file, path, "domain", partition)
+        fs.write_marker(spark, loaded, file_name)
     return _read_visits(spark, path).where(F.col("domain") == F.lit(partition))
 
 

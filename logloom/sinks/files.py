@@ -115,35 +115,3 @@ def append_partition(df: DataFrame, path: str, column: str, value: str, fmt: str
     from pyspark.sql import functions as F
 
     df.withColumn(column, F.lit(value)).write.mode("append").format(fmt).partitionBy(column).save(path)
-
-
-def write_file_per_value(
-    df: DataFrame, path: str, column: str, rows_per_file: int = 5_000_000, fmt: str = "parquet", mode: str = "overwrite"
-) -> None:
-    """Write one file per value of ``column`` (one folder per value).
-
-    A value with more than ``rows_per_file`` rows is dealt over several
-    tasks (and files) instead of one, so a value holding a large share of
-    the rows does not stall a single task.  Only those large values are
-    collected, with their split counts: there are at most
-    rows / ``rows_per_file`` of them.
-    """
-    from pyspark.sql import functions as F
-
-    c = F.col(column)
-    big = (
-        df.groupBy(column)
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .where(F.col("_n") > rows_per_file)
-        .select(column, F.ceil(F.col("_n") / F.lit(rows_per_file)).alias("_k"))
-        .collect()
-    )
-    salt = F.lit(0).cast("long")
-    for value, k in big:
-        hit = c.isNull() if value is None else (c == F.lit(value))
-        salt = F.when(hit, F.pmod(F.monotonically_increasing_id(), F.lit(int(k)))).otherwise(salt)
-    # A fixed partition count keeps the split parts apart (adaptive execution
-    # would merge small ones back into one task).
-    parts = max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), sum(int(k) for _, k in big) + 1)
-    laid = df.withColumn("_salt", salt).repartition(parts, column, "_salt").drop("_salt")
-    laid.write.mode(mode).format(fmt).partitionBy(column).save(path)

@@ -85,7 +85,7 @@ def _stage(rows: DataFrame, name: str) -> tuple[str, int]:
     spark = rows.sparkSession
     stage = scratch_dir(spark, name)
     rows.write.mode("overwrite").parquet(stage)
-    size = sum(n for _, n, _ in fs.list_files(spark, stage))
+    size = fs.total_bytes(spark, stage)
     return stage, size
 
 

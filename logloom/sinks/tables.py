@@ -92,7 +92,7 @@ def compact_table(spark: SparkSession, name: str, target_file_bytes: int = 256 <
     most one file per bucket.
     """
     t = spark.table(name)
-    size = sum(n for _, n, _ in fs.list_files(spark, location(spark, name)))
+    size = fs.total_bytes(spark, location(spark, name))
     tasks = max(1, math.ceil(size / target_file_bytes))
     _staged_overwrite(spark, name, t, tasks)
 

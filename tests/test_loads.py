@@ -110,3 +110,17 @@ def test_dense_ids_over_many_identical_rows(spark):
     got = out.orderBy("row_id").collect()
     assert [r["row_id"] for r in got] == list(range(1, 3002))
     assert (got[0]["k"], got[-1]["k"]) == ("a", "same")
+
+
+def test_files_loaded_into_a_partition_add_up(spark, odd):
+    from pyspark.sql import functions as F
+
+    from logloom.plans import visits
+
+    names = [r[0] for r in visits.load_visit_table(spark, odd).groupBy("file_name").count().orderBy(F.desc("count")).limit(2).collect()]
+    partition = "www.loads.example"
+    sizes = [visits.load_visit_partition(spark, odd, name, partition).count() for name in names]
+    wanted = [visits.load_visit_table(spark, odd).where(F.col("file_name") == name).count() for name in names]
+    assert sizes == [wanted[0], sum(wanted)] and all(wanted)
+    # A file that was loaded before is skipped.
+    assert visits.load_visit_partition(spark, odd, names[0], partition).count() == sum(wanted)

@@ -82,20 +82,30 @@ def test_declared_table_load_and_drop(spark):
     assert not spark.catalog.tableExists("people_test")
 
 
-def test_one_file_per_value_splits_only_large_values(spark):
-    from pyspark.sql import functions as F
+def test_log_files_plain_and_gzip_parse_with_their_file_day(spark):
+    from logloom.operators.parse import parse_access_logs, split_malformed
 
+    root = tempfile.mkdtemp(prefix="run-")
+    line = '10.0.0.1 www.a.example - [05/Mar/2016:10:00:00 +0100] "GET /x HTTP/1.1" 200 5 "-" "-"\n'
+    _write(f"{root}/shop-05-03-2016.log", line + "cut short\n")
+    _write(f"{root}/shop-06-03-2016.log.gz", line, gz=True)
+    lines = read_daily_logs(spark, root)
+    assert {str(r["log_date"]) for r in lines.collect()} == {"2016-03-05", "2016-03-06"}
+    assert [r["client_ip"] for r in parse_access_logs(lines).collect()] == ["10.0.0.1"] * 2
+    good, rejected = split_malformed(lines)
+    assert good.count() == 2 and [r["line"] for r in rejected.collect()] == ["cut short"]
+
+
+def test_fingerprint_follows_content_and_lists_no_files(spark):
     from logloom import fs
 
     root = tempfile.mkdtemp(prefix="run-")
-    df = spark.range(1000).withColumn("day", F.when(F.col("id") < 900, "hot").otherwise(F.concat(F.lit("d"), (F.col("id") % 5).cast("string"))))
-    files.write_file_per_value(df.repartition(8), f"{root}/out", "day", rows_per_file=300)
-    per_day = {}
-    for f, _, _ in fs.list_files(spark, f"{root}/out", ".parquet"):
-        day = f.split("day=")[1].split("/")[0]
-        per_day[day] = per_day.get(day, 0) + 1
-    assert 2 <= per_day["hot"] <= 3 and all(per_day[f"d{i}"] == 1 for i in range(5))
-    assert spark.read.parquet(f"{root}/out").count() == 1000
+    spark.range(5).write.parquet(f"{root}/t")
+    before = fs.fingerprint(spark, f"{root}/t")
+    assert before == fs.fingerprint(spark, f"{root}/t") and fs.total_bytes(spark, f"{root}/t") > 0
+    spark.range(5).write.mode("append").parquet(f"{root}/t")
+    assert before != fs.fingerprint(spark, f"{root}/t")
+    assert fs.total_bytes(spark, f"{root}/none") == 0
 
 
 def test_sql_file_with_chained_views_and_quoted_semicolons(spark):
