@@ -10,9 +10,9 @@ from __future__ import annotations
 
 import base64
 import os
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +32,7 @@ _MAYBE_SPACE = np.isin(np.arange(256), [*range(0x09, 0x0E), *range(0x1C, 0x21),
 
 
 #: Bytes of text encoded in one go; a longer single text is still taken whole.
-ENCODED_BYTES = 1 << 22
+ENCODED_BYTES = 1 << 21
 
 
 def byte_characters() -> list[str]:
@@ -124,22 +124,23 @@ class PieceEncoder:
     the library's model merges these.
     """
 
-    #: Pieces remembered at most, about 80 MB; then it starts anew.
-    REMEMBERED = 300_000
+    #: Pieces remembered at most, about 30 MB; then it starts anew.
+    REMEMBERED = 150_000
 
     def __init__(self, path: str):
         self._merge = load_tokenizer(path).model.tokenize
         self._split = regex.compile(SPLIT_PATTERN).findall
         self._spelling = str.maketrans(dict(enumerate(byte_characters())))
-        self._known: dict[str, tuple[int, ...]] = {}
+        self._known: dict[str, bytes] = {}
 
-    def _encode(self, piece: str) -> tuple[int, ...]:
+    def _encode(self, piece: str) -> bytes:
         whole = piece.removeprefix(" ").isalpha()
         parts = [piece] if whole else self._split(piece)
         spelled = (part.encode().decode("latin-1").translate(self._spelling) for part in parts)
-        return tuple([token.id for part in spelled for token in self._merge(part)])
+        return array("I", [token.id for part in spelled for token in self._merge(part)]).tobytes()
 
-    def __call__(self, pieces: list[str]) -> list[tuple[int, ...]]:
+    def __call__(self, pieces: list[str]) -> list[bytes]:
+        """For each piece its ids as unsigned 32-bit integers in a row."""
         if len(self._known) > self.REMEMBERED:
             self._known.clear()
         known, out = self._known, []
@@ -171,8 +172,8 @@ def encode_texts(texts: pa.Array, path: str) -> Iterator[np.ndarray]:
         pieces = pa.Array.from_buffers(pa.large_string(), len(starts), [None, pa.py_buffer(ends), pa.py_buffer(data)])
         pieces = pieces.dictionary_encode()
         encoded = encode(pieces.dictionary.to_pylist())
-        begins = np.r_[0, np.cumsum(np.fromiter(map(len, encoded), np.int64, len(encoded)))]
-        flat = np.fromiter(chain.from_iterable(encoded), np.uint32, begins[-1])
+        begins = np.r_[0, np.cumsum(np.fromiter(map(len, encoded), np.int64, len(encoded)) // 4)]
+        flat = np.frombuffer(b"".join(encoded), np.uint32)
         ids, piece_begins = _gathered(flat, begins, pieces.indices.to_numpy())
         bounds = piece_begins[np.searchsorted(starts, offsets)]
         yield from (ids[begin:end] for begin, end in zip(bounds[:-1], bounds[1:], strict=True))
