@@ -21,12 +21,20 @@ from pyspark.sql import functions as F
 from logloom.llm import byte_bpe, decontaminate, language_id, ngram_join, secret_scan
 from logloom.session import scratch_dir, source_path
 
+#: Rows that Spark hands to Python at once. Texts are long, and several copies of a batch are held.
+BATCH_ROWS = 1000
 #: Texts that the language model is less sure of are rejected.
 LEAST_SCORE = 0.5
 
 
+def _hand_over_few(spark: SparkSession) -> None:
+    """Keep the batches of whole texts small in this session."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts without letters and those in no language that the labelled documents have."""
+    _hand_over_few(spark)
     model = language_id.train(docs)
     found = language_id.predict(F.col("text"), model)
     known = docs.withColumn("_found", found).where((F.col("_found.lang") != language_id.UNDETERMINED) & (F.col("_found.score") >= LEAST_SCORE))
@@ -35,12 +43,14 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest doc_id of each group of near-duplicates."""
+    _hand_over_few(spark)
     copies = ngram_join.near_duplicate_classes(docs).where("doc_id <> component_id").select("doc_id")
     return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold ten words in a row, or all there are, of a benchmark item."""
+    _hand_over_few(spark)
     items = spark.read.parquet(source_path(sf_dir, "benchmark"))
     leaks = decontaminate.find_benchmark_passages(docs, items).where("n_hit > 0").select("doc_id")
     return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
@@ -48,12 +58,14 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put a mark in place of each secret; no document is dropped."""
+    _hand_over_few(spark)
     clean = docs.withColumn("text", secret_scan.redact(F.col("text"), secret_scan.default_ranks()))
     return clean.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The token ids of each text, and whether they decode to the same text."""
+    _hand_over_few(spark)
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
     encoded = docs.withColumn("ids", byte_bpe.encode(F.col("text"), path))
     same = byte_bpe.decode(F.col("ids"), path) == F.coalesce("text", F.lit("")).cast("binary")
