@@ -8,6 +8,7 @@ progress markers and removal of staging folders a job created itself.
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -30,11 +31,6 @@ def delete(spark: SparkSession, path: str) -> None:
         fs.delete(p, True)
 
 
-def rename(spark: SparkSession, src: str, dst: str) -> bool:
-    fs, p = _fs_path(spark, src)
-    return bool(fs.rename(p, spark._jvm.org.apache.hadoop.fs.Path(dst)))
-
-
 def list_files(spark: SparkSession, path: str, suffix: str = "") -> list[tuple[str, int, int]]:
     """(path, length, modification time) of every data file below ``path``.
 
@@ -83,11 +79,16 @@ def fingerprint(spark: SparkSession, *paths: str) -> str:
 
 
 def write_marker(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file (progress records, markers)."""
-    fs, p = _fs_path(spark, path)
-    out = fs.create(p, True)
+    """Write a small text file (progress records, markers), replacing an earlier one in a single step."""
+    fs, written = _fs_path(spark, f"{path}.{uuid.uuid4().hex[:8]}")
+    out = fs.create(written, True)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
+    rename = spark._jvm.org.apache.hadoop.fs.Options.Rename
+    how = spark.sparkContext._gateway.new_array(rename, 1)
+    how[0] = rename.OVERWRITE
+    context = spark._jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), spark._jsc.hadoopConfiguration())
+    context.rename(written, fs.makeQualified(spark._jvm.org.apache.hadoop.fs.Path(path)), how)
 
 
 def read_marker(spark: SparkSession, path: str) -> str | None:

@@ -6,7 +6,7 @@ one row per ``op_id`` (the copies are identical).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logloom.functions.profiler import gigabytes, lock_share, lock_wait_ms, net_ms
@@ -87,6 +87,37 @@ def scan_efficiency(profile: DataFrame) -> DataFrame:
     return operations(profile.where(F.col("op") == "query")).select("query", "nreturned", "nscanned")
 
 
+def filter_fields(query: Column) -> Column:
+    """Names directly inside a query document's ``filter`` object, in text order and joined by commas.
+
+    Empty for an empty filter; NULL when the text is not a JSON object or has no such object.
+    """
+    parsed = F.from_json(query, "filter MAP<STRING, STRING>", {"allowSingleQuotes": "false"})
+    names = F.array_sort(F.array_distinct(F.map_keys(parsed["filter"])))
+    # A list of documents would be read as its first one.
+    return F.when(query.rlike(r"^\s*\{"), F.array_join(names, ","))
+
+
+def index_candidates(profile: DataFrame) -> DataFrame:
+    """Collections and filter fields whose queries examine more documents than they return.
+
+    One row per collection and set of filter fields, the greatest excess first.
+    Query texts can be long, so only their fields' names are shuffled.
+    """
+    queries = profile.where(F.col("op") == "query").select(
+        "op_id", "ns", filter_fields(F.col("query")).alias("fields"), "nreturned", "nscanned", "millis"
+    )
+    total = {"returned": "nreturned", "scanned": "nscanned", "total_ms": "millis"}
+    return (
+        operations(queries)
+        .groupBy("ns", "fields")
+        .agg(F.count(F.lit(1)).alias("queries"), *[F.sum(F.coalesce(c, F.lit(0))).alias(n) for n, c in total.items()])
+        .withColumn("scan_ratio", F.try_divide(F.col("scanned").cast("double"), F.col("returned")))
+        .select("ns", "fields", "queries", "returned", "scanned", "total_ms", "scan_ratio")
+        .orderBy(F.desc(F.col("scanned") - F.col("returned")))
+    )
+
+
 def operations_per_day(profile: DataFrame, fmt: str = "dd/MM/yyyy") -> DataFrame:
     """Distinct operations per UTC calendar day, labelled ``dd/MM/yyyy``."""
     day = F.date_format(utc_wall_clock(F.col("ts")), fmt)

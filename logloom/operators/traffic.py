@@ -193,3 +193,47 @@ def word_counts(lines: DataFrame, line_col: str = "line", by: list[str] | None =
         .groupBy(*keys, "word")
         .agg(F.count(F.lit(1)).alias("count"))
     )
+
+
+def visit_sessions(hits: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Visits of each client to each site: hits at most ``gap_minutes`` apart, in order of time.
+
+    Needs ``client_ip``, ``domain``, ``log_ts``, ``line_id`` (orders hits of one
+    instant), ``request`` and ``bytes_sent``; hits without a client are left out.
+
+    Hits within one stretch of the clock as long as the gap always belong
+    together, so they are combined first, before any shuffle.  Only those
+    stretches are then put in order, at most 48 a day for each client and
+    site however many hits it makes.
+    """
+    gap = gap_minutes * 60
+    seen = F.struct("log_ts", "line_id")
+    stretches = (
+        hits.where(F.col("client_ip").isNotNull())
+        .groupBy("client_ip", "domain", F.floor(F.unix_seconds("log_ts") / gap).alias("_stretch"))
+        .agg(
+            F.min("log_ts").alias("started"),
+            F.max("log_ts").alias("ended"),
+            F.count(F.lit(1)).alias("hits"),
+            F.sum("bytes_sent").alias("bytes_sent"),
+            F.min_by("request", seen).alias("entry_request"),
+            F.max_by("request", seen).alias("exit_request"),
+        )
+    )
+    order = Window.partitionBy("client_ip", "domain").orderBy("_stretch")
+    pause = F.unix_micros("started") - F.unix_micros(F.lag("ended").over(order))
+    starts = F.coalesce(pause > gap * 1_000_000, F.lit(True)).cast("int")
+    return (
+        stretches.withColumn("_starts", starts)
+        .withColumn("_visit", F.sum("_starts").over(order))
+        .groupBy("client_ip", "domain", "_visit")
+        .agg(
+            F.min_by("entry_request", "started").alias("entry_request"),
+            F.max_by("exit_request", "started").alias("exit_request"),
+            F.min("started").alias("started"),
+            F.max("ended").alias("ended"),
+            F.sum("hits").alias("hits"),
+            F.sum("bytes_sent").alias("bytes_sent"),
+        )
+        .select("client_ip", "domain", "started", "ended", "hits", "bytes_sent", "entry_request", "exit_request")
+    )

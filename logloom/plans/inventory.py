@@ -18,7 +18,7 @@ from logloom import fs
 from logloom.functions.text import strip_blanks
 from logloom.operators import inventory as inv
 from logloom.schemas import ELEMENT_COLUMNS, OCCUPANCY_COLUMNS, OCCUPANCY_KEY, OCCUPANCY_VERSION, SECTION_COLUMNS, SECTION_KEY
-from logloom.session import scratch_dir, table_dir
+from logloom.session import scratch_dir, source_path, table_dir
 from logloom.sinks import keyed
 from logloom.sources.tables import read_table
 from logloom.plans.common import sources
@@ -102,7 +102,7 @@ def reload_occupancy_into(spark: SparkSession, report: DataFrame, path: str, max
     _quarantine(rejected, "section_occupancy")
     good = staged.where(F.col("_outcome") == "good").drop("_outcome")
     size = fs.total_bytes(spark, stage)
-    target_rows = keyed.reload(latest_occupancy(good), path, PARTITION_KEY, CLUSTERING, version=OCCUPANCY_VERSION, staged_bytes=size)
+    target_rows = keyed.reload(latest_occupancy(good), path, PARTITION_KEY, CLUSTERING, version=OCCUPANCY_VERSION, size_bytes=size)
     write_load_report(spark, path, counted.get["source"], counted.get["rejected"], target_rows)
     fs.delete(spark, stage)
 
@@ -127,9 +127,9 @@ def read_occupancy_target(spark: SparkSession, data_dir: str, fmt: str = "parque
     from logloom.sources.store import read_store
 
     path = occupancy_target_path(spark, data_dir)
-    if not fs.exists(spark, f"{path}/_SUCCESS"):
+    if keyed.rows_path(spark, path) is None:
         reload_section_occupancy(spark, data_dir)
-    return read_store(spark, fmt, path, **options).select(*OCCUPANCY_COLUMNS)
+    return read_store(spark, fmt, keyed.rows_path(spark, path), **options).select(*OCCUPANCY_COLUMNS)
 
 
 def upsert_section_occupancy(spark: SparkSession, data_dir: str, split: str = UPSERT_SPLIT) -> DataFrame:
@@ -203,7 +203,8 @@ def reload_cable_sections(spark: SparkSession, data_dir: str) -> DataFrame:
     quarantined = Observation("cable-sections-rejected")
     _quarantine(rejected.observe(quarantined, F.count(F.lit(1)).alias("rows")), "cable_sections")
     path = table_dir(spark, "cable_sections_target")
-    target_rows = keyed.reload(sections, path, SECTION_KEY[0], SECTION_KEY[1:])
+    size = fs.total_bytes(spark, source_path(data_dir, "cable_elements"))
+    target_rows = keyed.reload(sections, path, SECTION_KEY[0], SECTION_KEY[1:], size_bytes=size)
     # The source is counted from Parquet metadata.
     write_load_report(spark, path, elements.count(), quarantined.get["rows"], target_rows)
     return keyed.read(spark, path, SECTION_COLUMNS)

@@ -152,6 +152,16 @@ def unique_visitors_by_month_name(
     return traffic.unique_visitors(labelled, domain=domain, order="quietest" if ascending else "busiest")
 
 
+def visit_sessions(spark: SparkSession, data_dir: str, gap_minutes: int = 30) -> DataFrame:
+    """Visits of each client to each site, with their first and last request.
+
+    A line that was stored twice is one hit.  Late lines count at their own
+    time, whatever file they came in.
+    """
+    lines = read_table(spark, data_dir, "log_lines").groupBy("file_name", "line_no", "line").agg(F.min("line_id").alias("line_id"))
+    return traffic.visit_sessions(parse.parse_access_logs(lines), gap_minutes)
+
+
 def date_lines_from_file_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Date each line by the day in its file name; lines are stored partitioned by that day."""
     dated = with_file_date(read_table(spark, data_dir, "log_lines"))
@@ -312,3 +322,19 @@ UNIQUE_VISITORS_BY_MONTH_NAME_SQL = f"""{_PARSED}
 SELECT strftime(log_ts AT TIME ZONE 'UTC', '%B %Y') AS period, count(DISTINCT client_ip) AS total
 FROM parsed WHERE domain = 'www.snapwise.example'
 GROUP BY period ORDER BY total, period"""
+
+VISIT_SESSIONS_SQL = f"""
+WITH hits AS (
+  SELECT p.* FROM ({PARSE_ACCESS_LINES_SQL}) p
+  WHERE client_ip IS NOT NULL
+    AND line_id IN (SELECT min(line_id) FROM log_lines GROUP BY file_name, line_no, line)),
+marked AS (
+  SELECT *, CASE WHEN log_ts - lag(log_ts) OVER w <= INTERVAL 30 MINUTE THEN 0 ELSE 1 END AS starts
+  FROM hits WINDOW w AS (PARTITION BY client_ip, domain ORDER BY log_ts, line_id)),
+numbered AS (
+  SELECT *, sum(starts) OVER (PARTITION BY client_ip, domain ORDER BY log_ts, line_id ROWS UNBOUNDED PRECEDING) AS visit
+  FROM marked)
+SELECT client_ip, domain, min(log_ts) AS started, max(log_ts) AS ended, count(*) AS hits,
+       CAST(sum(bytes_sent) AS BIGINT) AS bytes_sent,
+       first(request ORDER BY log_ts, line_id) AS entry_request, last(request ORDER BY log_ts, line_id) AS exit_request
+FROM numbered GROUP BY client_ip, domain, visit"""

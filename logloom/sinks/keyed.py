@@ -11,8 +11,8 @@ merge still rewrites only the buckets it touches.
 A hidden version column (``_version``) remembers the change time of each row
 so later loads can decide which row wins.
 
-* :func:`reload` replaces the whole target, but only after the new rows are
-  fully written to a stage.
+* :func:`reload` replaces the whole target.  A target has two slots; the new
+  rows are written to the free one, and a marker then names it as current.
 * :func:`upsert` merges a batch into the buckets it touches (dynamic
   partition overwrite).
 """
@@ -27,11 +27,11 @@ from pyspark.sql import functions as F
 
 from logloom import fs
 from logloom.operators.inventory import latest_per_key
-from logloom.session import scratch_dir
 
 VERSION = "_version"
 PRIORITY = "_priority"
 BUCKET = "key_bucket"
+SLOTS = ("rows_a", "rows_b")
 MIN_BUCKETS = 16
 TARGET_BUCKET_BYTES = 128 << 20
 
@@ -40,55 +40,57 @@ def _bucket_of(partition_key: str, buckets: int) -> Column:
     return F.pmod(F.xxhash64(F.col(partition_key)), F.lit(buckets)).cast("int")
 
 
-def _layout_marker(path: str) -> str:
-    return f"{path}/_layout"
+def _marker(path: str) -> str:
+    return f"{path}/_current"
+
+
+def _current(spark: SparkSession, path: str) -> tuple[str, int] | None:
+    """(slot, number of buckets) of the rows in force, None when nothing was loaded yet."""
+    text = fs.read_marker(spark, _marker(path))
+    if not text:
+        return None
+    slot, buckets = text.split()
+    return slot, int(buckets)
+
+
+def rows_path(spark: SparkSession, path: str) -> str | None:
+    """Folder of the rows in force, for readers of other kinds; None when nothing was loaded yet."""
+    found = _current(spark, path)
+    return f"{path}/{found[0]}" if found else None
 
 
 def bucket_count(spark: SparkSession, path: str) -> int | None:
     """Number of buckets of an existing target (None when there is none)."""
-    text = fs.read_marker(spark, _layout_marker(path))
-    return int(text.split("=")[1]) if text else None
+    found = _current(spark, path)
+    return found[1] if found else None
 
 
 def _write_layout(
-    df: DataFrame, path: str, partition_key: str, clustering: Sequence[str], buckets: int, mode: str, dynamic: bool = False
+    df: DataFrame, folder: str, partition_key: str, clustering: Sequence[str], buckets: int, dynamic: bool = False
 ) -> int:
     """Write rows in the keyed layout; returns the number of rows written."""
-    keys = [partition_key, *clustering]
-    # Range partitioning over (bucket, whole key) keeps each bucket's rows in
-    # few files, ordered by the key, and still spreads a hot partition-key
-    # value over several tasks; adaptive execution sizes the ranges.  The row
-    # count is observed above the exchange, so the range sampling job does
-    # not add to it.
+    # Rebalancing by bucket gives each bucket few files, and adaptive
+    # execution splits a large one over several tasks.  Unlike ranges it
+    # takes no sampling pass, so the rows are computed once.
     written = Observation("keyed-layout")
     laid = (
         df.withColumn(BUCKET, _bucket_of(partition_key, buckets))
-        .repartitionByRange(BUCKET, *keys)
-        .sortWithinPartitions(BUCKET, *keys)
+        .hint("rebalance", BUCKET)
+        .sortWithinPartitions(BUCKET, partition_key, *clustering)
         .observe(written, F.count(F.lit(1)).alias("rows"))
     )
-    w = laid.write.mode(mode).partitionBy(BUCKET)
-    if dynamic:
-        w = w.option("partitionOverwriteMode", "dynamic")
-    w.parquet(path)
+    overwrite = "dynamic" if dynamic else "static"
+    laid.write.mode("overwrite").option("partitionOverwriteMode", overwrite).partitionBy(BUCKET).parquet(folder)
     return int(written.get["rows"])
 
 
 def read(spark: SparkSession, path: str, columns: Sequence[str] | None = None) -> DataFrame:
     """Full scan of the target (without the hidden bucket and version columns)."""
-    df = spark.read.parquet(path)
+    df = spark.read.parquet(rows_path(spark, path))
     cols = list(columns) if columns else [c for c in df.columns if c not in (VERSION, BUCKET)]
     return df.select(*cols)
 
 
-def _stage(rows: DataFrame, name: str) -> tuple[str, int]:
-    spark = rows.sparkSession
-    stage = scratch_dir(spark, name)
-    rows.write.mode("overwrite").parquet(stage)
-    size = fs.total_bytes(spark, stage)
-    return stage, size
-
-
 def buckets_for(size_bytes: int) -> int:
     """Bucket count for a target of about ``size_bytes``: one per 128 MB, at least 16."""
     return max(MIN_BUCKETS, math.ceil(size_bytes / TARGET_BUCKET_BYTES))
@@ -100,29 +102,21 @@ def reload(
     partition_key: str,
     clustering: Sequence[str],
     version: str | None = None,
-    buckets: int | None = None,
-    staged_bytes: int | None = None,
+    size_bytes: int = 0,
 ) -> int:
     """Replace the target with ``df`` (already one row per key); returns its row count.
 
-    The rows are first written to a stage; only then is the target
-    overwritten from the stage, so a failure while computing the rows leaves
-    the old target readable.  When ``df`` is itself computed from a completed
-    stage, pass that stage's size as ``staged_bytes``: the rows then go to
-    the target directly, with the same guarantee and one write less.
-    ``buckets`` defaults to :func:`buckets_for` the staged size.
+    The rows go to the slot not in force, and readers are pointed at it once
+    it is complete, so a failure at any moment leaves the old rows readable.
+    ``size_bytes``, about the size of the rows, sets the number of buckets.
     """
     spark = df.sparkSession
     rows = df.withColumnRenamed(version, VERSION) if version else df.withColumn(VERSION, F.lit(None).cast("timestamp"))
-    stage = None
-    if staged_bytes is None:
-        stage, staged_bytes = _stage(rows, "keyed-reload")
-        rows = spark.read.parquet(stage)
-    n = buckets or buckets_for(staged_bytes)
-    target_rows = _write_layout(rows, path, partition_key, clustering, n, "overwrite")
-    fs.write_marker(spark, _layout_marker(path), f"buckets={n}")
-    if stage:
-        fs.delete(spark, stage)
+    found = _current(spark, path)
+    slot = SLOTS[1] if found and found[0] == SLOTS[0] else SLOTS[0]
+    n = buckets_for(size_bytes)
+    target_rows = _write_layout(rows, f"{path}/{slot}", partition_key, clustering, n)
+    fs.write_marker(spark, _marker(path), f"{slot} {n}")
     return target_rows
 
 
@@ -150,18 +144,18 @@ def upsert(
     if n is None:
         reload(latest_per_key(batch, key, [version]), path, partition_key, clustering, version)
         return
+    folder = rows_path(spark, path)
     incoming = batch.withColumnRenamed(version, VERSION).withColumn(PRIORITY, F.lit(1 if batch_wins else 0))
     touched = [r[0] for r in incoming.select(_bucket_of(partition_key, n)).distinct().collect()]
     if not touched:
         return
     current = (
-        spark.read.parquet(path)
+        spark.read.parquet(folder)
         .where(F.col(BUCKET).isin(touched))
         .drop(BUCKET)
         .withColumn(PRIORITY, F.lit(0))
         .select(*incoming.columns)
     )
     merged = latest_per_key(incoming.unionByName(current), key, [PRIORITY, VERSION]).drop(PRIORITY)
-    stage, _ = _stage(merged, "keyed-upsert")
-    _write_layout(spark.read.parquet(stage), path, partition_key, clustering, n, "overwrite", dynamic=True)
-    fs.delete(spark, stage)
+    # Spark writes the touched buckets aside and moves them in when all are complete.
+    _write_layout(merged, folder, partition_key, clustering, n, dynamic=True)

@@ -1,10 +1,10 @@
 """Catalog tables: declare, bucket, append, update and compact.
 
-File tables cannot be updated in place, so updates and compactions rewrite
-the table through a staging table: the new rows are written first, the
-target is overwritten from the stage, and the stage is dropped.  If the stage
-cannot be written the target is untouched; if the overwrite fails the stage
-is kept so no row is lost.
+File tables cannot be updated in place, so updates and compactions write a
+complete new version beside the table's folder and then point the table at
+it.  If the new version cannot be written, the table still holds its old rows.
+The version before the current one stays until the next rewrite takes its
+folder, so a rewritten table needs twice its size.
 """
 
 from __future__ import annotations
@@ -17,7 +17,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logloom import fs
-from logloom.session import table_dir
+
+#: Ending of the folder that holds every other version of a rewritten table.
+OTHER_VERSION = "__other"
 
 
 def location(spark: SparkSession, name: str) -> str:
@@ -51,22 +53,20 @@ def append_rows(df: DataFrame, name: str) -> None:
     df.select(*df.sparkSession.table(name).columns).write.insertInto(name)
 
 
-def _staged_overwrite(spark: SparkSession, name: str, new_rows: DataFrame, tasks: int | None) -> None:
+def _rewrite(spark: SparkSession, name: str, new_rows: DataFrame, tasks: int | None) -> None:
     spec = bucket_spec(spark, name)
     fmt = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Provider'").collect()[0][1]
-    stage = f"{name}__stage_{uuid.uuid4().hex[:8]}"
-    stage_path = table_dir(spark, "_staging", stage)
-    w = new_rows
-    if tasks is not None:
-        w = w.repartition(tasks)
-    writer = w.write.mode("overwrite").format(fmt).option("path", stage_path)
+    old = location(spark, name).rstrip("/")
+    new = old.removesuffix(OTHER_VERSION) if old.endswith(OTHER_VERSION) else old + OTHER_VERSION
+    rows = new_rows if tasks is None else new_rows.repartition(tasks)
+    writer = rows.write.mode("overwrite").format(fmt).option("path", new)
     if spec:
         writer = writer.bucketBy(spec[0], *spec[1])
-    writer.saveAsTable(stage)
-    # The stage is complete; now replace the target's rows from it.
-    spark.table(stage).write.insertInto(name, overwrite=True)
-    spark.sql(f"DROP TABLE {stage}")
-    fs.delete(spark, stage_path)
+    written = f"{name}__{uuid.uuid4().hex[:8]}"
+    writer.saveAsTable(written)
+    # Dropping an external table keeps its files, which now become the table's own.
+    spark.sql(f"DROP TABLE {written}")
+    spark.sql(f"ALTER TABLE {name} SET LOCATION '{new}'")
     spark.catalog.refreshTable(name)
 
 
@@ -80,7 +80,7 @@ def update_where(spark: SparkSession, name: str, condition: Column, assignments:
         F.when(condition, assignments[c]).otherwise(F.col(c)).alias(c) if c in assignments else F.col(c)
         for c in t.columns
     ]
-    _staged_overwrite(spark, name, t.select(*cols), None)
+    _rewrite(spark, name, t.select(*cols), None)
 
 
 def compact_table(spark: SparkSession, name: str, target_file_bytes: int = 256 << 20) -> None:
@@ -94,7 +94,7 @@ def compact_table(spark: SparkSession, name: str, target_file_bytes: int = 256 <
     t = spark.table(name)
     size = fs.total_bytes(spark, location(spark, name))
     tasks = max(1, math.ceil(size / target_file_bytes))
-    _staged_overwrite(spark, name, t, tasks)
+    _rewrite(spark, name, t, tasks)
 
 
 def refresh_table(spark: SparkSession, name: str, partitioned: bool = False) -> None:

@@ -93,9 +93,9 @@ def test_update_and_compact_bucketed_table(spark):
     tables.save_bucketed(df.limit(10), name, path, 2, ["domain"])
     for i in range(1, 6):
         tables.append_rows(df.where(F.col("client_ip").isin([f"ip{j}" for j in range(i * 10, i * 10 + 10)])), name)
-    before = len(fs.list_files(spark, path))
+    before = len(fs.list_files(spark, tables.location(spark, name)))
     tables.compact_table(spark, name)
-    after = len(fs.list_files(spark, path))
+    after = len(fs.list_files(spark, tables.location(spark, name)))
     assert after < before and after <= 2
     assert sorted(spark.table(name).collect()) == sorted(df.collect())
     tables.update_where(spark, name, F.col("domain") == "x", {"domain": F.lit("w")})
@@ -124,3 +124,43 @@ def test_files_loaded_into_a_partition_add_up(spark, odd):
     assert sizes == [wanted[0], sum(wanted)] and all(wanted)
     # A file that was loaded before is skipped.
     assert visits.load_visit_partition(spark, odd, names[0], partition).count() == sum(wanted)
+
+
+def _failing(df, column):
+    """The same rows, except that computing the last one stops the job."""
+    return df.withColumn(column, F.when(F.col(column) == "bad", F.raise_error(F.lit("made up for the test"))).otherwise(F.col(column)))
+
+
+@pytest.mark.parametrize("adaptive", ["true", "false"])
+def test_a_failed_load_leaves_the_old_rows(spark, adaptive):
+    before = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    try:
+        path = os.path.join(_tmp(), "target")
+        keyed.reload(_rows(spark, [("p", "1", "old", 1)]), path, "part", ["clus"], "ts")
+        bad = _failing(_rows(spark, [("p", "1", "new", 2), ("q", "2", "bad", 2)]), "val")
+        for load in (keyed.reload, keyed.upsert):
+            with pytest.raises(Exception, match="made up"):
+                load(bad, path, "part", ["clus"], "ts")
+            assert [r["val"] for r in keyed.read(spark, path).collect()] == ["old"]
+        keyed.reload(_rows(spark, [("p", "1", "new", 2)]), path, "part", ["clus"], "ts")
+        assert [r["val"] for r in keyed.read(spark, path).collect()] == ["new"]
+
+        name = f"t_failing_{adaptive}"
+        df = spark.createDataFrame([("a", "x"), ("bad", "y")], "client_ip string, domain string")
+        tables.save_bucketed(df, name, os.path.join(_tmp(), name), 2, ["domain"])
+        with pytest.raises(Exception, match="made up"):
+            stop = F.when(F.col("client_ip") == "bad", F.raise_error(F.lit("made up for the test")).cast("string"))
+            tables.update_where(spark, name, F.lit(True), {"client_ip": stop})
+        assert sorted(map(tuple, spark.table(name).collect())) == [("a", "x"), ("bad", "y")]
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", before)
+
+
+def test_database_errors_are_raised(spark):
+    from logloom.sinks import jdbc
+
+    url = jdbc.private_database_url(spark)
+    assert not jdbc.table_exists(spark, url, "never_made")
+    with pytest.raises(Exception, match="missing_database"):
+        jdbc.table_exists(spark, "jdbc:derby:memory:missing_database", "light_log_copy")

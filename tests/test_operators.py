@@ -157,3 +157,30 @@ def test_one_pass_grammar_equals_group_by_group(spark):
     )
     slow = {r["line_id"]: tuple(r)[1:] for r in slow_df.collect()}
     assert fast == slow
+
+
+def test_fields_of_a_query_filter(spark):
+    from logloom.operators.profiler import filter_fields
+
+    texts = {
+        '{"find": "c", "filter": {"b": {"$gt": 1}, "a": [1, 2]}, "limit": 3}': "a,b",
+        '{"filter": {}}': "",
+        '{"filter": "{\\"a\\": 1}"}': None,
+        '{"filter": [{"a": 1}]}': None,
+        '[{"filter": {"a": 1}}]': None,
+        '{"sort": {"a": 1}}': None,
+        "not json": None,
+    }
+    rows = spark.createDataFrame([(t,) for t in texts], "query string")
+    assert {r[0]: r[1] for r in rows.select("query", filter_fields(F.col("query"))).collect()} == texts
+
+
+def test_a_pause_of_exactly_the_gap_keeps_a_visit_together(spark):
+    from logloom.operators.traffic import visit_sessions
+
+    hits = spark.sql("""
+        SELECT '1.1.1.1' AS client_ip, 'site' AS domain, id AS line_id, CAST(NULL AS BIGINT) AS bytes_sent,
+               timestamp_seconds(t) AS log_ts, concat('r', id) AS request
+        FROM VALUES (1, 1700), (2, 1700), (3, 3500), (4, 5301), (5, 100) AS v(id, t)""")
+    got = visit_sessions(hits).orderBy("started").collect()
+    assert [(r["hits"], r["bytes_sent"], r["entry_request"], r["exit_request"]) for r in got] == [(4, None, "r5", "r3"), (1, None, "r4", "r4")]
