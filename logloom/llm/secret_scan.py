@@ -35,6 +35,8 @@ RANDOM_LENGTH = 16
 _CANDIDATE = re.compile(rf"[A-Za-z0-9+/_-]{{{RANDOM_LENGTH},}}={{0,2}}")
 #: Fewer characters a token than this are taken as random.
 RANDOM_RATIO = 2.3
+#: The same for strings without a digit, as long words come closer to random strings than anything with digits does.
+LETTERS_RATIO = 2.0
 #: Digests (hex of 32, 40, 56, 64, 96 or 128 digits), UUIDs, and numbers with their separators.
 _HARMLESS = re.compile(
     r"(?i:[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{56}|[0-9a-f]{64}|[0-9a-f]{96}|[0-9a-f]{128}"
@@ -59,11 +61,18 @@ def _fixed_spans(text: str) -> Iterator[Span]:
     yield from ((*m.span(), "hex") for m in _HEX.finditer(text))
 
 
+def _is_random(string: str, path: str, ratio: float) -> bool:
+    if _HARMLESS.fullmatch(string):
+        return False
+    if any(c.isdigit() for c in string):
+        return characters_per_token(string, path) < ratio
+    # Vocabularies have few words in capitals: names like MAX_LINE_WIDTH are judged by their small letters.
+    return characters_per_token(string.lower() if string.isupper() and not string.isalpha() else string, path) < min(ratio, LETTERS_RATIO)
+
+
 def _random_spans(text: str, path: str, ratio: float) -> Iterator[Span]:
     for m in _CANDIDATE.finditer(text):
-        string = m[0]
-        # Words, however long, have no digits; random strings of this length nearly always do.
-        if any(c.isdigit() for c in string) and not _HARMLESS.fullmatch(string) and characters_per_token(string, path) < ratio:
+        if _is_random(m[0], path, ratio):
             yield (*m.span(), "random")
 
 

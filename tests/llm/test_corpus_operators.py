@@ -7,6 +7,7 @@ import hashlib
 import os
 import random
 import re
+import string
 import tempfile
 
 import numpy as np
@@ -162,6 +163,15 @@ def test_secret_spans():
     assert key not in secret_scan._without(text, spans, "[secret]") and secret_scan.find_spans("", ranks) == []
 
 
+def test_random_strings_without_digits_are_secrets():
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    # Random letters made up for the test, in place of real keys.
+    keys = ["".join(random.Random(i).choices(string.ascii_letters, k=20)) for i in range(500)]
+    assert sum(secret_scan.find_spans(f"use {key} here", ranks) == [(4, 24, "random")] for key in keys) >= 495
+    words = "internationalization Donaudampfschifffahrtsgesellschaft getElementsByClassName one-word-after-another VIRTUAL_WIDTH_CHARS ----------------"
+    assert secret_scan.find_spans(words, ranks) == []
+
+
 def test_fingerprints_follow_edits_and_order(spark):
     from pyspark.sql import functions as F
 
