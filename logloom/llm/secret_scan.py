@@ -12,6 +12,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import groupby
 
 import pyarrow as pa
 import tiktoken
@@ -37,11 +38,13 @@ _CANDIDATE = re.compile(rf"[A-Za-z0-9+/_-]{{{RANDOM_LENGTH},}}={{0,2}}")
 RANDOM_RATIO = 2.3
 #: The same for strings without a digit, as long words come closer to random strings than anything with digits does.
 LETTERS_RATIO = 2.0
+_UUID = r"(?i:[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12})"
 #: Digests (hex of 32, 40, 56, 64, 96 or 128 digits), UUIDs, and numbers with their separators.
 _HARMLESS = re.compile(
-    r"(?i:[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{56}|[0-9a-f]{64}|[0-9a-f]{96}|[0-9a-f]{128}"
-    r"|[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12})|[0-9+/_=-]+"
+    rf"(?i:[0-9a-f]{{32}}|[0-9a-f]{{40}}|[0-9a-f]{{56}}|[0-9a-f]{{64}}|[0-9a-f]{{96}}|[0-9a-f]{{128}})|{_UUID}|[0-9+/_=-]+"
 )
+#: What separators part in a candidate. A UUID is one part. Further separators, after the first or at the end, may belong to a key.
+_PART = re.compile(rf"{_UUID}(?![A-Za-z0-9])|(?:(?<=[+/_-])[+/_-]+)?[A-Za-z0-9]+(?:[+/_-]*=*$)?")
 
 
 @lru_cache(maxsize=2)
@@ -70,10 +73,29 @@ def _is_random(string: str, path: str, ratio: float) -> bool:
     return characters_per_token(string.lower() if string.isupper() and not string.isalpha() else string, path) < min(ratio, LETTERS_RATIO)
 
 
+def _random_parts(string: str, path: str, ratio: float) -> Iterator[tuple[int, int]]:
+    """Random strings beside words, as in a path.
+
+    Keys may have separators themselves, so neighbouring parts that each
+    tokenize badly are judged together.
+    """
+
+    def is_bad(part: re.Match[str]) -> bool:
+        return not _HARMLESS.fullmatch(part[0]) and characters_per_token(part[0], path) < ratio
+
+    for bad, group in groupby(_PART.finditer(string), is_bad):
+        parts = list(group)
+        start, end = parts[0].start(), parts[-1].end()
+        if bad and end - start >= RANDOM_LENGTH and _is_random(string[start:end], path, ratio):
+            yield start, end
+
+
 def _random_spans(text: str, path: str, ratio: float) -> Iterator[Span]:
     for m in _CANDIDATE.finditer(text):
         if _is_random(m[0], path, ratio):
             yield (*m.span(), "random")
+        elif not _HARMLESS.fullmatch(m[0]):
+            yield from ((m.start() + start, m.start() + end, "random") for start, end in _random_parts(m[0], path, ratio))
 
 
 def find_spans(text: str, path: str, ratio: float = RANDOM_RATIO) -> list[Span]:

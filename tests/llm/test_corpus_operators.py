@@ -172,6 +172,18 @@ def test_random_strings_without_digits_are_secrets():
     assert secret_scan.find_spans(words, ranks) == []
 
 
+def test_random_strings_beside_words_are_secrets():
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    # Random strings made up for the test, in place of real keys.
+    plain = ["".join(random.Random(i).choices(string.ascii_letters + string.digits, k=20)) for i in range(200)]
+    words, digest = "/home/project/network/service/customer/storage/archive/library/template/report/" * 2, hashlib.sha1(b"x").hexdigest()
+    for key in [*plain, "qZ8vK2xP9w/Lm4TbN7cR3+hJ5sYq0Wd", "+Lm4TbN7cR3hJ5sY"]:
+        assert secret_scan.find_spans(f"{words}{key}/original", ranks) == [(len(words), len(words) + len(key), "random")]
+    harmless = f"{words}9c5b94b1-35ad-49bb-b118-8e8fc24abf80/original {words}2024-01-15-10-30-22/original"
+    assert secret_scan.find_spans(harmless, ranks) == []
+    assert [k for *_, k in secret_scan.find_spans(f"{words}{digest}{words}", ranks)] == ["hex"]
+
+
 def test_fingerprints_follow_edits_and_order(spark):
     from pyspark.sql import functions as F
 
