@@ -1,8 +1,10 @@
 """Order MinHash fingerprints: likeness that reflects edit distance.
 
 A text's k-mers are numbered by occurrence, so that repeats count. Each of a
-fixed number of slots selects the few numbered k-mers with the smallest
-hashes that fall to it, puts them back in text order, and hashes the tuple.
+fixed number of slots ranks all numbered k-mers in an order of its own, puts
+the first few back in text order, and hashes the tuple. In that order the
+k-mers that one common hash deals to the slot come first, so only slots that
+get too few, as in short texts, have to look at the others.
 Two texts agree in a slot only if they share those k-mers *and* have them in
 the same order, so moved passages lower the likeness as edits do.
 """
@@ -20,7 +22,7 @@ KMER = 8
 SLOTS = 64
 #: K-mers in a tuple.
 CHOSEN = 2
-#: Hex digits for each slot; a slot without any k-mer has dashes.
+#: Hex digits for each slot; those of an empty text are dashes.
 DIGITS = 4
 
 
@@ -53,16 +55,25 @@ def fingerprint_text(text: str) -> str:
     firsts = np.searchsorted(slots, np.arange(SLOTS + 1))
     chosen = firsts[:-1, None] + np.arange(CHOSEN)
     there = chosen < firsts[1:, None]
+    places = np.where(there, at[order[np.minimum(chosen, len(order) - 1)]], len(kmers))
+    if len(short := np.flatnonzero(~there[:, -1])):
+        first = _first_of_all(ranks, bits, short)
+        places[short, : first.shape[1]] = at[first]
     # In text order, with missing places last.
-    places = np.sort(np.where(there, at[order[np.minimum(chosen, len(order) - 1)]], len(kmers)), 1)
+    places = np.sort(places, 1)
     values = np.where(places < len(kmers), kmers[np.minimum(places, len(kmers) - 1)], np.uint64(0))
     total = np.zeros(SLOTS, np.uint64)
     for k in range(CHOSEN):
         total = mix(total * np.uint64(3) + values[:, k])
-    digits = (total >> np.uint64(64 - 4 * DIGITS)).astype(">u2").tobytes().hex()
-    if there[:, 0].all():
-        return digits
-    return "".join(digits[DIGITS * i : DIGITS * (i + 1)] if t else "-" * DIGITS for i, t in enumerate(there[:, 0]))
+    return (total >> np.uint64(64 - 4 * DIGITS)).astype(">u2").tobytes().hex()
+
+
+def _first_of_all(ranks: np.ndarray, bits: np.uint64, slots: np.ndarray) -> np.ndarray:
+    """For each of these slots the first hashes in its order: those dealt to it, then all others by a hash of the slot's own."""
+    slots = slots.astype(np.uint64)[:, None]
+    others = mix(ranks ^ mix(slots + np.uint64(1))) >> np.uint64(1) | np.uint64(1 << 63)
+    own = ranks & ((np.uint64(1) << bits) - np.uint64(1))
+    return np.argsort(np.where(ranks >> bits == slots, own, others), 1)[:, :CHOSEN]
 
 
 def _smallest(ranks: np.ndarray, bits: np.uint64, count: int) -> np.ndarray:

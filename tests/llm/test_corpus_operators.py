@@ -197,6 +197,26 @@ def test_fingerprints_follow_edits_and_order(spark):
     assert marks[5] == marks[6] != marks[7]
 
 
+def test_every_slot_records_order_in_short_texts():
+    def share(a: str, b: str) -> float:
+        x, y = (re.findall("." * order_minhash.DIGITS, order_minhash.fingerprint_text(t)) for t in (a, b))
+        return float(np.mean([s == t for s, t in zip(x, y, strict=True)]))
+
+    for length in (43, 100):
+        texts = ["".join(random.Random(i).choices(string.ascii_lowercase, k=length)) for i in range(200)]
+        kmers = length - order_minhash.KMER + 1
+        # Moving one half behind the other keeps the order within each half only, and replaces the k-mers at the cut.
+        halves = [length // 2 - order_minhash.KMER + 1, length - length // 2 - order_minhash.KMER + 1]
+        either = kmers + order_minhash.KMER - 1
+        kept = sum(n * (n - 1) for n in halves) / (either * (either - 1))
+        moved = np.mean([share(t, t[length // 2 :] + t[: length // 2]) for t in texts])
+        assert abs(moved - kept) < 0.03
+        # A pair of k-mers agrees with the longer text if it is also first there, whatever the lengths.
+        longer = np.mean([share(t, t + "".join(random.Random(-i - 1).choices(string.ascii_lowercase, k=9 * length))) for i, t in enumerate(texts)])
+        both = kmers * (kmers - 1) / ((10 * length - 7) * (10 * length - 8))
+        assert abs(longer - both) < 0.01
+
+
 def test_roles_are_recovered_without_markers(spark):
     # Invented chat turns.
     said = [("user", "User: how far is it?"), ("assistant", "Assistant: It is about ten miles.\nTake the train."), ("user", "User: is it late?"), ("assistant", "Assistant: No, it runs on time today.")]
