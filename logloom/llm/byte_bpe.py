@@ -184,6 +184,14 @@ def decode_ids(ids: np.ndarray, path: str) -> bytes:
     return _gathered(*token_bytes(path), ids.astype(np.int64))[0].tobytes()
 
 
+def id_offsets(ids: np.ndarray, path: str) -> tuple[np.ndarray, np.ndarray]:
+    """Where each token begins and ends in its text, in code points; all tokens of a split character cover it whole."""
+    data, begins = _gathered(*token_bytes(path), ids.astype(np.int64))
+    # For each byte the number of characters begun up to and with it.
+    begun = np.r_[0, np.cumsum((data & 0xC0) != 0x80)]
+    return begun[begins[:-1] + 1] - 1, begun[begins[1:]]
+
+
 def encode(text: Column, path: str) -> Column:
     """The token ids of a text column, as little-endian unsigned 32-bit integers in a row (binary).
 
@@ -208,6 +216,20 @@ def decode(ids: Column, path: str) -> Column:
     return decoded(ids)
 
 
+def offsets(ids: Column, path: str) -> Column:
+    """The place in the text of each token id that `encode` returns: an array of (start, end), end exclusive, in code points; null for null."""
+    place = pa.struct([("start", pa.int64()), ("end", pa.int64())])
+
+    @F.arrow_udf("array<struct<start: long, end: long>>")
+    def placed(rows: pa.Array) -> pa.Array:
+        found = [id_offsets(np.frombuffer(r or b"", "<u4"), path) for r in rows.to_pylist()]
+        bounds = pa.array(np.cumsum([0, *(len(starts) for starts, _ in found)]), pa.int32())
+        columns = [pa.array(np.concatenate([np.zeros(0, np.int64), *side]), pa.int64()) for side in (zip(*found, strict=True) if found else ((), ()))]
+        return pa.ListArray.from_arrays(bounds, pa.StructArray.from_arrays(columns, fields=list(place)), mask=rows.is_null())
+
+    return placed(ids)
+
+
 def document_tokens(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
     """Token count and digests of the ids and of the decoded bytes for every whole document."""
     path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")

@@ -87,6 +87,16 @@ def test_tokens_equal_the_rank_library_and_decode_again(spark):
         assert bytes(row.back).decode() == (row.text or "")
 
 
+def test_token_offsets_equal_the_library(spark):
+    from pyspark.sql import functions as F
+
+    texts = [*odd_texts(), "a\u0301 日本語 \U0001f600\U0001f9ff ꙮ  end"]
+    rows = frame(spark, texts).withColumn("ids", F.when(F.col("text").isNotNull(), byte_bpe.encode(F.col("text"), VOCABULARY)))
+    for row in rows.withColumn("places", byte_bpe.offsets(F.col("ids"), VOCABULARY)).collect():
+        expected = None if row.text is None else byte_bpe.load_tokenizer(VOCABULARY).encode(row.text).offsets
+        assert (row.places and [tuple(p) for p in row.places]) == expected
+
+
 def test_token_files_give_back_all_ids(spark):
     documents = [np.array(ids, np.uint32) for ids in ([0], [5, 5, 70_000, 0], list(range(300)) * 3, [1 << 24])]
     doc_ids, sizes, ids = token_files.unpack(token_files.pack([3, 4, 9, 11], documents) + b"\n")
