@@ -263,13 +263,24 @@ UNION ALL SELECT 'cable_sections_target', count(*) FROM ({RELOAD_CABLE_SECTIONS_
 
 # Warehouse extracts and the occupancy report built from them -------------
 
-# Extract specs: name -> (source table, columns).
-# The defaults cover the warehouse table present among the sources; further
-# warehouse tables (links, link identifiers, DSL reference, service
-# guarantees, occupation) are added with their own specs when available.
+# Extract specs: name -> (source table, columns).  The load time of the
+# warehouse rows is left out, so rows loaded again count once.
 DEFAULT_EXTRACTS = {
     "cable_sections": ("cable_elements", SECTION_COLUMNS),
     "cable_elements": ("cable_elements", ELEMENT_COLUMNS),
+    "link_impacts": (
+        "link_impacts",
+        [
+            *("idvrsass", "cdfonctint", "lien", "typ_dico_a", "client_dico_a", "typ_dico_b", "client_dico_b", "cat"),
+            *("typ_lien", "typ_reseau_lien", "domaine", "nomprod", "topologie", "typ_topologie", "protection", "etat"),
+            *("entite_sup", "typ_eqptl_a", "nom_nat_a", "typ_eqptl_b", "nom_nat_b", "nom_tit", "nom_a", "nom_b"),
+            *("ref_article", "lib_article", "typ_client", "gtr", "etat_comm"),
+        ],
+    ),
+    "link_ids": ("link_ids", ["idglobal", "famille", "nomeqptla", "nomeqptlb"]),
+    "dsl_references": ("dsl_references", ["cat", "nd", "nomeqptl_acl", "nomeqptl_src"]),
+    "service_guarantees": ("service_guarantees", ["numpres", "gtr"]),
+    "cable_occupations": ("cable_occupations", ["idsupport", "idvrssupte", "niv_occ", "voie"]),
 }
 
 
@@ -332,10 +343,10 @@ def build_occupancy_report(spark: SparkSession, data_dir: str, sql: str | None =
         sql = SECTION_OCCUPANCY_REPORT_SQL
     return run_sql(spark, sql, sql_path, views=views)
 
-LINK_EXTRACTS_SQL = f"""
-SELECT 'cable_sections' AS extract, count(*) AS rows FROM (SELECT DISTINCT {', '.join(SECTION_COLUMNS)} FROM cable_elements)
-UNION ALL
-SELECT 'cable_elements', count(*) FROM (SELECT DISTINCT {', '.join(ELEMENT_COLUMNS)} FROM cable_elements)"""
+LINK_EXTRACTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS extract, count(*) AS rows FROM (SELECT DISTINCT {', '.join(columns)} FROM {table})"
+    for name, (table, columns) in DEFAULT_EXTRACTS.items()
+)
 
 BUILD_OCCUPANCY_REPORT_SQL = f"""
 WITH s AS ({RELOAD_CABLE_SECTIONS_SQL}),

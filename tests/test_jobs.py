@@ -149,3 +149,11 @@ def test_daily_export_is_one_file_with_one_header_and_quoted_fields(spark, sf001
     assert sum(1 for ln in lines if ln.startswith("line_id;")) == 1
     assert any('"' in ln and ";" in ln.split('"')[1] for ln in lines[1:] if '"' in ln)
     assert rows > 0
+
+
+def test_link_extracts_cover_every_warehouse_table(spark, sf001):
+    from logloom.plans import inventory
+
+    rows = {r.extract: r.rows for r in inventory.link_extracts(spark, sf001).collect()}
+    tables = {"link_impacts", "link_ids", "dsl_references", "service_guarantees", "cable_occupations"}
+    assert rows.keys() == tables | {"cable_sections", "cable_elements"} and all(rows.values())
