@@ -42,7 +42,7 @@ SPACED = byte_codes(set(range(256)) - {0x20, *range(0x09, 0x0E)} - set(range(65,
 ALPHANUMERIC = byte_codes({*range(0x30, 0x3A), *range(0x61, 0x7B), *range(0x80, 0x100)})
 
 
-def _position_powers(length: int) -> tuple[np.ndarray, np.ndarray]:
+def position_powers(length: int) -> tuple[np.ndarray, np.ndarray]:
     global _powers, _inverse_powers
     if len(_powers) < length:
         size = max(BLOCK_BYTES, 1 << (length - 1).bit_length())
@@ -81,7 +81,7 @@ def hash_words(data: np.ndarray, offsets: np.ndarray, codes: np.ndarray) -> tupl
     bounds = np.searchsorted(starts, offsets)
     if not len(starts):
         return np.zeros(0, np.uint64), bounds
-    powers, inverse = _position_powers(len(data))
+    powers, inverse = position_powers(len(data))
     return mix(np.add.reduceat(coded * powers, starts) * inverse[starts]), bounds
 
 
