@@ -136,7 +136,7 @@ def _ordered(turns: DataFrame) -> DataFrame:
     fault = F.when(end == "", "blank").when(~end.isin(".", "!", "?"), "truncated")
     marked = filled.withColumns({"digest": F.unhex(F.sha2("text", 256)), "fault": fault})
     # Repeats are counted before they meet, so a text that comes very often is one row for each task.
-    repeats = marked.groupBy("conv_id", "role", "digest").agg(F.min(F.struct("turn")).alias("first"), F.count("*").alias("n")).where("n > 1")
+    repeats = marked.groupBy("conv_id", "role", "digest").agg(F.min(F.struct("turn")).alias("first"), F.count("*").alias("n")).where("n > 1").checkpoint()
     later = F.col("first").isNotNull() & ~F.col("turn").eqNullSafe(F.col("first.turn"))
     return marked.join(repeats, ["conv_id", "role", "digest"], "left").withColumn("later", later).select("conv_id", "turn", "role", "digest", "fault", "later", "text")
 

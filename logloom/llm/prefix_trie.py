@@ -144,7 +144,7 @@ def _subtree_sums(paths: DataFrame, nodes: DataFrame) -> DataFrame:
     """
     owned = nodes.select("conv_id", *NODE, F.when(F.col("n_children") == 0, 1).otherwise(0).alias("n_leaves"), ((F.col("n_convs") - 1) * F.col("chars")).alias("saved_tokens"))
     sums = running(owned, "conv_id", [F.desc("depth")], {"n_leaves": 1, "saved_tokens": 1})
-    totals = sums.groupBy("conv_id").agg(F.min("depth").alias("own_depth"), F.max("n_leaves").alias("n_leaves"), F.max("saved_tokens").alias("saved_tokens"))
+    totals = sums.groupBy("conv_id").agg(F.min("depth").alias("own_depth"), F.max("n_leaves").alias("n_leaves"), F.max("saved_tokens").alias("saved_tokens")).checkpoint()
     others = paths.select("conv_id", *NODE).join(totals, "conv_id").where("depth < own_depth").select(*NODE, "n_leaves", "saved_tokens")
     both = sums.select(*NODE, "n_leaves", "saved_tokens").unionByName(others)
     return both.groupBy(*NODE).agg(F.sum("n_leaves").alias("n_leaves"), F.sum("saved_tokens").alias("saved_tokens"))
