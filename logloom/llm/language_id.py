@@ -34,6 +34,8 @@ EPOCHS = 3
 ALPHA, BETA, LASSO, RIDGE = 1.0, 1.0, 0.002, 0.001
 #: Relative frequencies are small; this brings the features to about 1.
 SCALE = 30.0
+#: Values of the hash that draws the sample; far more than any language has texts.
+_STEPS = 1 << 62
 
 
 @dataclass(frozen=True)
@@ -118,6 +120,11 @@ def fit_temperature(logits: np.ndarray, labels: np.ndarray) -> float:
     return float(min(np.geomspace(0.5, 20, 75), key=loss))
 
 
+def sample_share(texts: int, languages: int) -> int:
+    """How many of `_STEPS` hash values take a text of a language with so many texts into the sample."""
+    return int(_STEPS * min(1, TRAINING_ROWS / languages / texts))
+
+
 def train(labelled: DataFrame) -> LanguageModel:
     """Learn from text, lang and doc_id; doc_id only decides which rows get into the sample.
 
@@ -138,9 +145,8 @@ def train(labelled: DataFrame) -> LanguageModel:
             columns = [pa.array([f[i].astype(np.int32) for f in found], pa.list_(pa.int32())) for i in (0, 1)]
             yield pa.RecordBatch.from_arrays([batch["lang"], *columns], ["lang", "dimensions", "counts"])
 
-    steps = 1 << 20
-    share = F.create_map(*[F.lit(x) for k, n in counts.items() for x in (k, int(steps * min(1, TRAINING_ROWS / len(languages) / n)))])
-    sample = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(steps)) < share[F.col("lang")])
+    share = F.create_map(*[F.lit(x) for k, n in counts.items() for x in (k, sample_share(n, len(languages)))])
+    sample = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(_STEPS)) < share[F.col("lang")])
     table = sample.mapInArrow(featured, "lang string, dimensions array<int>, counts array<int>").toArrow()
     rows = [
         (d, SCALE * c / c.sum() * idf[d], languages.index(k))

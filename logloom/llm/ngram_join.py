@@ -10,8 +10,10 @@ filters by prefixes under several global orders of the shingles:
     order, so candidates must meet in the prefixes of each of them.
 2.  All orders begin with the shingles that only one text has. These can't
     be shared, so a text with more than a fifth of them has no partner and
-    leaves early, and the other prefixes become short. Behind them each order
-    goes by its own hash.
+    leaves early, and the other prefixes become short. Behind them the orders
+    go by how common a shingle is, in powers of two, and only then each by its
+    own hash. So a passage that very many texts share stands last and hardly
+    gets into prefixes.
 3.  Texts that meet are first compared with the most central text they meet
     (the one with the fewest shingles of its own). This ties large groups of
     copies together with one comparison per text. Then only candidates in
@@ -41,6 +43,8 @@ SIMILARITY_PERCENT = 80
 ORDERS = (1, 2)
 #: Share of all shingle hashes looked at to find the texts without any partner.
 FIRST_LOOK = 0.3
+#: Texts that have a shingle from which on the orders go by its number of texts.
+COMMON = 16
 #: Leading shingles kept beside each prefix entry, to report a pair only where it first meets.
 LEADING = 4
 
@@ -69,9 +73,10 @@ def with_set_keys(docs: DataFrame, words: int = SHINGLE_WORDS, *kept: str) -> Da
     return docs.select(*dict.fromkeys([*kept, "text"])).mapInArrow(keyed, ", ".join([*kinds, "n_shingles long, node long"]))
 
 
-def own_shingles(docs: DataFrame, words: int, share: float = 1.0) -> DataFrame:
-    """(node, shingle) for each shingle that occurs in one set alone, of the lowest `share` of all hashes."""
+def _listed_shingles(docs: DataFrame, words: int, share: float = 1.0, bits: np.ndarray | None = None) -> DataFrame:
+    """(shingle, node) for each shingle of each set, of the lowest `share` of all hashes, and of those that a filter lets through."""
     highest = np.uint64(min(int(share * 2**64), 2**64 - 1))
+    sent = docs.sparkSession.sparkContext.broadcast(bits)
 
     def exploded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -79,13 +84,33 @@ def own_shingles(docs: DataFrame, words: int, share: float = 1.0) -> DataFrame:
                 sets = list(shingle_sets(batch["text"].slice(first, 1000), words))
                 looked_at = [s[: np.searchsorted(s, highest, "right")] for s in sets]
                 keys = np.array([_set_key(s) if len(s) else 0 for s in sets], np.int64)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate(looked_at).view(np.int64)), pa.array(np.repeat(keys, [len(s) for s in looked_at]))],
-                    ["shingle", "node"],
-                )
+                shingles, nodes = np.concatenate(looked_at), np.repeat(keys, [len(s) for s in looked_at])
+                if sent.value is not None:
+                    passes = bitmap.passes(sent.value, shingles)
+                    shingles, nodes = shingles[passes], nodes[passes]
+                yield pa.RecordBatch.from_arrays([pa.array(shingles.view(np.int64)), pa.array(nodes)], ["shingle", "node"])
+
+    return docs.select("text").mapInArrow(exploded, "shingle long, node long")
+
+
+def _met(shingles: DataFrame) -> DataFrame:
+    """(shingle, node, other, n): the lowest and highest set that have a shingle; they are the same if no other set has it."""
+    return shingles.groupBy("shingle").agg(F.min("node").alias("node"), F.max("node").alias("other"), F.count("*").alias("n"))
+
+
+def own_shingles(docs: DataFrame, words: int, share: float = 1.0) -> DataFrame:
+    """(node, shingle) for each shingle that occurs in one set alone, of the lowest `share` of all hashes."""
+    return _met(_listed_shingles(docs, words, share)).where("node = other").select("node", "shingle")
+
 
-    met = docs.select("text").mapInArrow(exploded, "shingle long, node long").groupBy("shingle")
-    return met.agg(F.min("node").alias("node"), F.max("node").alias("other")).where("node = other").select("node", "shingle")
+def _with_rarity(texts: DataFrame, words: int) -> DataFrame:
+    """`texts` with the shingles that no other text has (own), and the very common ones with their rank (common)."""
+    met = _met(_listed_shingles(texts, words)).where((F.col("node") == F.col("other")) | (F.col("n") >= COMMON)).checkpoint()
+    own = met.where("node = other").groupBy("node").agg(F.collect_list("shingle").alias("own"))
+    ranked = met.where("node <> other").select("shingle", F.floor(F.log2(F.col("n") / COMMON) + 1).alias("rank"))
+    found = _listed_shingles(texts, words, bits=bitmap.build(ranked.select("shingle"))).join(ranked, "shingle")
+    common = found.groupBy("node").agg(F.collect_list(F.struct("shingle", "rank")).alias("common"))
+    return texts.join(own, "node", "left").join(common, "node", "left")
 
 
 def _prefixes(texts: DataFrame, order: int, words: int, percent: int) -> DataFrame:
@@ -100,10 +125,14 @@ def _prefixes(texts: DataFrame, order: int, words: int, percent: int) -> DataFra
         for batch in batches:
             out: list[list] = [[], [], [], [], [], []]
             widths = [np.zeros(1, np.int32)]
-            for node, own, shingles in zip(batch["node"].to_pylist(), batch["own"], shingle_sets(batch["text"], words), strict=True):
+            for node, own, ranked, shingles in zip(batch["node"].to_pylist(), batch["own"], batch["common"], shingle_sets(batch["text"], words), strict=True):
                 own = np.asarray(own.values, np.int64).view(np.uint64) if own.is_valid else shingles[:0]
                 common = np.setdiff1d(shingles, own, assume_unique=True)
-                ranks = np.sort(mix(common ^ np.uint64(order * 0x5851F42D4C957F2D % 2**64)).view(np.int64))
+                ranks = (mix(common ^ np.uint64(order * 0x5851F42D4C957F2D % 2**64)) >> np.uint64(7)).view(np.int64)
+                if ranked.is_valid:
+                    frequent, rank = (np.asarray(ranked.values.field(k), np.int64) for k in (0, 1))
+                    ranks[np.searchsorted(common, frequent.view(np.uint64))] += rank << 57
+                ranks = np.sort(ranks)
                 prefix = ranks[: max(0, len(common) - _needed(len(shingles), percent) + 1)]
                 out[0].append(prefix)
                 for column, value in zip(out[1:4], (node, len(shingles), len(common)), strict=True):
@@ -116,7 +145,7 @@ def _prefixes(texts: DataFrame, order: int, words: int, percent: int) -> DataFra
                 leading = pa.ListArray.from_arrays(pa.array(np.cumsum(np.concatenate(widths), dtype=np.int32)), leading)
                 yield pa.RecordBatch.from_arrays([*columns, leading], ["token", "node", "n", "shared", "rest", "leading"])
 
-    return texts.select("node", "own", "text").mapInArrow(listed, "token long, node long, n long, shared long, rest long, leading array<long>")
+    return texts.select("node", "own", "common", "text").mapInArrow(listed, "token long, node long, n long, shared long, rest long, leading array<long>")
 
 
 def _may_link(percent: int, overlap: str = "shared"):
@@ -218,8 +247,7 @@ def similarity_links(docs: DataFrame, keyed: DataFrame, words: int = SHINGLE_WOR
     sets = keyed.where("node IS NOT NULL").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n_shingles"))
     first = sets.join(own, "node", "left").where(may_have_partner(F.coalesce("own", F.lit(0)))).select("doc_id").checkpoint()
     texts = with_set_keys(_with_ids(docs, first), words, "text").checkpoint()
-    own = own_shingles(texts, words).groupBy("node").agg(F.collect_list("shingle").alias("own"))
-    texts = texts.join(own, "node", "left").where(may_have_partner(F.coalesce(F.size("own"), F.lit(0)))).checkpoint()
+    texts = _with_rarity(texts, words).where(may_have_partner(F.coalesce(F.size("own"), F.lit(0)))).checkpoint()
 
     entries = [_prefixes(texts, order, words, percent) for order in ORDERS]
     central = reduce(DataFrame.intersect, [_centre_pairs(e, percent) for e in entries])
@@ -245,9 +273,12 @@ def near_duplicate_classes(docs: DataFrame, words: int = SHINGLE_WORDS, percent:
     ensure_checkpoint_dir(docs.sparkSession)
     keyed = with_set_keys(docs, words, "doc_id").checkpoint()
     groups = connected_components(similarity_links(docs, keyed, words, percent))
-    rooted = keyed.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    smallest = rooted.where("root IS NOT NULL").groupBy("root").agg(F.min("doc_id").alias("smallest"))
-    return rooted.join(smallest, "root", "left").select("doc_id", "n_shingles", F.coalesce("smallest", "doc_id").alias("component_id"))
+    # Exact copies are one row here, and classes are named before the documents come in.
+    sets = keyed.where("node IS NOT NULL").groupBy("node").agg(F.min("doc_id").alias("lowest"))
+    rooted = sets.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node")).checkpoint()
+    smallest = rooted.groupBy("root").agg(F.min("lowest").alias("smallest")).checkpoint()
+    named = rooted.join(smallest, "root").select("node", "smallest").checkpoint()
+    return keyed.join(named, "node", "left").select("doc_id", "n_shingles", F.coalesce("smallest", "doc_id").alias("component_id"))
 
 
 def document_classes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,9 +11,12 @@ the same order, so moved passages lower the likeness as edits do.
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Callable, Iterator
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logloom.llm.words import mix, window_hashes
@@ -96,18 +99,80 @@ def fingerprint(text: Column) -> Column:
     return computed(text)
 
 
+def alike(a: str | None, b: str | None) -> float | None:
+    """The share of slots that two fingerprints agree in, of those that either has; 1 for two empty ones, None with None."""
+    if a is None or b is None:
+        return None
+    s, t = (np.frombuffer(mark.encode(), f"S{DIGITS}") for mark in (a, b))
+    filled = (s != b"-" * DIGITS) | (t != b"-" * DIGITS)
+    return float((s == t)[filled].mean()) if filled.any() else 1.0
+
+
 def likeness(a: Column, b: Column) -> Column:
-    """The share of slots that two fingerprints agree in, of those that either has; 1 for two empty ones, null with null."""
+    """What `alike` says of two fingerprint columns, null with null."""
 
     @F.arrow_udf("double")
     def compared(left: pa.Array, right: pa.Array) -> pa.Array:
-        def alike(x: str | None, y: str | None) -> float | None:
-            if x is None or y is None:
-                return None
-            s, t = (np.frombuffer(z.encode(), f"S{DIGITS}") for z in (x, y))
-            filled = (s != b"-" * DIGITS) | (t != b"-" * DIGITS)
-            return float((s == t)[filled].mean()) if filled.any() else 1.0
-
         return pa.array([alike(x.as_py(), y.as_py()) for x, y in zip(left, right, strict=True)], pa.float64())
 
     return compared(a, b)
+
+
+#: Runs of consecutive documents for each shuffle partition.
+RUNS = 4
+#: Texts of a batch that are unpacked at once.
+_SLICE = 64
+_FIRST = -(1 << 63)
+
+
+def _in_runs(docs: DataFrame) -> DataFrame:
+    """(run, last, place, doc_id, text): runs of consecutive documents, each with the next run's first one behind it."""
+    placed = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.coalesce("doc_id", F.lit(_FIRST)).cast("long").alias("place"))
+    count = RUNS * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    bounds = sorted({int(b) for b in placed.approxQuantile("place", [i / count for i in range(count)], 0.2 / count)})
+
+    def run(starts: list[int]) -> Column:
+        begun = F.filter(F.array(*[F.lit(s).cast("long") for s in starts]), lambda start: start <= F.col("place"))
+        return F.greatest(F.size(begun) - 1, F.lit(0))
+
+    # The bounds are about right; the runs' real first documents are one row for each.
+    starts = sorted(r["first"] for r in placed.select(run(bounds).alias("run"), "place").groupBy("run").agg(F.min("place").alias("first")).collect())
+    own = F.struct(run(starts).alias("run"), F.lit(0).alias("last"))
+    before = F.struct(F.pmod(run(starts) - 1, F.lit(max(1, len(starts)))).alias("run"), F.lit(1).alias("last"))
+    opens = F.col("place").isin(starts)
+    dealt = placed.select(F.explode(F.when(opens, F.array(own, before)).otherwise(F.array(own))).alias("to"), "place", "doc_id", "text")
+    return dealt.select("to.run", "to.last", "place", "doc_id", "text").repartition("run").sortWithinPartitions("run", "last", "place", "text")
+
+
+def compare_with_edits(docs: DataFrame, edit: Callable[[str, str], str]) -> DataFrame:
+    """How fingerprints follow an edit: each text of `docs` (doc_id, text) against its edited text and against the next text.
+
+    `edit` makes the edited text from a text and the next one, in ascending
+    order of doc_id (null first, ties by text); the first text follows the
+    last. All is computed in one pass, in which a task holds few texts at a
+    time. Null texts are empty, repeated rows stay, further columns are left
+    out, and an empty table gives an empty one.
+
+    Columns: doc_id, n_chars, edited_sha256, fingerprint, edited_fingerprint,
+    near_edited, near_next.
+    """
+
+    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        before: tuple | None = None
+        for batch in (b.slice(at, _SLICE) for b in batches for at in range(0, len(b), _SLICE)):
+            rows = []
+            for run, last, _, doc_id, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                mark = fingerprint_text(text)
+                if before and before[0] == run:
+                    _, own_id, own, own_mark = before
+                    edited = edit(own, text)
+                    edited_mark = fingerprint_text(edited)
+                    digest = hashlib.sha256(edited.encode()).hexdigest()
+                    rows.append((own_id, len(own), digest, own_mark, edited_mark, alike(own_mark, edited_mark), alike(own_mark, mark)))
+                before = None if last else (run, doc_id, text, mark)
+            columns = [*zip(*rows, strict=True)] or [[]] * 7
+            kinds = [batch["doc_id"].type, pa.int64(), *[pa.string()] * 3, *[pa.float64()] * 2]
+            yield pa.RecordBatch.from_arrays([*map(pa.array, columns, kinds)], ["doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next"])
+
+    doc_id = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}"
+    return _in_runs(docs).mapInArrow(compared, f"{doc_id}, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double")

@@ -17,17 +17,21 @@ import gzip
 import zlib
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logloom.llm import bitmap
 from logloom.session import ensure_checkpoint_dir, scratch_dir, source_path
 
 #: Payloads of fewer bytes are always stored, however often they come.
 REVISIT_BYTES = 1000
 MAGIC = b"\x1f\x8b\x08"
 RANGE_BYTES = 32 << 20
+#: Tasks that share the ranges at most.
+MOST_TASKS = 10_000
 _READ_BYTES = 1 << 20
 _VERSION = b"WARC/1."
 _EMPTY_MEMBER = gzip.compress(b"", mtime=0)
@@ -80,15 +84,23 @@ def write_archives(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00
     to it. Rows that repeat a page_id are records of their own. An empty table
     gives archives without records.
     """
+    ensure_checkpoint_dir(pages.sparkSession)
     html = F.coalesce("html", F.lit(""))
     pages = pages.select("page_id", "url", html.alias("html"), F.sha1(html.cast("binary")).alias("digest"), F.octet_length(html).cast("long").alias("size"))
-    large = pages.where(F.col("size") >= revisit_bytes)
-    stored = large.groupBy("digest").agg(F.max("page_id").alias("stored_id"), F.count("*").alias("copies")).where("copies > 1")
-    revisit = F.col("page_id") != F.col("stored_id")
-    # Only pages that may be copies need to meet the stored ones.
-    rows = pages.join(stored.drop("copies"), "digest", "left").select(
-        "page_id", "url", "digest", "size", F.when(revisit & (F.col("size") >= revisit_bytes), F.col("stored_id")).alias("refers_to"), "html"
-    )
+    may_revisit = F.col("size") >= revisit_bytes
+    stored = pages.where(may_revisit).groupBy("digest").agg(F.max("page_id").alias("stored_id"), F.count("*").alias("copies")).where("copies > 1").drop("copies").checkpoint()
+    # Only pages that may be copies need to meet the stored ones; a filter of fixed size spares most others the shuffle.
+    bits = pages.sparkSession.sparkContext.broadcast(bitmap.build(stored.select(F.xxhash64("digest").alias("h"))))
+
+    @F.arrow_udf("boolean")
+    def may_be_copy(hashes: pa.Array) -> pa.Array:
+        return pa.array(bitmap.passes(bits.value, hashes.to_numpy(zero_copy_only=False).view(np.uint64)))
+
+    marked = pages.withColumn("copy", may_revisit & may_be_copy(F.xxhash64("digest")))
+    columns = ["page_id", "url", "digest", "size", "refers_to", "html"]
+    copies = marked.where("copy").join(stored, "digest", "left").withColumn("refers_to", F.when(F.col("page_id") != F.col("stored_id"), F.col("stored_id")))
+    alone = marked.where("NOT copy").withColumn("refers_to", F.lit(None).cast(pages.schema["page_id"].dataType))
+    rows = alone.select(*columns).unionByName(copies.select(*columns))
 
     def recorded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -167,7 +179,9 @@ def read_archives(spark: SparkSession, path: str, range_bytes: int = RANGE_BYTES
     starts = F.sequence(F.lit(0).cast("long"), F.col("length") - 1, F.lit(range_bytes).cast("long"))
     files = spark.read.format("binaryFile").load(path).where("length > 0").select(F.regexp_replace("path", "^file:/+", "file:///").alias("path"), "length")
     ranges = files.select("path", F.explode(starts).alias("start"), "length").select("path", "start", F.least(F.col("start") + range_bytes, "length").alias("end"))
-    return ranges.repartition(F.col("path"), F.col("start")).mapInArrow(scanned, RECORD)
+    # The rows are tiny, so Spark would merge them into one task unless told their number.
+    tasks = files.agg(F.sum(F.ceil(F.col("length") / range_bytes))).first()[0] or 1
+    return ranges.repartition(min(int(tasks), MOST_TASKS), F.col("path"), F.col("start")).mapInArrow(scanned, RECORD)
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:

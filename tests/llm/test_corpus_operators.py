@@ -244,3 +244,55 @@ def test_window_hashes_depend_on_words_and_order(size):
     words = np.arange(40, dtype=np.uint64) % np.uint64(13)
     hashes = window_hashes(words, size).tolist()
     assert len(hashes) == 41 - size and len(set(hashes)) == 13 and hashes[0] == hashes[13]
+
+
+def test_a_passage_that_all_texts_share_brings_few_pairs(spark, monkeypatch):
+    rng = random.Random(0)
+    many, shared, texts = [f"v{i}" for i in range(5000)], some_text(11, 100), []
+    for _ in range(150):
+        words = rng.choices(many, k=200)
+        for copy in range(2):
+            words[rng.randrange(200)] = f"changed{copy}"
+            texts.append(" ".join(words) + " " + shared)
+    compared, measured = [], ngram_join._measured
+    monkeypatch.setattr(ngram_join, "_measured", lambda pairs, *more: compared.append(pairs.count()) or measured(pairs, *more))
+    found = {r.doc_id: r.component_id for r in ngram_join.near_duplicate_classes(frame(spark, texts)).collect()}
+    assert found == {i: i - i % 2 for i in range(len(texts))} and sum(compared) < 2 * len(texts)
+
+
+def test_fingerprints_are_compared_with_the_edited_and_the_next_text(spark):
+    def edit(text: str, following: str) -> str:
+        return text[: len(text) // 2] + following[:5]
+
+    texts = [*odd_texts(), *(some_text(i, 30) for i in range(60))]
+    rows = [(None if i == 4 else 3 * i, t, "x") for i, t in enumerate(texts)]
+    found = order_minhash.compare_with_edits(spark.createDataFrame(rows, "doc_id long, text string, place string").repartition(6), edit).collect()
+    ordered = [(i, t or "") for i, t, _ in sorted(rows, key=lambda r: (r[0] is not None, r[0]))]
+    want = {}
+    for (i, text), (_, following) in zip(ordered, [*ordered[1:], ordered[0]], strict=True):
+        own, edited, other = map(order_minhash.fingerprint_text, (text, edit(text, following), following))
+        digest = hashlib.sha256(edit(text, following).encode()).hexdigest()
+        want[i] = (len(text), digest, own, edited, order_minhash.alike(own, edited), order_minhash.alike(own, other))
+    assert {r[0]: tuple(r[1:]) for r in found} == want and len(found) == len(rows)
+    schema = "doc_id long, text string"
+    assert order_minhash.compare_with_edits(spark.createDataFrame([], schema), edit).count() == 0
+    assert order_minhash.compare_with_edits(spark.createDataFrame([(7, "alone")], schema), edit).first().near_next == 1
+
+
+def test_several_tasks_read_the_archives(spark):
+    from pyspark.sql import functions as F
+
+    path = tempfile.mkdtemp(prefix="run-") + "/archives"
+    pages = [(i, "u", some_text(i, 300)) for i in range(60)]
+    warc.write_archives(spark.createDataFrame(pages, "page_id long, url string, html string").repartition(3), path)
+    records = warc.read_archives(spark, path, 1 << 12)
+    assert records.count() == 60 and records.select(F.spark_partition_id()).distinct().count() > 5
+    none = tempfile.mkdtemp(prefix="run-") + "/archives"
+    warc.write_archives(spark.createDataFrame([], "page_id long, url string, html string"), none)
+    assert warc.read_archives(spark, none).count() == 0
+
+
+def test_a_language_of_any_size_is_sampled():
+    for texts in (1, 10**6, 10**10, 10**13):
+        drawn = texts * language_id.sample_share(texts, 10) / language_id._STEPS
+        assert abs(drawn - min(texts, language_id.TRAINING_ROWS / 10)) < 1
