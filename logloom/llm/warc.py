@@ -30,6 +30,8 @@ from logloom.session import ensure_checkpoint_dir, scratch_dir, source_path
 REVISIT_BYTES = 1000
 MAGIC = b"\x1f\x8b\x08"
 RANGE_BYTES = 32 << 20
+#: Pages of a batch that are packed at once.
+_PAGES = 64
 #: Tasks that share the ranges at most.
 MOST_TASKS = 10_000
 _READ_BYTES = 1 << 20
@@ -92,26 +94,36 @@ def write_archives(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00
     # Only pages that may be copies need to meet the stored ones; a filter of fixed size spares most others the shuffle.
     bits = pages.sparkSession.sparkContext.broadcast(bitmap.build(stored.select(F.xxhash64("digest").alias("h"))))
 
-    @F.arrow_udf("boolean")
-    def may_be_copy(hashes: pa.Array) -> pa.Array:
-        return pa.array(bitmap.passes(bits.value, hashes.to_numpy(zero_copy_only=False).view(np.uint64)))
+    def may_be_copies(batch: pa.RecordBatch) -> np.ndarray:
+        passes = bitmap.passes(bits.value, batch["h"].to_numpy(zero_copy_only=False).view(np.uint64))
+        return passes & (batch["size"].to_numpy(zero_copy_only=False) >= revisit_bytes)
 
-    marked = pages.withColumn("copy", may_revisit & may_be_copy(F.xxhash64("digest")))
-    columns = ["page_id", "url", "digest", "size", "refers_to", "html"]
-    copies = marked.where("copy").join(stored, "digest", "left").withColumn("refers_to", F.when(F.col("page_id") != F.col("stored_id"), F.col("stored_id")))
-    alone = marked.where("NOT copy").withColumn("refers_to", F.lit(None).cast(pages.schema["page_id"].dataType))
-    rows = alone.select(*columns).unionByName(copies.select(*columns))
+    def copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _few(batches):
+            yield batch.filter(pa.array(may_be_copies(batch)))
 
     def recorded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _few(batches):
             records = []
-            for page_id, url, digest, size, refers_to, html in zip(*batch.columns, strict=True):
+            for page_id, url, digest, size, refers_to, html in zip(*(batch[c] for c in columns), strict=True):
                 other = f"urn:page:{refers_to}" if refers_to.is_valid else None
                 payload = b"" if other else html.as_py().encode()
                 records.append(make_record(f"urn:page:{page_id}", url.as_py(), payload, digest.as_py(), size.as_py(), other, date)[:-1])
             yield pa.RecordBatch.from_arrays([pa.array(records, pa.binary())], ["record"])
 
-    rows.mapInArrow(recorded, "record binary").select(F.col("record").cast("string")).write.option("lineSep", "\0").text(path)
+    def alone(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return recorded(batch.filter(pa.array(~may_be_copies(batch))) for batch in _few(batches))
+
+    columns = ["page_id", "url", "digest", "size", "refers_to", "html"]
+    hashed = pages.withColumns({"h": F.xxhash64("digest"), "refers_to": F.lit(None).cast(pages.schema["page_id"].dataType)})
+    met = hashed.mapInArrow(copies, hashed.schema).join(stored, "digest", "left").withColumn("refers_to", F.when(F.col("page_id") != F.col("stored_id"), F.col("stored_id")))
+    records = hashed.mapInArrow(alone, "record binary").unionByName(met.select(*columns).mapInArrow(recorded, "record binary"))
+    records.select(F.col("record").cast("string")).write.option("lineSep", "\0").text(path)
+
+
+def _few(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows in small batches, so that little is packed at once."""
+    return (batch.slice(at, _PAGES) for batch in batches for at in range(0, len(batch), _PAGES))
 
 
 def _members(file: pa.NativeFile, start: int, end: int) -> Iterator[bytes]:
