@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from logloom import fs
-from logloom.functions.text import strip_blanks
 from logloom.operators import inventory as inv
 from logloom.schemas import ELEMENT_COLUMNS, OCCUPANCY_COLUMNS, OCCUPANCY_KEY, OCCUPANCY_VERSION, SECTION_COLUMNS, SECTION_KEY
 from logloom.session import scratch_dir, source_path, table_dir
@@ -261,7 +260,7 @@ UNION ALL SELECT 'cable_elements', count(*) FROM cable_elements
 UNION ALL SELECT 'cable_sections_target', count(*) FROM ({RELOAD_CABLE_SECTIONS_SQL})"""
 
 
-# Warehouse extracts and the occupancy report built from them -------------
+# Warehouse extracts ------------------------------------------------------
 
 # Extract specs: name -> (source table, columns).  The load time of the
 # warehouse rows is left out, so rows loaded again count once.
@@ -300,61 +299,7 @@ def link_extracts(spark: SparkSession, data_dir: str, specs: dict | None = None)
     return inv.row_counts(counts).withColumnRenamed("table_name", "extract").withColumnRenamed("row_count", "rows")
 
 
-# Default report: occupancy of each cable section by the elements it carries.
-# Elements are counted per section before the join, so a section carrying a
-# large share of all elements is reduced to one row on both sides.
-SECTION_OCCUPANCY_REPORT_SQL = """
-WITH per_section AS (
-  SELECT cable, troncon,
-         count(*) AS elements,
-         count(DISTINCT cdmephy) AS media,
-         count(DISTINCT typ_clp) AS element_types,
-         min(cdcanal1) AS first_channel,
-         max(cdcanal2) AS last_channel
-  FROM cable_elements_extract
-  GROUP BY cable, troncon)
-SELECT s.cable, s.troncon, s.agla_troncon, s.sitea_troncon, s.pointa_troncon,
-       s.aglb_troncon, s.siteb_troncon, s.pointb_troncon,
-       coalesce(p.elements, 0) AS elements, coalesce(p.media, 0) AS media,
-       coalesce(p.element_types, 0) AS element_types, p.first_channel, p.last_channel
-FROM cable_sections_extract s
-LEFT JOIN per_section p ON s.cable = p.cable AND s.troncon = p.troncon"""
-
-
-def build_occupancy_report(spark: SparkSession, data_dir: str, sql: str | None = None, sql_path: str | None = None) -> DataFrame:
-    """Build the occupancy report from the warehouse extracts before it is loaded.
-
-    The extracts are registered as temporary views (``<name>_extract``, the
-    cable sections trimmed as in the keyed section table) and the report SQL
-    runs over them; it may be given as text or as a UTF-8 file.  Without SQL,
-    the default report gives each cable section with the number of elements,
-    media and element types it carries.
-    """
-    from logloom.sinks.tables import run_sql
-
-    elements = read_table(spark, data_dir, "cable_elements")
-    sections, _ = inv.conform_cable_sections(elements)
-    trimmed = elements.select(*[strip_blanks(F.col(c)).alias(c) for c in ELEMENT_COLUMNS])
-    views = {
-        "cable_sections_extract": sections,
-        "cable_elements_extract": inv.distinct_extract(trimmed, ELEMENT_COLUMNS),
-    }
-    if sql is None and sql_path is None:
-        sql = SECTION_OCCUPANCY_REPORT_SQL
-    return run_sql(spark, sql, sql_path, views=views)
-
 LINK_EXTRACTS_SQL = "\nUNION ALL\n".join(
     f"SELECT '{name}' AS extract, count(*) AS rows FROM (SELECT DISTINCT {', '.join(columns)} FROM {table})"
     for name, (table, columns) in DEFAULT_EXTRACTS.items()
 )
-
-BUILD_OCCUPANCY_REPORT_SQL = f"""
-WITH s AS ({RELOAD_CABLE_SECTIONS_SQL}),
-el AS (SELECT DISTINCT {', '.join(f"regexp_replace({c}, {_BLANKS}, '', 'g') AS {c}" for c in ELEMENT_COLUMNS)} FROM cable_elements),
-p AS (SELECT cable, troncon, count(*) AS elements, count(DISTINCT cdmephy) AS media,
-             count(DISTINCT typ_clp) AS element_types, min(cdcanal1) AS first_channel, max(cdcanal2) AS last_channel
-      FROM el GROUP BY cable, troncon)
-SELECT s.cable, s.troncon, s.agla_troncon, s.sitea_troncon, s.pointa_troncon, s.aglb_troncon, s.siteb_troncon,
-       s.pointb_troncon, coalesce(p.elements, 0) AS elements, coalesce(p.media, 0) AS media,
-       coalesce(p.element_types, 0) AS element_types, p.first_channel, p.last_channel
-FROM s LEFT JOIN p ON s.cable = p.cable AND s.troncon = p.troncon"""
