@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import json
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logloom import fs
@@ -96,7 +96,7 @@ def reload_occupancy_into(spark: SparkSession, report: DataFrame, path: str, max
         .partitionBy("_outcome")
         .parquet(stage)
     )
-    staged = spark.read.parquet(stage)
+    staged = spark.read.schema(conformed.withColumn("_outcome", F.lit("")).schema).parquet(stage)
     rejected = staged.where(F.col("_outcome") == "null_key").drop("_outcome")
     _quarantine(rejected, "section_occupancy")
     good = staged.where(F.col("_outcome") == "good").drop("_outcome")
@@ -154,9 +154,10 @@ def assign_load_batches(spark: SparkSession, data_dir: str, n: int = 10_000, see
     """Disjoint random batches of about ``n`` rows, stored partitioned by batch."""
     report = _report_with_ids(spark, data_dir)
     batched = inv.assign_batches(report, n, report.count(), seed, [F.col("_file"), F.col("_row")])
-    path = table_dir(spark, "occupancy_batches", f"n{n}-s{seed}")
-    batched.drop("_file", "_row").repartition("batch").write.mode("overwrite").partitionBy("batch").parquet(path)
-    return spark.read.parquet(path).select(*OCCUPANCY_COLUMNS, OCCUPANCY_VERSION, F.col("batch").cast("int"))
+    path = table_dir(spark, "occupancy_batches", fs.fingerprint(spark, *sources(data_dir, "section_occupancy")), f"n{n}-s{seed}")
+    batched = batched.drop("_file", "_row")
+    batched.repartition("batch").write.mode("overwrite").partitionBy("batch").parquet(path)
+    return spark.read.schema(batched.schema).parquet(path).select(*OCCUPANCY_COLUMNS, OCCUPANCY_VERSION, F.col("batch").cast("int"))
 
 
 def batched_occupancy_load(
@@ -169,32 +170,73 @@ def batched_occupancy_load(
 ) -> DataFrame:
     """Load the report into the keyed target batch after batch, resumably.
 
-    Each loaded batch is recorded in a progress folder next to the target;
-    a rerun (after a stop, or with ``max_batches`` reached) skips recorded
-    batches and continues with the first unloaded one.  The later change
-    time wins across batches, so the result equals a full reload whatever the
-    batch size.  A load is identified by its input, ``n``, ``seed`` and
-    ``run``; use a new ``run`` label to start over instead of resuming.
+    Each batch is written into a folder of its own, which is complete or
+    counts as unloaded; a rerun (after a stop, or with ``max_batches``
+    reached) continues with the first unloaded batch.  The batches are then
+    merged by key once, so what is written grows with the report and not with
+    the number of batches.  The later change time wins across batches, and the
+    result equals a full reload whatever the batch size.  A load is identified
+    by its input, ``n``, ``seed`` and ``run``; use a new ``run`` label to start
+    over instead of resuming.
     """
     batches = assign_load_batches(spark, data_dir, n, seed)
     run = f"{fs.fingerprint(spark, *sources(data_dir, 'section_occupancy'))}-n{n}-s{seed}{'-' + run if run else ''}"
     path = table_dir(spark, "occupancy_batched", run, "target")
-    progress = table_dir(spark, "occupancy_batched", run, "loaded")
-    total = batches.agg(F.max("batch")).first()[0]
-    done = 0
-    for b in range(0 if total is None else total + 1):
-        marker = f"{progress}/batch-{b}"
-        if fs.exists(spark, marker):
-            continue
-        if max_batches is not None and done >= max_batches:
-            break
-        good, rejected = conformed_occupancy(batches.where(F.col("batch") == b).drop("batch"))
-        keyed.upsert(good, path, PARTITION_KEY, CLUSTERING, OCCUPANCY_VERSION, batch_wins=False)
-        fs.write_marker(spark, marker, "loaded")
-        done += 1
+    loaded = table_dir(spark, "occupancy_batched", run, "loaded")
+    last = batches.agg(F.max("batch")).first()[0]
+    waiting = [b for b in range(0 if last is None else last + 1) if not fs.exists(spark, f"{loaded}/batch={b}/_SUCCESS")]
+    for b in waiting[:max_batches]:
+        good, _ = conformed_occupancy(batches.where(F.col("batch") == b).drop("batch"))
+        good.write.mode("overwrite").parquet(f"{loaded}/batch={b}")
+    if waiting or keyed.rows_path(spark, path) is None:
+        empty, _ = conformed_occupancy(batches.drop("batch").limit(0))
+        rows = spark.read.schema(empty.schema).parquet(loaded).drop("batch") if fs.exists(spark, loaded) else empty
+        keyed.reload(latest_occupancy(rows), path, PARTITION_KEY, CLUSTERING, OCCUPANCY_VERSION, fs.total_bytes(spark, loaded))
     return keyed.read(spark, path, OCCUPANCY_COLUMNS)
 
 
+#: Batches that carry only some columns: from which change time on, and which ones beside the key.
+PATCHES = (("2016-01-01 00:00:00", ("etat",)), ("2016-04-01 00:00:00", ("etat", "etat_comm")))
+
+
+def _changed_from(start: str):
+    """Whether a row changed at or after a UTC time, whatever the session time zone."""
+    return F.col(OCCUPANCY_VERSION) >= F.to_timestamp(F.lit(f"{start} +0000"), "yyyy-MM-dd HH:mm:ss Z")
+
+
+def patch_section_occupancy(spark: SparkSession, data_dir: str, patches=PATCHES) -> DataFrame:
+    """Merge batches that carry only some columns into the keyed occupancy target.
+
+    The target is loaded with the rows changed before the first patch. Each
+    patch then brings the rows changed until the next one, cut down to the
+    key and its own columns; all other columns keep what they had.
+    """
+    report = _report_with_ids(spark, data_dir)
+    path = table_dir(spark, "occupancy_patched", fs.fingerprint(spark, *sources(data_dir, "section_occupancy")))
+    reload_occupancy_into(spark, report.where(~_changed_from(patches[0][0])), path)
+    for (start, columns), (end, _) in zip(patches, [*patches[1:], (None, ())], strict=True):
+        rows = report.where(_changed_from(start) & ~_changed_from(end)) if end else report.where(_changed_from(start))
+        good, _ = conformed_occupancy(rows)
+        batch = latest_occupancy(good).select(*OCCUPANCY_KEY, *columns, OCCUPANCY_VERSION)
+        keyed.upsert(batch, path, PARTITION_KEY, CLUSTERING, OCCUPANCY_VERSION, batch_wins=True)
+    return keyed.read(spark, path, OCCUPANCY_COLUMNS)
+
+
+def occupancy_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every state of each occupancy record with the period in which it held.
+
+    Versions that change nothing continue a state. The last state of each key
+    has no end and is what a reload of the target keeps.
+    """
+    good, _ = conformed_occupancy(read_table(spark, data_dir, "section_occupancy"))
+    # One row for each key and change time, combined before the shuffle.
+    versions = inv.latest_per_key(good, [*OCCUPANCY_KEY, OCCUPANCY_VERSION], payload=inv.OCCUPANCY_PAYLOAD)
+    in_order = Window.partitionBy(*OCCUPANCY_KEY).orderBy(OCCUPANCY_VERSION)
+    state = F.struct(*inv.OCCUPANCY_PAYLOAD)
+    starts = versions.withColumn("_before", F.lag(state).over(in_order)).where(~F.col("_before").eqNullSafe(state))
+    return starts.select(*OCCUPANCY_COLUMNS, F.col(OCCUPANCY_VERSION).alias("valid_from"), F.lead(OCCUPANCY_VERSION).over(in_order).alias("valid_to"))
+
+
 def reload_cable_sections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reload the keyed cable-section table: distinct, trimmed after the distinct, one row per key."""
     elements = read_table(spark, data_dir, "cable_elements")
@@ -241,6 +283,32 @@ WITH c AS (SELECT {_OCC_SELECT}, maj_ts FROM section_occupancy
 SELECT {', '.join(OCCUPANCY_COLUMNS)} FROM c
 QUALIFY row_number() OVER (PARTITION BY {_KEY_SQL} ORDER BY {_LATEST_ORDER}) = 1"""
 
+
+
+def _latest_sql(changed: str) -> str:
+    """The rows to load among those changed at certain times."""
+    return RELOAD_SECTION_OCCUPANCY_SQL.replace("FROM section_occupancy", f"FROM (SELECT * FROM section_occupancy WHERE {changed})")
+
+
+def _patched_sql(stored: str, batch: str, columns: tuple[str, ...]) -> str:
+    cells = {c: f"CASE WHEN b.cable IS NULL THEN t.{c} ELSE b.{c} END" for c in columns} | {c: f"coalesce(t.{c}, b.{c})" for c in OCCUPANCY_KEY}
+    same = " AND ".join(f"t.{k} = b.{k}" for k in OCCUPANCY_KEY)
+    return f"SELECT {', '.join(f'{cells.get(c, f't.{c}')} AS {c}' for c in OCCUPANCY_COLUMNS)} FROM {stored} t FULL JOIN ({batch}) b ON {same}"
+
+
+PATCH_SECTION_OCCUPANCY_SQL = f"""
+WITH t0 AS ({_latest_sql("maj_ts < TIMESTAMPTZ '2016-01-01 00:00:00+00'")}),
+t1 AS ({_patched_sql("t0", _latest_sql("maj_ts >= TIMESTAMPTZ '2016-01-01 00:00:00+00' AND maj_ts < TIMESTAMPTZ '2016-04-01 00:00:00+00'"), ("etat",))})
+{_patched_sql("t1", _latest_sql("maj_ts >= TIMESTAMPTZ '2016-04-01 00:00:00+00'"), ("etat", "etat_comm"))}"""
+
+OCCUPANCY_HISTORY_SQL = f"""
+WITH c AS (SELECT {_OCC_SELECT}, maj_ts FROM section_occupancy WHERE {' AND '.join(f'{k} IS NOT NULL' for k in OCCUPANCY_KEY)}),
+v AS (SELECT * FROM c QUALIFY row_number() OVER (PARTITION BY {_KEY_SQL}, maj_ts ORDER BY {_LATEST_ORDER}) = 1),
+s AS (SELECT *, row({', '.join(inv.OCCUPANCY_PAYLOAD)}) AS state, maj_ts AS valid_from FROM v),
+n AS (SELECT *, lag(state) OVER k AS before, row_number() OVER k AS number FROM s WINDOW k AS (PARTITION BY {_KEY_SQL} ORDER BY maj_ts))
+SELECT {', '.join(OCCUPANCY_COLUMNS)}, valid_from, lead(valid_from) OVER (PARTITION BY {_KEY_SQL} ORDER BY valid_from) AS valid_to
+FROM (SELECT * FROM n WHERE number = 1 OR before IS DISTINCT FROM state)"""
+
 _BLANKS = r"'^[\x00-\x20]+|[\x00-\x20]+$'"
 _SECTION_OTHERS = [c for c in SECTION_COLUMNS if c not in SECTION_KEY]
 

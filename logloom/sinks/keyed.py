@@ -81,7 +81,11 @@ def _write_layout(
     )
     overwrite = "dynamic" if dynamic else "static"
     laid.write.mode("overwrite").option("partitionOverwriteMode", overwrite).partitionBy(BUCKET).parquet(folder)
-    return int(written.get["rows"])
+    rows = int(written.get["rows"])
+    if not rows and not dynamic:
+        # A table without rows has no folders; an empty file keeps its columns.
+        df.limit(0).write.mode("overwrite").parquet(f"{folder}/{BUCKET}=0")
+    return rows
 
 
 def read(spark: SparkSession, path: str, columns: Sequence[str] | None = None) -> DataFrame:
@@ -134,9 +138,12 @@ def upsert(
     by its other columns) is taken.  With ``batch_wins`` the batch row
     replaces the target row of the same key; otherwise the later version
     wins, which makes loading batches in any order give the same table.
-    Re-applying a batch changes nothing.  Only the buckets holding the
-    batch's partition keys are read and rewritten; their number is bounded
-    by the target's bucket count.
+
+    A batch may carry only some of the target's columns.  These are replaced,
+    also by a NULL it supplies, and the others keep their stored values; a new
+    key has NULL in them.  Re-applying a batch changes nothing.  Only the
+    buckets holding the batch's partition keys are read and rewritten; their
+    number is bounded by the target's bucket count.
     """
     spark = batch.sparkSession
     key = [partition_key, *clustering]
@@ -149,13 +156,23 @@ def upsert(
     touched = [r[0] for r in incoming.select(_bucket_of(partition_key, n)).distinct().collect()]
     if not touched:
         return
-    current = (
-        spark.read.parquet(folder)
-        .where(F.col(BUCKET).isin(touched))
-        .drop(BUCKET)
-        .withColumn(PRIORITY, F.lit(0))
-        .select(*incoming.columns)
-    )
-    merged = latest_per_key(incoming.unionByName(current), key, [PRIORITY, VERSION]).drop(PRIORITY)
+    stored = spark.read.parquet(folder).where(F.col(BUCKET).isin(touched)).drop(BUCKET).withColumn(PRIORITY, F.lit(0))
+    kept = [c for c in stored.columns if c not in incoming.columns]
+    merged = latest_per_key(incoming.unionByName(stored.select(*incoming.columns)), key, [PRIORITY, VERSION]).drop(PRIORITY)
+    if kept:
+        merged = _with_kept_cells(incoming, stored, key, kept)
     # Spark writes the touched buckets aside and moves them in when all are complete.
     _write_layout(merged, folder, partition_key, clustering, n, dynamic=True)
+
+
+def _with_kept_cells(incoming: DataFrame, stored: DataFrame, key: Sequence[str], kept: Sequence[str]) -> DataFrame:
+    """The latest supplied columns of each key beside the stored values of the columns in ``kept``.
+
+    Both are maxima over one grouping, so a key with very many rows in the
+    batch is combined before the shuffle and nothing is joined.
+    """
+    supplied = [PRIORITY, VERSION, *[c for c in incoming.columns if c not in (PRIORITY, VERSION, *key)]]
+    rows = incoming.withColumn("_stored", F.lit(False)).unionByName(stored.withColumn("_stored", F.lit(True)), allowMissingColumns=True)
+    cells = rows.groupBy(*key).agg(F.max(F.struct(*supplied)).alias("_new"), F.max(F.struct("_stored", *kept)).alias("_old"))
+    columns = {c: F.col(c) for c in key} | {c: F.col("_new")[c] for c in supplied} | {c: F.col("_old")[c] for c in kept}
+    return cells.select(*[columns[c].alias(c) for c in stored.columns if c != PRIORITY])

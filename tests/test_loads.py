@@ -164,3 +164,42 @@ def test_database_errors_are_raised(spark):
     assert not jdbc.table_exists(spark, url, "never_made")
     with pytest.raises(Exception, match="missing_database"):
         jdbc.table_exists(spark, "jdbc:derby:memory:missing_database", "light_log_copy")
+
+
+def test_a_batch_with_some_columns_leaves_the_others(spark):
+    path = os.path.join(_tmp(), "target")
+    stored = _rows(spark, [("p", "1", "a", 1), ("p", "2", "b", 1), ("q", "1", "c", 1)]).withColumn("note", F.concat(F.lit("note "), "val"))
+    keyed.reload(stored, path, "part", ["clus"], "ts")
+    batch = _rows(spark, [("p", "1", "older", 2), ("p", "1", None, 3), ("p", "9", "new", 2)])
+    for _ in range(2):
+        keyed.upsert(batch, path, "part", ["clus"], "ts")
+        got = {(r["part"], r["clus"]): (r["val"], r["note"]) for r in keyed.read(spark, path).collect()}
+        assert got == {("p", "1"): (None, "note a"), ("p", "2"): ("b", "note b"), ("q", "1"): ("c", "note c"), ("p", "9"): ("new", None)}
+
+
+def test_an_empty_target_can_be_read_and_filled(spark):
+    path = os.path.join(_tmp(), "target")
+    keyed.reload(_rows(spark, []), path, "part", ["clus"], "ts")
+    assert keyed.read(spark, path).count() == 0
+    keyed.upsert(_rows(spark, [("p", "1", "a", 1)]), path, "part", ["clus"], "ts")
+    assert [tuple(r) for r in keyed.read(spark, path, ["part", "clus", "val"]).collect()] == [("p", "1", "a")]
+
+
+def test_the_warehouse_report_loads_into_the_keyed_target(spark, odd):
+    from logloom.plans import inventory as plans
+    from logloom.plans import warehouse
+
+    report = warehouse.build_occupancy_report(spark, odd)
+    path = os.path.join(_tmp(), "target")
+    plans.reload_occupancy_into(spark, report, path)
+    keys = report.dropna(subset=plans.OCCUPANCY_KEY).select(*plans.OCCUPANCY_KEY).distinct().count()
+    assert keyed.read(spark, path).count() == keys > 0
+
+
+def test_a_stopped_batched_load_resumes(spark, odd):
+    from logloom.plans import inventory as plans
+
+    whole = sorted(map(str, plans.reload_section_occupancy(spark, odd).collect()))
+    part = plans.batched_occupancy_load(spark, odd, n=300, max_batches=2, run="stopped").count()
+    assert 0 < part < len(whole)
+    assert sorted(map(str, plans.batched_occupancy_load(spark, odd, n=300, run="stopped").collect())) == whole
