@@ -8,7 +8,7 @@ shuffle.  Orderings always break ties on the key, so results are stable.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logloom.functions.text import tokens
@@ -237,3 +237,23 @@ def visit_sessions(hits: DataFrame, gap_minutes: int = 30) -> DataFrame:
         )
         .select("client_ip", "domain", "started", "ended", "hits", "bytes_sent", "entry_request", "exit_request")
     )
+
+
+def visitor_retention(visits: DataFrame, domain: str) -> DataFrame:
+    """Monthly cohorts of a site's clients: how many first seen in a month return in each later one.
+
+    Each client is brought down to the set of its months, which is small
+    however many requests it made. Periods that aren't written YYYY-MM are
+    left out.
+    """
+    seen = for_domain(visits, domain).where(F.col("client_ip").isNotNull() & F.col("period").rlike(r"\A[0-9]{4}-(0[1-9]|1[0-2])\z"))
+    clients = seen.groupBy("client_ip").agg(F.collect_set("period").alias("months"))
+    returns = clients.select(F.array_min("months").alias("cohort"), F.explode("months").alias("period"))
+    counts = returns.groupBy("cohort", "period").agg(F.count("*").alias("visitors"))
+    sizes = counts.where("cohort = period").select("cohort", F.col("visitors").alias("size"))
+
+    def month(c: str) -> Column:
+        return 12 * F.substring(c, 1, 4).cast("int") + F.substring(c, 6, 2).cast("int")
+
+    later = (month("period") - month("cohort")).alias("months_later")
+    return counts.join(sizes, "cohort").select("cohort", "period", later, "visitors", (F.col("visitors") / F.col("size")).alias("share")).orderBy("cohort", "period")

@@ -14,13 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType, LongType, StringType, StructField, StructType
 
+from logloom import fs
 from logloom.functions.time import date_from_file_name, period
 from logloom.operators import parse, prepare, traffic
 from logloom.plans.common import materialized, sources
 from logloom.schemas import PARSED_SCHEMA, PREPARED_SCHEMA
 from logloom.session import table_dir
 from logloom.sinks import files
-from logloom.sources.lines import with_file_date
+from logloom.sources.lines import below_folder, read_daily_logs, with_file_date
 from logloom.sources.tables import read_table
 
 PARSED_COLUMNS = [f.name for f in PARSED_SCHEMA.fields]
@@ -42,11 +43,18 @@ SNAPSHOT_SCHEMA = StructType(
         StructField("outcome", StringType()),
     ]
 )
+#: What is known of a line by the file it came from.
+LOG_FILE = StructType([StructField("file_name", StringType()), StructField("log_date", DateType())])
 DAILY_SCHEMA = StructType(
     [f if f.name != "url" else StructField("request", StringType()) for f in PREPARED_SCHEMA.fields]
 )
 
 
+def _output(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Where a job writes its result, apart for each version of the input, so that a result read earlier stays."""
+    return table_dir(spark, name, fs.fingerprint(spark, *sources(data_dir, "log_lines")))
+
+
 def parsed_snapshot(spark: SparkSession, data_dir: str, rebuild: bool = False) -> DataFrame:
     """Every line once, with its parsed fields and outcome, stored as Parquet."""
 
@@ -97,11 +105,80 @@ def prepare_monthly_logs(
     an explicit schema.
     """
     prepared = prepare.prepare_monthly(parse_access_lines(spark, data_dir), aliases, excluded, token)
-    path = table_dir(spark, "prepared_monthly")
+    path = _output(spark, data_dir, "prepared_monthly")
     files.write_delimited(prepared, path, sep=";")
     return files.read_delimited_exact(spark, path, PREPARED_SCHEMA)
 
 
+def checked_log_files(spark: SparkSession, folder: str) -> DataFrame:
+    """All lines of the daily log files below ``folder``, plain or gzip, with their file, its day and their outcome.
+
+    The files are read once for each version of the folder.  Spark packs many
+    small ones into each task.  Rejected lines keep their text.
+    """
+
+    def checked() -> DataFrame:
+        lines = read_daily_logs(spark, folder)
+        name = F.regexp_replace(below_folder(F.col("file_name"), folder), r"\.gz$", "")
+        # What identifies a line here is its file.
+        return parse.with_outcome(lines.select(F.struct(name.alias("file_name"), "log_date").alias("line_id"), "line"))
+
+    schema = StructType([StructField("line_id", LOG_FILE), *[f for f in SNAPSHOT_SCHEMA.fields if f.name not in ("line_id", "file_name", "line_no")]])
+    return materialized(
+        spark, "log_files", [folder], lambda path: checked().write.mode("overwrite").partitionBy("outcome").parquet(path),
+        lambda path: spark.read.schema(schema).parquet(path),
+    )
+
+
+def prepare_log_files(
+    spark: SparkSession,
+    folder: str,
+    aliases: Mapping[str, str] = DEFAULT_ALIASES,
+    excluded: Sequence[str] = DEFAULT_EXCLUDED,
+    token: str = "-",
+) -> DataFrame:
+    """Main preparation from the daily log files themselves: each row keeps its file and the file's day.
+
+    The visit table is written as ``;``-delimited text and read back;
+    :func:`rejected_log_lines` gives the lines that are not in it.
+    """
+    good = checked_log_files(spark, folder).where("outcome = 'good'")
+    prepared = prepare.prepare_monthly(good, aliases, excluded, token).select("line_id.*", *PREPARED_COLUMNS[1:])
+    path = table_dir(spark, "prepared_log_files", fs.fingerprint(spark, folder))
+    files.write_delimited(prepared, path, sep=";")
+    return files.read_delimited_exact(spark, path, StructType([*LOG_FILE.fields, *PREPARED_SCHEMA.fields[1:]]))
+
+
+def rejected_log_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The quarantine of :func:`prepare_log_files`: file, its day, line and reason."""
+    rejected = checked_log_files(spark, folder).where("outcome <> 'good'")
+    return rejected.select("line_id.*", "line", F.col("outcome").alias("reason"))
+
+
+def log_file_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which days each server lacks a log file for, by month, and how many lines were fetched more than once.
+
+    Only files dated in their name count. A month without any file between a
+    server's first and last day is listed too.
+    """
+    lines = read_table(spark, data_dir, "log_lines").withColumn("day", F.when(F.col("file_name").endswith(".log"), date_from_file_name(F.col("file_name"))))
+    lines = lines.where("day IS NOT NULL")
+    # Copies of a line are combined before they meet.
+    distinct = lines.groupBy("file_name", "day", "line_no", F.sha2("line", 256).alias("text")).agg(F.count("*").alias("n"))
+    per_file = distinct.groupBy("file_name", "day").agg(F.count("*").alias("lines"), (F.sum("n") - F.count("*")).alias("repeated"))
+    server = F.regexp_extract("file_name", r"(?s)^(.*)/", 1)
+    per_day = per_file.withColumn("server", server).groupBy("server", F.trunc("day", "month").alias("month"), "day").agg(*[F.sum(c).alias(c) for c in ("lines", "repeated")], F.count("*").alias("files"))
+    months = per_day.groupBy("server", "month").agg(F.collect_set("day").alias("days"), *[F.sum(c).alias(c) for c in ("files", "lines", "repeated")])
+    spans = per_day.groupBy("server").agg(F.min("day").alias("first"), F.max("day").alias("last"))
+    step = F.expr("INTERVAL 1 MONTH")
+    every = spans.select("*", F.explode(F.sequence(F.trunc("first", "month"), F.trunc("last", "month"), step)).alias("month"))
+    wanted = F.sequence(F.greatest("first", "month"), F.least("last", F.last_day("month")))
+    missing = F.sort_array(F.array_except(wanted, F.coalesce("days", F.array().cast("array<date>"))))
+    counts = [F.coalesce(c, F.lit(0)).alias(a) for c, a in (("lines", "lines"), ("repeated", "repeated_lines"))]
+    found = every.join(months, ["server", "month"], "left")
+    return found.select("server", F.date_format("month", "yyyy-MM").alias("month"), F.coalesce("files", F.lit(0)).alias("files"), missing.alias("missing_days"), *counts).orderBy("server", "month")
+
+
 def prepare_daily_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Second preparation: IPv4 clients only, UTC day, fields unchanged, one delimited file.
 
@@ -109,7 +186,7 @@ def prepare_daily_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     where a field holds the separator or quotes, replacing earlier output.
     """
     daily = prepare.prepare_daily(parse_access_lines(spark, data_dir))
-    path = table_dir(spark, "prepared_daily")
+    path = _output(spark, data_dir, "prepared_daily")
     files.export_single_file(daily, path, sep=";", header=True)
     return files.read_delimited_exact(spark, path, DAILY_SCHEMA, header=True)
 
@@ -126,7 +203,7 @@ def visitors_end_to_end(
     by site, then count distinct clients per (site, month).
     """
     prepared = prepare.prepare_monthly(parse_access_lines(spark, data_dir), aliases, excluded)
-    path = table_dir(spark, "prepared_by_site")
+    path = _output(spark, data_dir, "prepared_by_site")
     files.write_partitioned(prepared, path, ["domain"])
     stored = spark.read.schema(PREPARED_SCHEMA).parquet(path)
     return traffic.unique_visitors(stored, by=["domain"])
@@ -165,7 +242,7 @@ def visit_sessions(spark: SparkSession, data_dir: str, gap_minutes: int = 30) ->
 def date_lines_from_file_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Date each line by the day in its file name; lines are stored partitioned by that day."""
     dated = with_file_date(read_table(spark, data_dir, "log_lines"))
-    path = table_dir(spark, "lines_by_day")
+    path = _output(spark, data_dir, "lines_by_day")
     files.write_partitioned(dated, path, ["log_date"])
     schema = StructType(
         [
@@ -188,9 +265,9 @@ def scrub_telemetry_lines(
     """Drop telemetry lines, rename the brand token in the rest; one output folder per source day."""
     lines = read_table(spark, data_dir, "log_lines").select("line_id", "file_name", "line")
     kept = prepare.scrub_lines(lines, marker, aliases).withColumn("day", date_from_file_name(F.col("file_name")))
-    path = table_dir(spark, "scrubbed_lines")
+    path = _output(spark, data_dir, "scrubbed_lines")
     files.write_partitioned(kept, path, ["day"], spread=["line_id"])
-    return spark.read.parquet(path).select("line_id", "file_name", "line")
+    return spark.read.schema(kept.schema).parquet(path).select("line_id", "file_name", "line")
 
 
 def filter_lines_containing(spark: SparkSession, data_dir: str, text: str = "/download/", keep: bool = True) -> DataFrame:
@@ -338,3 +415,17 @@ SELECT client_ip, domain, min(log_ts) AS started, max(log_ts) AS ended, count(*)
        CAST(sum(bytes_sent) AS BIGINT) AS bytes_sent,
        first(request ORDER BY log_ts, line_id) AS entry_request, last(request ORDER BY log_ts, line_id) AS exit_request
 FROM numbered GROUP BY client_ip, domain, visit"""
+
+_FILE_DAY = r"CAST(try_strptime(nullif(regexp_extract(file_name, '(\d{2}-\d{2}-\d{4})\.log$', 1), ''), '%d-%m-%Y') AS DATE)"
+
+LOG_FILE_COVERAGE_SQL = f"""
+WITH l AS (SELECT *, {_FILE_DAY} AS day, regexp_extract(file_name, '^(.*)/', 1, 's') AS server FROM log_lines),
+d AS (SELECT *, date_trunc('month', day) AS month FROM l WHERE day IS NOT NULL),
+m AS (SELECT server, month, count(DISTINCT file_name) AS files, count(DISTINCT (file_name, line_no, line)) AS lines, count(*) AS n FROM d GROUP BY ALL),
+s AS (SELECT server, min(day) AS first, max(day) AS last FROM d GROUP BY server),
+days AS (SELECT server, unnest(generate_series(first, last, INTERVAL 1 DAY))::DATE AS day FROM s),
+e AS (SELECT server, date_trunc('month', day) AS month,
+             coalesce(list(day ORDER BY day) FILTER ((server, day) NOT IN (SELECT (server, day) FROM d)), []) AS missing_days
+      FROM days GROUP BY ALL)
+SELECT server, strftime(month, '%Y-%m') AS month, coalesce(files, 0) AS files, missing_days, coalesce(lines, 0) AS lines, coalesce(n - lines, 0) AS repeated_lines
+FROM e LEFT JOIN m USING (server, month) ORDER BY server, month"""

@@ -18,6 +18,7 @@ from logloom.plans.common import sources
 from logloom.schemas import VISIT_HEADER, VISIT_SCHEMA
 from logloom.session import table_dir
 from logloom.sinks import files, tables
+from logloom.sources.lines import read_lines
 from logloom.sources.delimited import parse_visit_rows, positional_fields
 from logloom.sources.tables import read_table
 
@@ -203,6 +204,12 @@ def load_visit_partition(
     return _read_visits(spark, path).where(F.col("domain") == F.lit(partition))
 
 
+def visitor_retention(spark: SparkSession, folder: str, domain: str = "www.demo.example") -> DataFrame:
+    """Monthly visitor cohorts of one site, from its export files in and below ``folder``."""
+    rows = read_lines(spark, folder, recursive=True).select(F.col("line").alias("row"))
+    return traffic.visitor_retention(parse_visit_rows(rows), domain)
+
+
 def refresh_visit_table(spark: SparkSession, data_dir: str, name: str = "visit_table") -> DataFrame:
     """Register the partitioned visit table in the catalog and refresh its file listing.
 
