@@ -138,10 +138,10 @@ def test_no_job_evaluates_python(spark):
 def test_daily_export_is_one_file_with_one_header_and_quoted_fields(spark, sf001):
     from logloom import fs
     from logloom.plans import logs
-    from logloom.session import table_dir
 
-    rows = logs.prepare_daily_logs(spark, sf001).count()
-    parts = [f for f, _, _ in fs.list_files(spark, table_dir(spark, "prepared_daily"), ".csv")]
+    daily = logs.prepare_daily_logs(spark, sf001)
+    rows = daily.count()
+    parts = [f for f, _, _ in fs.list_files(spark, daily.inputFiles()[0].rpartition("/")[0], ".csv")]
     assert len(parts) == 1
     text = spark.read.text(parts[0], wholetext=True).first()[0]
     lines = text.split("\n")
