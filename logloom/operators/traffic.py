@@ -8,10 +8,13 @@ shuffle.  Orderings always break ties on the key, so results are stable.
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logloom.functions.text import tokens
+from logloom.functions.time import period
 
 
 def for_domain(df: DataFrame, domain: str | None, col: str = "domain") -> DataFrame:
@@ -195,11 +198,12 @@ def word_counts(lines: DataFrame, line_col: str = "line", by: list[str] | None =
     )
 
 
-def visit_sessions(hits: DataFrame, gap_minutes: int = 30) -> DataFrame:
+def visit_sessions(hits: DataFrame, gap_minutes: int = 30, with_referer: bool = False) -> DataFrame:
     """Visits of each client to each site: hits at most ``gap_minutes`` apart, in order of time.
 
     Needs ``client_ip``, ``domain``, ``log_ts``, ``line_id`` (orders hits of one
     instant), ``request`` and ``bytes_sent``; hits without a client are left out.
+    ``with_referer`` adds the ``referer`` of each visit's first hit.
 
     Hits within one stretch of the clock as long as the gap always belong
     together, so they are combined first, before any shuffle.  Only those
@@ -208,6 +212,7 @@ def visit_sessions(hits: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """
     gap = gap_minutes * 60
     seen = F.struct("log_ts", "line_id")
+    entry = ["request", "referer"] if with_referer else ["request"]
     stretches = (
         hits.where(F.col("client_ip").isNotNull())
         .groupBy("client_ip", "domain", F.floor(F.unix_seconds("log_ts") / gap).alias("_stretch"))
@@ -216,8 +221,8 @@ def visit_sessions(hits: DataFrame, gap_minutes: int = 30) -> DataFrame:
             F.max("log_ts").alias("ended"),
             F.count(F.lit(1)).alias("hits"),
             F.sum("bytes_sent").alias("bytes_sent"),
-            F.min_by("request", seen).alias("entry_request"),
             F.max_by("request", seen).alias("exit_request"),
+            *[F.min_by(c, seen).alias(f"entry_{c}") for c in entry],
         )
     )
     order = Window.partitionBy("client_ip", "domain").orderBy("_stretch")
@@ -228,17 +233,33 @@ def visit_sessions(hits: DataFrame, gap_minutes: int = 30) -> DataFrame:
         .withColumn("_visit", F.sum("_starts").over(order))
         .groupBy("client_ip", "domain", "_visit")
         .agg(
-            F.min_by("entry_request", "started").alias("entry_request"),
             F.max_by("exit_request", "started").alias("exit_request"),
+            *[F.min_by(f"entry_{c}", "started").alias(f"entry_{c}") for c in entry],
             F.min("started").alias("started"),
             F.max("ended").alias("ended"),
             F.sum("hits").alias("hits"),
             F.sum("bytes_sent").alias("bytes_sent"),
         )
-        .select("client_ip", "domain", "started", "ended", "hits", "bytes_sent", "entry_request", "exit_request")
+        .select("client_ip", "domain", "started", "ended", "hits", "bytes_sent", "entry_request", "exit_request", *[f"entry_{c}" for c in entry[1:]])
     )
 
 
+def traffic_sources(visits: DataFrame) -> DataFrame:
+    """How many visits, and by how many clients, each referring host began, per site and month.
+
+    Takes visits with ``entry_referer``.  The host is what stands between ``://``
+    and the next ``/``, ``?``, ``#`` or ``:``; a visit without one is ``direct``.
+    Clients are counted once each after their visits were added up, so a source
+    that begins most visits is combined before it is shuffled.
+    """
+    host = F.regexp_extract("entry_referer", "://([^/?#:]*)", 1)
+    lower = F.translate(host, string.ascii_uppercase, string.ascii_lowercase)
+    source = F.coalesce(F.nullif(lower, F.lit("")), F.lit("direct")).alias("source")
+    clients = visits.groupBy("domain", period(F.col("started")).alias("period"), source, "client_ip").agg(F.count("*").alias("visits"))
+    totals = clients.groupBy("domain", "period", "source").agg(F.sum("visits").alias("visits"), F.count("*").alias("clients"))
+    return totals.orderBy("domain", "period", F.desc("visits"), "source")
+
+
 def visitor_retention(visits: DataFrame, domain: str) -> DataFrame:
     """Monthly cohorts of a site's clients: how many first seen in a month return in each later one.
 

@@ -235,8 +235,17 @@ def visit_sessions(spark: SparkSession, data_dir: str, gap_minutes: int = 30) ->
     A line that was stored twice is one hit.  Late lines count at their own
     time, whatever file they came in.
     """
+    return traffic.visit_sessions(_single_hits(spark, data_dir), gap_minutes)
+
+
+def _single_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = read_table(spark, data_dir, "log_lines").groupBy("file_name", "line_no", "line").agg(F.min("line_id").alias("line_id"))
-    return traffic.visit_sessions(parse.parse_access_logs(lines), gap_minutes)
+    return parse.parse_access_logs(lines)
+
+
+def traffic_sources(spark: SparkSession, data_dir: str, gap_minutes: int = 30) -> DataFrame:
+    """Which hosts send visitors to each site, by month: each visit counts for the referer it began with."""
+    return traffic.traffic_sources(traffic.visit_sessions(_single_hits(spark, data_dir), gap_minutes, with_referer=True))
 
 
 def date_lines_from_file_names(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -400,7 +409,7 @@ SELECT strftime(log_ts AT TIME ZONE 'UTC', '%B %Y') AS period, count(DISTINCT cl
 FROM parsed WHERE domain = 'www.snapwise.example'
 GROUP BY period ORDER BY total, period"""
 
-VISIT_SESSIONS_SQL = f"""
+_VISITS = f"""
 WITH hits AS (
   SELECT p.* FROM ({PARSE_ACCESS_LINES_SQL}) p
   WHERE client_ip IS NOT NULL
@@ -410,12 +419,25 @@ marked AS (
   FROM hits WINDOW w AS (PARTITION BY client_ip, domain ORDER BY log_ts, line_id)),
 numbered AS (
   SELECT *, sum(starts) OVER (PARTITION BY client_ip, domain ORDER BY log_ts, line_id ROWS UNBOUNDED PRECEDING) AS visit
-  FROM marked)
+  FROM marked)"""
+
+VISIT_SESSIONS_SQL = f"""{_VISITS}
 SELECT client_ip, domain, min(log_ts) AS started, max(log_ts) AS ended, count(*) AS hits,
        CAST(sum(bytes_sent) AS BIGINT) AS bytes_sent,
        first(request ORDER BY log_ts, line_id) AS entry_request, last(request ORDER BY log_ts, line_id) AS exit_request
 FROM numbered GROUP BY client_ip, domain, visit"""
 
+TRAFFIC_SOURCES_SQL = f"""{_VISITS},
+visits AS (
+  SELECT client_ip, domain, strftime(min(log_ts), '%Y-%m') AS period, arg_min_null(referer, (log_ts, line_id)) AS referer
+  FROM numbered GROUP BY client_ip, domain, visit),
+hosts AS (
+  SELECT *, split_part(split_part(split_part(split_part(substr(referer, strpos(referer, '://') + 3), '/', 1), '?', 1), '#', 1), ':', 1) AS host
+  FROM visits)
+SELECT domain, period, CASE WHEN contains(referer, '://') AND host <> '' THEN lower(host) ELSE 'direct' END AS source,
+       count(*) AS visits, count(DISTINCT client_ip) AS clients
+FROM hosts GROUP BY ALL ORDER BY domain, period, visits DESC, source"""
+
 _FILE_DAY = r"CAST(try_strptime(nullif(regexp_extract(file_name, '(\d{2}-\d{2}-\d{4})\.log$', 1), ''), '%d-%m-%Y') AS DATE)"
 
 LOG_FILE_COVERAGE_SQL = f"""
