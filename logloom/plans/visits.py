@@ -187,19 +187,21 @@ def load_visit_partition(
     """Append one export file into the named site partition of a partitioned visit table.
 
     The table begins as a copy of the loaded visit table and then only grows;
-    a file that was already loaded into the partition is skipped.  The
+    a file that was already loaded into the partition is skipped, and one whose
+    load was stopped half-way is put in place of what it left.  The
     appended rows take the partition value whatever their own site.  Returns
     that partition afterwards.
     """
-    folder = table_dir(spark, "visits_by_site", fs.fingerprint(spark, *sources(data_dir, "visit_rows")))
+    folder = table_dir(spark, "visits_by_load", fs.fingerprint(spark, *sources(data_dir, "visit_rows")))
     path = f"{folder}/table"
     visits = load_visit_table(spark, data_dir)
     if not fs.exists(spark, f"{path}/_SUCCESS"):
-        files.write_partitioned(visits, path, ["domain"])
-    loaded = f"{folder}/loaded/{hashlib.sha1(f'{partition}|{file_name}'.encode()).hexdigest()}"
+        files.write_partitioned(visits.withColumn("load", F.lit("first")), path, ["domain", "load"])
+    load = hashlib.sha1(file_name.encode()).hexdigest()
+    loaded = f"{folder}/loaded/{hashlib.sha1(partition.encode()).hexdigest()}-{load}"
     if not fs.exists(spark, loaded):
         one_file = visits.where(F.col("file_name") == F.lit(file_name)).drop("domain")
-        files.append_partition(one_file, path, "domain", partition)
+        files.load_partition(one_file, path, {"domain": partition, "load": load})
         fs.write_marker(spark, loaded, file_name)
     return _read_visits(spark, path).where(F.col("domain") == F.lit(partition))
 
@@ -260,7 +262,7 @@ def bulk_load_visits_sql(
     url = url or jdbc.private_database_url(spark)
     rows = repair_visit_rows(spark, data_dir).select(*REPAIRED_NAMES)
     jdbc.bulk_load(rows, url, table, batch_size=batch_size, mode="overwrite")
-    return jdbc.read_table(spark, url, table).select(*REPAIRED_NAMES)
+    return jdbc.read_table(spark, url, table, split_col="period").select(*REPAIRED_NAMES)
 
 
 # Reference SQL (DuckDB dialect) stating what the jobs above return, over the

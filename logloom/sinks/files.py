@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 # How delimited files written here spell NULL (distinct from the empty string).
@@ -106,12 +107,12 @@ def write_partitioned(
     laid.write.mode(mode).format(fmt).options(**(options or {})).partitionBy(*by).save(path)
 
 
-def append_partition(df: DataFrame, path: str, column: str, value: str, fmt: str = "parquet") -> None:
-    """Append rows into the named partition ``column=value`` of a partitioned table.
+def load_partition(df: DataFrame, path: str, values: Mapping[str, str], fmt: str = "parquet") -> None:
+    """Write rows as the partition named by ``values`` of a table partitioned by these columns.
 
-    The value is assigned by the load, not read from the rows, like a static
-    ``INSERT INTO ... PARTITION (column = value)``.
+    The values are assigned by the load, not read from the rows.  Only this
+    partition is replaced, so a load that names itself in one of the values
+    can be repeated after a stop without doubling its rows.
     """
-    from pyspark.sql import functions as F
-
-    df.withColumn(column, F.lit(value)).write.mode("append").format(fmt).partitionBy(column).save(path)
+    named = df.withColumns({column: F.lit(value) for column, value in values.items()})
+    named.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").format(fmt).partitionBy(*values).save(path)

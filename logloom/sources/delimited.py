@@ -71,10 +71,13 @@ def positional_fields(rows: DataFrame, picks: dict[str, int], row_col: str = "ro
 
 
 def read_light_log(spark: SparkSession, path: str | list[str], header: bool = True) -> DataFrame:
-    """Read the light visit CSV (IP, site, month, request), names from the schema."""
+    """Read the light visit CSV (IP, site, month, request) in and below ``path``, names from the schema.
+
+    Quotes inside a quoted field are doubled; backslashes are ordinary text.
+    """
     return (
         spark.read.schema(LIGHT_SCHEMA)
-        .option("header", str(header).lower())
+        .options(header=str(header).lower(), escape='"', recursiveFileLookup="true")
         .csv(path)
         .withColumn("file_name", F.col("_metadata.file_path"))
     )

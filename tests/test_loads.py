@@ -203,3 +203,44 @@ def test_a_stopped_batched_load_resumes(spark, odd):
     part = plans.batched_occupancy_load(spark, odd, n=300, max_batches=2, run="stopped").count()
     assert 0 < part < len(whole)
     assert sorted(map(str, plans.batched_occupancy_load(spark, odd, n=300, run="stopped").collect())) == whole
+
+
+def test_parts_are_loaded_once_whenever_a_load_stops(spark, monkeypatch):
+    from logloom.sinks import jdbc
+
+    url, columns = jdbc.private_database_url(spark), "id long, name string, part string"
+    jdbc.load_parts(spark.createDataFrame([(1, "a", "f1"), (2, "b", "f1")], columns), url, "arrivals")
+    second = spark.createDataFrame([(1, "c", "f2"), (2, "d", "f1")], columns)
+    # One of its parts is known, so the ledger refuses it after the rows were moved.
+    with pytest.raises(Exception, match="duplicate key"):
+        jdbc.load_parts(second, url, "arrivals")
+    assert jdbc.loaded_parts(spark, url, "arrivals") == {"f1"} and jdbc.read_table(spark, url, "arrivals").count() == 2
+    with monkeypatch.context() as stopped:
+        stopped.setattr(jdbc, "_execute", lambda *_: None)
+        jdbc.load_parts(second.where("part = 'f2'"), url, "arrivals")
+    assert jdbc.read_table(spark, url, "arrivals").count() == 2
+    jdbc.load_parts(second.where("part = 'f2'"), url, "arrivals")
+    assert sorted(map(tuple, jdbc.read_table(spark, url, "arrivals").collect())) == [(1, "a"), (2, "b"), (3, "c")]
+
+
+def test_several_connections_share_a_table_without_ids(spark, monkeypatch):
+    from logloom.sinks import jdbc
+
+    monkeypatch.setattr(jdbc, "ROWS_PER_CONNECTION", 5)
+    url = jdbc.private_database_url(spark)
+    texts = [None, None, "", "it's", "B", *"aabbbbbbbbbccddeeff"]
+    jdbc.bulk_load(spark.createDataFrame([(t,) for t in texts], "word string"), url, "words")
+    read = jdbc.read_table(spark, url, "words", split_col="word")
+    assert read.rdd.getNumPartitions() > 3
+    assert sorted(r[0] or "" for r in read.collect()) == sorted(t or "" for t in texts)
+
+
+def test_a_partition_load_that_is_repeated_replaces_its_own_rows(spark, tmp_path):
+    from logloom.sinks import files
+
+    path, rows = f"{tmp_path}/table", spark.createDataFrame([(1,), (2,)], "n int")
+    for load in ("first", "second", "second"):
+        files.load_partition(rows, path, {"site": "a/b=c", "load": load})
+    assert sorted((r["n"], r["site"], r["load"]) for r in spark.read.parquet(path).collect()) == [
+        (n, "a/b=c", load) for n in (1, 2) for load in ("first", "second")
+    ]
