@@ -5,6 +5,11 @@ is seen of a line is its speaker marker (`User:`, `<|assistant|>`, `### Bot`)
 and some features of its shape. The model is learned by counting over lines
 whose roles are known. The Viterbi path through a transcript then gives every
 line its role, also where a marker is missing, unknown, or part of the text.
+
+A transcript of any length can be stored in stretches. Each stretch tells the
+best path between any two states at its ends, from which follow the states at
+all ends on the best path through the whole. Every stretch is then decoded
+between its own.
 """
 
 from __future__ import annotations
@@ -32,6 +37,8 @@ SMOOTHING = 0.1
 #: Written around each turn. Texts that hold these strings get a blank put into them.
 OPEN, CLOSE = "<|{role}|>\n", "<|end|>\n"
 TURNS = "array<struct<role: string, text: string>>"
+#: States of a stretch's first and last line, and how it joins its neighbours.
+ENDS = "struct<first: int, last: int, after_blank: boolean, goes_on: boolean, gone_on: boolean>"
 
 
 def split_marker(line: str) -> tuple[int, str]:
@@ -50,9 +57,9 @@ def line_features(line: str, after_blank: bool) -> tuple[int, int]:
     return marker, length * 4 + 2 * rest.rstrip().endswith("?") + after_blank
 
 
-def _seen(text: str) -> list[tuple[int, int]]:
+def _seen(text: str, after_blank: bool = False) -> list[tuple[int, int]]:
     lines = text.split("\n")
-    return [line_features(line, i > 0 and not lines[i - 1].strip()) for i, line in enumerate(lines)]
+    return [line_features(line, not lines[i - 1].strip() if i else after_blank) for i, line in enumerate(lines)]
 
 
 @dataclass(frozen=True)
@@ -65,6 +72,11 @@ class TurnModel:
     markers: np.ndarray
     shapes: np.ndarray
 
+    def chances(self, seen: list[tuple[int, int]]) -> np.ndarray:
+        """Log chance of what is seen of each line, by state."""
+        marker, shape = np.array(seen).T
+        return self.markers[:, marker].T + self.shapes[:, shape].T
+
 
 def learn_turns(turns: DataFrame) -> TurnModel:
     """Count over labelled turns: previous_role (null for a first turn), role, and text as it stands in a transcript.
@@ -114,18 +126,57 @@ def learn_turns(turns: DataFrame) -> TurnModel:
     return TurnModel(roles, *(np.log(a / a.sum(-1, keepdims=True)) for a in (starts, steps, markers, shapes)))
 
 
-def decode_turns(text: str, model: TurnModel) -> list[dict]:
-    """The turns of a transcript by its most likely path; time and memory grow with its lines."""
-    if not text.strip() or not model.roles:
+def stretch_paths(text: str, model: TurnModel) -> dict:
+    """What joining stretches needs of one: the best paths from each state of its first line to each of its last.
+
+    What is seen of the first line depends on the line before it, so its
+    chances stand apart: first without, then with a blank line before.
+    """
+    chances = model.chances(_seen(text))
+    best = np.where(np.eye(len(model.starts), dtype=bool), 0.0, -np.inf)
+    for line in chances[1:]:
+        best = (best[:, :, None] + model.steps).max(1) + line
+    first = [model.chances(_seen(text.split("\n", 1)[0], blank))[0] for blank in (False, True)]
+    return {"paths": best.ravel().tolist(), "firsts": np.concatenate(first).tolist(), "ends_blank": not text.rpartition("\n")[2].strip(), "blank": not text.strip()}
+
+
+def join_stretches(stretches: list[dict], model: TurnModel) -> list[dict]:
+    """The states at both ends of each stretch on the best path through all, given in order; none if all are blank."""
+    if all(s["blank"] for s in stretches) or not model.roles:
         return []
-    seen = np.array(_seen(text))
-    chances = model.markers[:, seen[:, 0]].T + model.shapes[:, seen[:, 1]].T
-    best, back = model.starts + chances[0], np.zeros(chances.shape, np.int16)
+    states, before, ways = len(model.starts), model.starts, []
+    blanks = [False, *(s["ends_blank"] for s in stretches[:-1])]
+    for number, (stretch, blank) in enumerate(zip(stretches, blanks, strict=True)):
+        into = before[None, :] if not number else before[:, None] + model.steps
+        paths = (into.max(0) + np.reshape(stretch["firsts"], (2, states))[int(blank)])[:, None] + np.reshape(stretch["paths"], (states, states))
+        # For each last state the best first one, and for each first state the best last one of the stretch before.
+        ways.append((paths.argmax(0).astype(np.int16), into.argmax(0).astype(np.int16)))
+        before = paths.max(0)
+    last, found, gone_on = int(before.argmax()), [], False
+    for number in range(len(stretches) - 1, -1, -1):
+        first = int(ways[number][0][last])
+        goes_on = number > 0 and first % 2 == 1
+        found.append({"first": first, "last": last, "after_blank": blanks[number], "goes_on": goes_on, "gone_on": gone_on})
+        last, gone_on = int(ways[number][1][first]), goes_on
+    return found[::-1]
+
+
+def decode_turns(text: str, model: TurnModel, ends: dict | None = None) -> list[dict]:
+    """The turns of a transcript by its most likely path; time and memory grow with its lines.
+
+    `ends`, from `join_stretches`, is for a stretch of a longer transcript. Its
+    first turn may go on with the last one of the stretch before.
+    """
+    if not model.roles or not (ends or text.strip()):
+        return []
+    chances = model.chances(_seen(text, bool(ends and ends["after_blank"])))
+    starts = np.where(np.arange(len(model.starts)) == ends["first"], 0.0, -np.inf) if ends else model.starts
+    best, back = starts + chances[0], np.zeros(chances.shape, np.int16)
     for i in range(1, len(chances)):
         ways = best[:, None] + model.steps
         back[i] = ways.argmax(0)
         best = ways.max(0) + chances[i]
-    state, path = int(best.argmax()), []
+    state, path = ends["last"] if ends else int(best.argmax()), []
     for i in range(len(chances) - 1, -1, -1):
         path.append(state)
         state = int(back[i, state])
@@ -135,25 +186,70 @@ def decode_turns(text: str, model: TurnModel) -> list[dict]:
             turns.append((model.roles[state // 2], [split_marker(line)[1]]))
         else:
             turns[-1][1].append(line)
-    return [{"role": role, "text": "\n".join(lines).strip()} for role, lines in turns]
+    texts = ["\n".join(lines) for _, lines in turns]
+    # Blank lines are cut off where a turn begins or ends, not between two stretches of it.
+    texts = [t if ends and ends["goes_on"] and i == 0 else t.lstrip() for i, t in enumerate(texts)]
+    texts = [t if ends and ends["gone_on"] and i == len(texts) - 1 else t.rstrip() for i, t in enumerate(texts)]
+    return [{"role": role, "text": text} for (role, _), text in zip(turns, texts, strict=True)]
 
 
-def parse_turns(text: Column, model: TurnModel) -> Column:
-    """The turns (role, text) of each whole transcript; none for null, empty or blank ones."""
+def parse_turns(text: Column, model: TurnModel, ends: Column | None = None) -> Column:
+    """The turns (role, text) of each whole transcript, or stretch with its `ends`; none for null, empty or blank transcripts."""
 
     @F.arrow_udf(TURNS)
-    def parsed(texts: pa.Array) -> pa.Array:
+    def parsed(texts: pa.Array, ends: pa.Array) -> pa.Array:
         kind = pa.list_(pa.struct([("role", pa.string()), ("text", pa.string())]))
-        return pa.array([decode_turns(text.as_py() or "", model) for text in texts], kind)
+        return pa.array([decode_turns(text.as_py() or "", model, end.as_py()) for text, end in zip(texts, ends, strict=True)], kind)
+
+    return parsed(text, F.lit(None).cast(ENDS) if ends is None else ends)
 
-    return parsed(text)
 
+def parse_stretches(stretches: DataFrame, model: TurnModel, transcript: str = "conv_id", place: str = "part", text: str = "text") -> DataFrame:
+    """`stretches` with their turns, goes_on and gone_on, as if each transcript had been decoded as a whole.
 
-def render_turns(turns: Column) -> Column:
-    """Canonical text of an array of turns; empty for none."""
+    A stretch is a run of whole lines, and `place` orders those of a transcript;
+    no two may share a place. goes_on tells that the first turn goes on with
+    the last one of the stretch before, gone_on that the last turn does in the
+    next. Null ids are one transcript. Columns with the three names are
+    replaced. Only a few numbers for each stretch meet in one task.
+    """
+    several = stretches.groupBy(F.col(transcript).alias("_transcript")).agg(F.count("*").alias("_n")).where("_n > 1").drop("_n")
+    long = stretches.select(F.col(transcript).alias("_id"), F.col(place).alias("_place"), F.col(text).alias("_text"))
+    long = long.join(several, F.col("_id").eqNullSafe(F.col("_transcript")), "left_semi")
+    kinds = {f.name: f.dataType.simpleString() for f in long.schema}
+    summary = pa.struct([("paths", pa.list_(pa.float64())), ("firsts", pa.list_(pa.float64())), ("ends_blank", pa.bool_()), ("blank", pa.bool_())])
+    states = pa.struct([("first", pa.int32()), ("last", pa.int32()), ("after_blank", pa.bool_()), ("goes_on", pa.bool_()), ("gone_on", pa.bool_())])
+
+    @F.arrow_udf("struct<paths: array<double>, firsts: array<double>, ends_blank: boolean, blank: boolean>")
+    def summed(texts: pa.Array) -> pa.Array:
+        return pa.array([stretch_paths(t.as_py() or "", model) for t in texts], summary)
+
+    def joined(group: pa.Table) -> pa.Table:
+        group = group.sort_by("_place")
+        found = join_stretches(group["_summary"].to_pylist(), model)
+        return group.slice(0, len(found)).select(["_id", "_place"]).append_column("_ends", pa.array(found, states))
+
+    schema = f"_id {kinds['_id']}, _place {kinds['_place']}, _ends {ENDS}"
+    ends = long.select("_id", "_place", summed(F.col("_text")).alias("_summary")).groupBy("_id").applyInArrow(joined, schema)
+    same = F.col(transcript).eqNullSafe(F.col("_id")) & F.col(place).eqNullSafe(F.col("_place"))
+    known = stretches.join(ends, same, "left").drop("_id", "_place")
+    flags = {c: F.coalesce(F.col("_ends")[c], F.lit(False)) for c in ("goes_on", "gone_on")}
+    return known.withColumns({"turns": parse_turns(F.col(text), model, F.col("_ends")), **flags}).drop("_ends")
+
+
+def render_turns(turns: Column, goes_on: Column | None = None, gone_on: Column | None = None) -> Column:
+    """Canonical text of an array of turns; empty for none.
+
+    With the flags of `parse_stretches`, the texts of a transcript's stretches
+    put together are that of the whole.
+    """
 
     def rendered(turn: Column) -> Column:
         safe = F.replace(turn["text"], F.lit("<|"), F.lit("< |"))
         return F.concat(F.lit(OPEN.split("{role}")[0]), turn["role"], F.lit(OPEN.split("{role}")[1]), safe, F.lit("\n" + CLOSE))
 
-    return F.array_join(F.transform(turns, rendered), "")
+    chat = F.array_join(F.transform(turns, rendered), "")
+    if goes_on is not None:
+        opened = F.char_length(F.try_element_at(turns, F.lit(1))["role"]) + len(OPEN.replace("{role}", ""))
+        chat = F.when(goes_on, F.substr(chat, opened + 1)).otherwise(chat)
+    return chat if gone_on is None else F.when(gone_on, F.substr(chat, F.lit(1), F.char_length(chat) - len(CLOSE))).otherwise(chat)

@@ -13,6 +13,7 @@ import tempfile
 import numpy as np
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 
 from logloom.llm import byte_bpe, decontaminate, language_id, ngram_join, order_minhash, secret_scan, shards, token_files, transcripts, warc
 
@@ -237,6 +238,31 @@ def test_roles_are_recovered_without_markers(spark):
     assert transcripts.decode_turns(" \n", model) == []
 
 
+def test_stretches_of_a_transcript_are_decoded_as_the_whole(spark):
+    # Invented chat lines, some without a marker.
+    rng = random.Random(5)
+    kinds = {"user": ["User: how far is it?", "and when?", "User: thanks"], "assistant": ["Assistant: It is ten miles.", "Take the train.\n\nIt is quick.", "Bot: yes"]}
+    rows = [(rng.choice([None, *kinds]), role, rng.choice(texts)) for role, texts in kinds.items() for _ in range(60)]
+    model = transcripts.learn_turns(spark.createDataFrame(rows, "previous_role string, role string, text string"))
+    lines = [[x for _ in range(rng.randint(1, 60)) for x in rng.choice(kinds[rng.choice([*kinds])]).split("\n")] for _ in range(30)]
+    stretches = []
+    for number, transcript in enumerate(lines):
+        cuts = sorted({0, len(transcript), *(rng.randint(0, len(transcript)) for _ in range(number % 6))})
+        stretches += [(number, i, "\n".join(transcript[a:b]), 7) for i, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True))]
+    stretches += [(None, 0, None, 7), (None, 1, " ", 7), (99, 0, "", 7)]
+    table = spark.createDataFrame(stretches, "conv_id int, part int, text string, goes_on int")
+    parsed = transcripts.parse_stretches(table, model)
+    whole = transcripts.parse_turns(F.col("text"), model)
+    texts = spark.createDataFrame([(i, "\n".join(x)) for i, x in enumerate(lines)], "conv_id int, text string")
+    want = {r[0]: r[1] for r in texts.select("conv_id", transcripts.render_turns(whole)).collect()} | {None: "", 99: ""}
+    got: dict = {}
+    for r in parsed.select("conv_id", "part", transcripts.render_turns(F.col("turns"), F.col("goes_on"), F.col("gone_on"))).orderBy("conv_id", "part").collect():
+        got[r[0]] = got.get(r[0], "") + r[2]
+    assert {k: re.sub(r"\n+", "\n", v) for k, v in got.items()} == {k: re.sub(r"\n+", "\n", v) for k, v in want.items()}
+    assert parsed.where("goes_on").count() > 3
+    assert transcripts.parse_stretches(table.limit(0), model).count() == 0
+
+
 @pytest.mark.parametrize("size", [1, 5, 8, 10])
 def test_window_hashes_depend_on_words_and_order(size):
     from logloom.llm.words import window_hashes
