@@ -150,6 +150,25 @@ def test_shards_keep_equal_texts_together_and_number_rows_without_gaps(spark):
     assert shards.with_shards(frame(spark, odd_texts()).limit(0)).count() == 0
 
 
+def test_shards_are_cut_between_single_groups(spark, monkeypatch):
+    # Two first ranges hold all groups, so every cut falls within one.
+    monkeypatch.setattr(shards, "RANGES", 2)
+    monkeypatch.setattr(shards, "PIECES", 4)
+    texts = [some_text(i % 90, 5 + i % 7) for i in range(300)] + ["x" * 400] * 40
+    docs = frame(spark, texts).withColumn("_place", F.lit("kept"))
+    rows = shards.with_shards(docs, shards=5)
+    assert rows.columns == ["doc_id", "node", "_place", "_size", "_shard", "_slot"]
+    of, groups = {}, {}
+    for r in rows.collect():
+        assert r["_place"] == "kept" and of.setdefault(texts[r.doc_id], r["_shard"]) == r["_shard"]
+        groups[texts[r.doc_id]] = groups.get(texts[r.doc_id], 0) + r["_size"]
+    hashes = docs.select("text", F.xxhash64("text").alias("h")).distinct().orderBy("h").collect()
+    got = [sum(groups[t] for t in groups if of[t] == shard) for shard in range(5)]
+    assert [of[r.text] for r in hashes] == sorted(of[r.text] for r in hashes)
+    # The large group fills a shard of its own, and no cut could make the fullest one smaller.
+    assert max(got) == shards.smallest_capacity(np.array([groups[r.text] for r in hashes]), 5)
+
+
 def test_languages_of_held_out_texts(spark):
     from pyspark.sql import functions as F
 
