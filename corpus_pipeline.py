@@ -23,13 +23,14 @@ from logloom.session import scratch_dir, source_path
 
 #: Rows that Spark hands to Python at once. Texts are long, and several copies of a batch are held.
 BATCH_ROWS = 1000
+BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
 #: Texts that the language model is less sure of are rejected.
 LEAST_SCORE = 0.5
 
 
 def _hand_over_few(spark: SparkSession) -> None:
-    """Keep the batches of whole texts small in this session."""
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
+    """Keep the batches of whole texts small in this session; a stage's result is computed only after it returns."""
+    spark.conf.set(BATCH_SETTING, BATCH_ROWS)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,8 +38,9 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     _hand_over_few(spark)
     model = language_id.train(docs)
     found = language_id.predict(F.col("text"), model)
-    known = docs.withColumn("_found", found).where((F.col("_found.lang") != language_id.UNDETERMINED) & (F.col("_found.score") >= LEAST_SCORE))
-    return known.drop("_found")
+    # The documents' own columns stay in a struct, whatever they are called.
+    known = docs.select(F.struct("*").alias("doc"), found.alias("found"))
+    return known.where((F.col("found.lang") != language_id.UNDETERMINED) & (F.col("found.score") >= LEAST_SCORE)).select("doc.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -82,10 +84,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents table and return the last one's result."""
+    """Apply all stages to the documents table and return the last one's result; the session's settings stay as they were."""
+    before = spark.conf.get(BATCH_SETTING)
     docs, folder = spark.read.parquet(source_path(sf_dir, "documents")), scratch_dir(spark, "corpus")
-    for number, (_, stage) in enumerate(STAGES):
-        path = f"{folder}/{number}"
-        stage(spark, docs, sf_dir).write.parquet(path)
-        docs = spark.read.parquet(path)
+    try:
+        for number, (_, stage) in enumerate(STAGES):
+            path = f"{folder}/{number}"
+            stage(spark, docs, sf_dir).write.parquet(path)
+            docs = spark.read.parquet(path)
+    finally:
+        spark.conf.set(BATCH_SETTING, before)
     return docs
