@@ -185,9 +185,10 @@ def batched_occupancy_load(
     loaded = table_dir(spark, "occupancy_batched", run, "loaded")
     last = batches.agg(F.max("batch")).first()[0]
     waiting = [b for b in range(0 if last is None else last + 1) if not fs.exists(spark, f"{loaded}/batch={b}/_SUCCESS")]
+    # Conformed once for all batches, so that each takes little more than its own write.
+    good, _ = inv.split_null_keys(inv.conform_occupancy(batches), OCCUPANCY_KEY)
     for b in waiting[:max_batches]:
-        good, _ = conformed_occupancy(batches.where(F.col("batch") == b).drop("batch"))
-        good.write.mode("overwrite").parquet(f"{loaded}/batch={b}")
+        good.where(F.col("batch") == b).drop("batch").write.mode("overwrite").parquet(f"{loaded}/batch={b}")
     if waiting or keyed.rows_path(spark, path) is None:
         empty, _ = conformed_occupancy(batches.drop("batch").limit(0))
         rows = spark.read.schema(empty.schema).parquet(loaded).drop("batch") if fs.exists(spark, loaded) else empty

@@ -205,6 +205,22 @@ def test_a_stopped_batched_load_resumes(spark, odd):
     assert sorted(map(str, plans.batched_occupancy_load(spark, odd, n=300, run="stopped").collect())) == whole
 
 
+def test_a_batched_load_conforms_its_rows_once_for_all_batches(spark, tmp_path, monkeypatch):
+    from logloom.plans import inventory as plans
+
+    columns = [f"concat('v', id % 90) AS {c}" for c in plans.OCCUPANCY_COLUMNS]
+    report = spark.range(100).selectExpr(*columns, f"timestamp_seconds(id) AS {plans.OCCUPANCY_VERSION}")
+    report.write.parquet(f"{tmp_path}/section_occupancy.parquet")
+    conform, calls = plans.inv.conform_occupancy, []
+    monkeypatch.setattr(plans.inv, "conform_occupancy", lambda rows: calls.append(1) or conform(rows))
+    made = []
+    for n in (50, 20):
+        calls.clear()
+        assert plans.batched_occupancy_load(spark, str(tmp_path), n=n).count() == 90
+        made.append(len(calls))
+    assert made[0] == made[1]
+
+
 def test_parts_are_loaded_once_whenever_a_load_stops(spark, monkeypatch):
     from logloom.sinks import jdbc
 
