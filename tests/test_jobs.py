@@ -151,6 +151,24 @@ def test_daily_export_is_one_file_with_one_header_and_quoted_fields(spark, sf001
     assert rows > 0
 
 
+def test_many_tasks_read_the_daily_export(spark, tmp_path):
+    from logloom.operators import parse, prepare
+    from logloom.plans import logs
+
+    # Made-up lines whose fields hold separators, quotes and characters that some readers take for line breaks.
+    line = '10.0.0.7 w\u2028ww\u0085.x;y - [01/May/2015:10:00:00 +0000] "GET /a;\\"b\\" HTTP/1.1" 200 5 "" "A; \u000bB"'
+    lines = spark.createDataFrame([(i, "w/snapwise-01-05-2015.log", i, line) for i in range(300)], "line_id bigint, file_name string, line_no int, line string")
+    lines.write.parquet(f"{tmp_path}/log_lines.parquet")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        daily = logs.prepare_daily_logs(spark, str(tmp_path))
+        assert len(daily.inputFiles()) == 1 and daily.rdd.getNumPartitions() > 3
+        want = prepare.prepare_daily(parse.parse_access_logs(lines))
+        assert sorted(map(tuple, daily.collect())) == sorted(map(tuple, want.collect())) and want.count() == 300
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
 def test_link_extracts_cover_every_warehouse_table(spark, sf001):
     from logloom.plans import inventory
 
