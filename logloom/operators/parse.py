@@ -25,8 +25,8 @@ _SEP = "\u0000"
 _GROUPS_JOINED = _SEP.join(f"${i}" for i in range(1, len(_GROUPS) + 1))
 
 
-def log_groups(line: Column) -> Column:
-    """The grammar's nine groups as an array of text, NULL when the line does not match.
+def _split_line(line: Column) -> Column:
+    """The grammar's nine groups as an array of text; NULL or an array of another size when the line does not match.
 
     A single ``regexp_replace`` rewrites a matching line to its groups joined
     by NUL, which a split reads back: one regular-expression pass per line
@@ -35,17 +35,19 @@ def log_groups(line: Column) -> Column:
     """
     fast = F.split(F.regexp_replace(line, _WHOLE_LINE, _GROUPS_JOINED), _SEP, -1)
     slow = F.array(*[F.regexp_extract(line, LOG_PATTERN, i + 1) for i in range(len(_GROUPS))])
-    return (
-        F.when(F.instr(line, _SEP) > 0, F.when(line.rlike(LOG_PATTERN), slow))
-        .otherwise(F.when(F.size(fast) == len(_GROUPS), fast))
-    )
+    return F.when(F.instr(line, _SEP) > 0, F.when(line.rlike(LOG_PATTERN), slow)).otherwise(fast)
 
 
 def with_log_fields(lines: DataFrame, line_col: str = "line") -> DataFrame:
-    """Add the grammar's nine groups (as text), ``matched`` and ``log_ts``."""
-    parts = log_groups(F.col(line_col))
+    """Add the grammar's nine groups (as text), ``matched`` and ``log_ts``.
+
+    The groups go through a one-element array: Spark cannot move a later filter
+    below an ``explode``, where each of its conditions would match the line anew.
+    """
+    parts = F.when(F.size("_parts") == len(_GROUPS), F.col("_parts"))
     return (
-        lines.withColumn("_parts", parts)
+        lines.withColumn("_parts", F.explode(F.array(_split_line(F.col(line_col)))))
+        .withColumn("_parts", parts)
         .withColumn("matched", F.col("_parts").isNotNull())
         .withColumns({f"_{g}": F.col("_parts")[i] for i, g in enumerate(_GROUPS)})
         .withColumn("log_ts", parse_log_time(F.col("_log_time")))

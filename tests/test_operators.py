@@ -159,6 +159,13 @@ def test_one_pass_grammar_equals_group_by_group(spark):
     assert fast == slow
 
 
+def test_filters_on_parsed_fields_match_no_line_again(spark):
+    lines = spark.createDataFrame([(1, GOOD)], "line_id bigint, line string")
+    good = parse.with_outcome(lines).where("outcome = 'good'")
+    plan = prepare.prepare_monthly(good, excluded=["2015-12"])._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_replace(line") == 1
+
+
 def test_fields_of_a_query_filter(spark):
     from logloom.operators.profiler import filter_fields
 
