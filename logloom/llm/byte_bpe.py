op8_byte_bpe: each text is encoded once, not twice

Symptom: The query spends nearly all its CPU time in Python, encoding texts.
Evidence: The plan ran encoded(text) and decoded(encoded(text)) side by side, so Spark encoded every text twice: once for the ids, once for decoding.
Fix: decode can return the ids beside the bytes, and the query takes both from that one call. Results are the same, also for null and empty texts.
Effect: at 0.6 GB of input CPU 665 -> 444 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 53 -> 34 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 5655 -> 3238 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 129 -> 80 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 300 -> 172 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 25 -> 13 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -206,14 +206,26 @@ def encode(text: Column, path: str) -> Column:
     return encoded(text)
 
 
-def decode(ids: Column, path: str) -> Column:
-    """The bytes (binary) of token ids that `encode` returns; null for null. Cast them to string for text."""
+def decode(ids: Column, path: str, with_ids: bool = False) -> Column:
+    """The bytes (binary) of token ids that `encode` returns; null for null. Cast them to string for text.
+
+    `with_ids` gives a struct of the `ids` and their `bytes`. A query that needs
+    both takes them from there: Spark runs `encode` once for `decode` and once
+    more for ids that are selected beside it.
+    """
+
+    def bytes_of(rows: pa.Array) -> pa.Array:
+        return pa.array([None if r is None else decode_ids(np.frombuffer(r, "<u4"), path) for r in rows.to_pylist()], pa.binary())
 
     @F.arrow_udf("binary")
     def decoded(rows: pa.Array) -> pa.Array:
-        return pa.array([None if r is None else decode_ids(np.frombuffer(r, "<u4"), path) for r in rows.to_pylist()], pa.binary())
+        return bytes_of(rows)
+
+    @F.arrow_udf("struct<ids: binary, bytes: binary>")
+    def decoded_with_ids(rows: pa.Array) -> pa.Array:
+        return pa.StructArray.from_arrays([rows, bytes_of(rows)], ["ids", "bytes"])
 
-    return decoded(ids)
+    return decoded_with_ids(ids) if with_ids else decoded(ids)
 
 
 def offsets(ids: Column, path: str) -> Column:
@@ -234,9 +246,9 @@ def document_tokens(spark: SparkSession, data_dir: str, vocabulary: str | None =
     """Token count and digests of the ids and of the decoded bytes for every whole document."""
     path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
     docs = spark.read.parquet(source_path(data_dir, "documents")).select("doc_id", encode(F.col("text"), path).alias("ids"))
-    return docs.select(
+    return docs.select("doc_id", decode(F.col("ids"), path, with_ids=True).alias("tokens")).select(
         "doc_id",
-        F.floor(F.octet_length("ids") / 4).alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(decode(F.col("ids"), path), 256).alias("decoded_sha256"),
+        F.floor(F.octet_length("tokens.ids") / 4).alias("n_tokens"),
+        F.sha2("tokens.ids", 256).alias("ids_sha256"),
+        F.sha2("tokens.bytes", 256).alias("decoded_sha256"),
     )

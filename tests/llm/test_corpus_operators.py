@@ -88,6 +88,19 @@ def test_tokens_equal_the_rank_library_and_decode_again(spark):
         assert bytes(row.back).decode() == (row.text or "")
 
 
+def test_document_tokens_encode_each_text_once(spark, tmp_path):
+    texts = odd_texts()
+    frame(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    tokens = byte_bpe.document_tokens(spark, str(tmp_path), VOCABULARY)
+    python = [x for x in tokens._jdf.queryExecution().optimizedPlan().toString().splitlines() if "ArrowEvalPython" in x]
+    assert len(python) == 1 and python[0].count("encoded(") == 1
+    encoding, got = byte_bpe.load_tokenizer(VOCABULARY), {r.doc_id: r[1:] for r in tokens.collect()}
+    for i, text in enumerate(texts):
+        ids = encoding.encode(text or "").ids
+        digests = (hashlib.sha256(x).hexdigest() for x in (np.array(ids, "<u4").tobytes(), (text or "").encode()))
+        assert got[i] == (len(ids), *digests)
+
+
 def test_token_offsets_equal_the_library(spark):
     from pyspark.sql import functions as F
 
