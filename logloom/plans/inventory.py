@@ -41,9 +41,9 @@ def conformed_occupancy(report: DataFrame) -> tuple[DataFrame, DataFrame]:
     return inv.split_null_keys(conformed, OCCUPANCY_KEY)
 
 
-def latest_occupancy(rows: DataFrame) -> DataFrame:
-    """One row per key: latest change time, ties to the greatest other columns."""
-    return inv.latest_per_key(rows, OCCUPANCY_KEY, [OCCUPANCY_VERSION], inv.OCCUPANCY_PAYLOAD)
+def latest_occupancy(rows: DataFrame, *within: str) -> DataFrame:
+    """One row per key (for each value of the columns ``within``): latest change time, ties to the greatest other columns."""
+    return inv.latest_per_key(rows, [*within, *OCCUPANCY_KEY], [OCCUPANCY_VERSION], inv.OCCUPANCY_PAYLOAD)
 
 
 def _quarantine(rejected: DataFrame, name: str) -> None:
@@ -187,12 +187,17 @@ def batched_occupancy_load(
     waiting = [b for b in range(0 if last is None else last + 1) if not fs.exists(spark, f"{loaded}/batch={b}/_SUCCESS")]
     # Conformed once for all batches, so that each takes little more than its own write.
     good, _ = inv.split_null_keys(inv.conform_occupancy(batches), OCCUPANCY_KEY)
+    # One task takes each batch, so it keeps one row per key without a shuffle.
+    latest = latest_occupancy(good.coalesce(1), "batch")
     for b in waiting[:max_batches]:
-        good.where(F.col("batch") == b).drop("batch").write.mode("overwrite").parquet(f"{loaded}/batch={b}")
+        latest.where(F.col("batch") == b).drop("batch").write.mode("overwrite").parquet(f"{loaded}/batch={b}")
     if waiting or keyed.rows_path(spark, path) is None:
         empty, _ = conformed_occupancy(batches.drop("batch").limit(0))
         rows = spark.read.schema(empty.schema).parquet(loaded).drop("batch") if fs.exists(spark, loaded) else empty
-        keyed.reload(latest_occupancy(rows), path, PARTITION_KEY, CLUSTERING, OCCUPANCY_VERSION, fs.total_bytes(spark, loaded))
+        size = fs.total_bytes(spark, loaded)
+        # A key has a row from each batch at most, so its rows may meet in one task.
+        rows = keyed.placed(rows, PARTITION_KEY, CLUSTERING, size)
+        keyed.reload(latest_occupancy(rows, keyed.BUCKET), path, PARTITION_KEY, CLUSTERING, OCCUPANCY_VERSION, size)
     return keyed.read(spark, path, OCCUPANCY_COLUMNS)
 
 

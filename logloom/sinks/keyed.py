@@ -65,6 +65,16 @@ def bucket_count(spark: SparkSession, path: str) -> int | None:
     return found[1] if found else None
 
 
+def placed(df: DataFrame, partition_key: str, clustering: Sequence[str], size_bytes: int) -> DataFrame:
+    """``df`` with its bucket, in ranges of bucket and key, for a target of about ``size_bytes``.
+
+    Grouping by ``BUCKET`` and the key, and then :func:`reload`, need no other
+    shuffle.  A large section spans several ranges, but all rows of one key
+    meet in one task: use it for rows with few copies of a key.
+    """
+    return df.withColumn(BUCKET, _bucket_of(partition_key, buckets_for(size_bytes))).repartitionByRange(BUCKET, partition_key, *clustering)
+
+
 def _write_layout(
     df: DataFrame, folder: str, partition_key: str, clustering: Sequence[str], buckets: int, dynamic: bool = False
 ) -> int:
@@ -73,10 +83,10 @@ def _write_layout(
     # execution splits a large one over several tasks.  Unlike ranges it
     # takes no sampling pass, so the rows are computed once.
     written = Observation("keyed-layout")
+    if BUCKET not in df.columns:
+        df = df.withColumn(BUCKET, _bucket_of(partition_key, buckets)).hint("rebalance", BUCKET)
     laid = (
-        df.withColumn(BUCKET, _bucket_of(partition_key, buckets))
-        .hint("rebalance", BUCKET)
-        .sortWithinPartitions(BUCKET, partition_key, *clustering)
+        df.sortWithinPartitions(BUCKET, partition_key, *clustering)
         .observe(written, F.count(F.lit(1)).alias("rows"))
     )
     overwrite = "dynamic" if dynamic else "static"
@@ -84,7 +94,7 @@ def _write_layout(
     rows = int(written.get["rows"])
     if not rows and not dynamic:
         # A table without rows has no folders; an empty file keeps its columns.
-        df.limit(0).write.mode("overwrite").parquet(f"{folder}/{BUCKET}=0")
+        df.drop(BUCKET).limit(0).write.mode("overwrite").parquet(f"{folder}/{BUCKET}=0")
     return rows
 
 
@@ -113,6 +123,7 @@ def reload(
     The rows go to the slot not in force, and readers are pointed at it once
     it is complete, so a failure at any moment leaves the old rows readable.
     ``size_bytes``, about the size of the rows, sets the number of buckets.
+    Rows that :func:`placed` has laid out for the same size stay where they are.
     """
     spark = df.sparkSession
     rows = df.withColumnRenamed(version, VERSION) if version else df.withColumn(VERSION, F.lit(None).cast("timestamp"))

@@ -221,6 +221,26 @@ def test_a_batched_load_conforms_its_rows_once_for_all_batches(spark, tmp_path,
     assert made[0] == made[1]
 
 
+def test_batches_are_merged_by_one_shuffle(spark, tmp_path):
+    from logloom.plans import inventory as plans
+
+    # A section with most rows, a key with many copies, equal times, and NULL in keys and other columns.
+    cells = {c: "if(id % 7 = 0, null, concat('v', id % 11))" for c in plans.OCCUPANCY_COLUMNS}
+    cells |= {c: "if(id % 3 = 0, 'k', concat('k', id % 50))" for c in plans.OCCUPANCY_KEY} | {"troncon": "if(id % 5 = 0, concat('t', id), 't')"}
+    cells["lien"] = "if(id % 13 = 0, null, 'k')"
+    report = spark.range(400).selectExpr(*[f"{x} AS {c}" for c, x in cells.items()], f"timestamp_seconds(id % 20) AS {plans.OCCUPANCY_VERSION}")
+    report.write.parquet(f"{tmp_path}/section_occupancy.parquet")
+    whole = sorted(map(str, plans.reload_section_occupancy(spark, str(tmp_path)).collect()))
+    assert 0 < len(whole) < 400
+    assert sorted(map(str, plans.batched_occupancy_load(spark, str(tmp_path), n=60).collect())) == whole
+
+    good, _ = plans.conformed_occupancy(report)
+    merged = plans.latest_occupancy(keyed.placed(good, plans.PARTITION_KEY, plans.CLUSTERING, 0), keyed.BUCKET)
+    laid = merged.sortWithinPartitions(keyed.BUCKET, *plans.OCCUPANCY_KEY)
+    plan = laid._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == plan.count("Sort [") == 1
+
+
 def test_parts_are_loaded_once_whenever_a_load_stops(spark, monkeypatch):
     from logloom.sinks import jdbc
 
